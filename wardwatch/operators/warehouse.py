@@ -87,7 +87,11 @@ def repeat_flags(complaints: DataFrame, window_days: int = REPEAT_WINDOW_DAYS) -
 
 
 def build_facts(complaints: DataFrame, dim_loc: DataFrame) -> DataFrame:
-    """Fact rows for complaints whose location is in the location dimension."""
+    """Fact rows for complaints whose location is in the location dimension.
+
+    The fact columns are followed by ``created_at``, which time-based reports
+    use; select ``FACT_COLUMNS`` for the stored fact table.
+    """
     located = complaints.join(dim_loc.select("location_id"), "location_id", "left_semi")
     flags = repeat_flags(complaints)
     facts = located.join(flags, "complaint_id", "left")
@@ -101,7 +105,8 @@ def build_facts(complaints: DataFrame, dim_loc: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("predicted_severity"),
         F.lit(None).cast("decimal(6,2)").alias("predicted_resolution_days"),
         "status",
-        F.coalesce("is_repeat_complaint", F.lit(False)).alias("is_repeat_complaint"))
+        F.coalesce("is_repeat_complaint", F.lit(False)).alias("is_repeat_complaint"),
+        "created_at")
 
 
 def insert_new_facts(existing: DataFrame | None, candidates: DataFrame) -> DataFrame:

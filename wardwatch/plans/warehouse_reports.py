@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wardwatch.operators import metrics as M
 from wardwatch.operators import priority as P
+from wardwatch.operators import reports as Rp
 from wardwatch.operators import warehouse as W
 from wardwatch.sources.tables import Tables
 
@@ -125,3 +126,59 @@ def top_wards(spark: SparkSession, root: str, limit: int = 10) -> DataFrame:
 
 def top_ward_names(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     return M.top_ward_names(warehouse(spark, root).fact_wards, n)
+
+
+def backlog_aging(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    wh = warehouse(spark, root)
+    return Rp.backlog_aging(wh.facts, wh.tables.departments, as_of)
+
+
+def repeat_locations(spark: SparkSession, root: str, limit: int = 20) -> DataFrame:
+    return Rp.repeat_locations(warehouse(spark, root).fact_wards, limit)
+
+
+def sla_breaches_by_ward_category(spark: SparkSession, root: str,
+                                  target_days: float = Rp.DEFAULT_TARGET_DAYS) -> DataFrame:
+    return Rp.sla_breaches_by_ward_category(warehouse(spark, root).fact_ward_categories, target_days)
+
+
+def approx_resolution_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    wh = warehouse(spark, root)
+    return Rp.approx_resolution_quantiles(wh.facts, wh.tables.departments)
+
+
+def approx_distinct_citizens(spark: SparkSession, root: str) -> DataFrame:
+    wh = warehouse(spark, root)
+    return Rp.approx_distinct_citizens(wh.fact_wards, wh.tables.complaints)
+
+
+def category_trend(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    wh = warehouse(spark, root)
+    return Rp.category_trend(wh.facts, wh.tables.categories, as_of)
+
+
+def department_performance(spark: SparkSession, root: str,
+                           target_days: float = Rp.DEFAULT_TARGET_DAYS) -> DataFrame:
+    wh = warehouse(spark, root)
+    return Rp.department_performance(wh.facts, wh.tables.departments, target_days)
+
+
+def ward_briefs(spark: SparkSession, root: str) -> DataFrame:
+    return Rp.ward_briefs(ward_summary(spark, root))
+
+
+def ward_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    fw = warehouse(spark, root).fact_wards
+    growth = M.latest_ward_growth(M.monthly_ward_counts(fw))
+    metrics = M.group_metrics(fw, ["ward_code", "ward_name", "population"])
+    return Rp.ward_scorecard(M.ward_summary(fw), growth, P.ward_priority(metrics, growth, True, None))
+
+
+def post_load_checks(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return Rp.post_load_checks(t.complaints, t.locations, t.wards, t.categories, t.departments)
+
+
+def complaint_profile(spark: SparkSession, root: str) -> DataFrame:
+    wh = warehouse(spark, root)
+    return Rp.complaint_profile(wh.facts, wh.fact_ward_categories, wh.tables.complaints)
