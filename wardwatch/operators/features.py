@@ -30,21 +30,23 @@ def complaint_context(complaints: DataFrame, categories: DataFrame, departments:
     deps = departments.select("department_id", F.col("name").alias("department"))
     locs = locations.join(wards.select("ward_id", F.col("ward_code").alias("ward")), "ward_id", "left") \
         .select("location_id", "ward", "latitude", "longitude")
+    # Reference tables have a fixed size, so they are broadcast rather than shuffled.
     return (complaints.join(F.broadcast(cats), "category_id", "left")
-            .join(F.broadcast(deps), "department_id", "left").join(locs, "location_id", "left"))
+            .join(F.broadcast(deps), "department_id", "left").join(F.broadcast(locs), "location_id", "left"))
 
 
 def prior_counts(ctx: DataFrame, trailing_days: int = TRAILING_DAYS) -> DataFrame:
     """``complaint_id`` with the five history counts of each complaint."""
     h = trailing_days * MICROS_PER_DAY
     slim = ctx.select("complaint_id", "ward", "category", F.unix_micros("created_at").alias("_us"))
-    counts = rows_before(slim, ["ward", "category"], "_us", "complaint_id", "repeat_count")
-    counts = rows_before(counts, ["ward"], "_us", "complaint_id", "ward_workload")
-    counts = rows_before(counts, ["category"], "_us", "complaint_id", "_cat_before")
+    repeat = rows_before(slim, ["ward", "category"], "_us", "complaint_id", "repeat_count") \
+        .select("complaint_id", "repeat_count")
     old = F.col("_us") - F.lit(h)
-    cat_old = events_before_points(slim, ["category"], "_us", "complaint_id", {"_cat_old": (old, True)})
-    ward_old = events_before_points(slim, ["ward"], "_us", "complaint_id", {"_ward_old": (old, True)})
-    t = counts.join(cat_old, "complaint_id").join(ward_old, "complaint_id")
+    cat = events_before_points(slim, ["category"], "_us", "complaint_id", {"_cat_old": (old, True)},
+                               self_col="_cat_before")
+    ward = events_before_points(slim, ["ward"], "_us", "complaint_id", {"_ward_old": (old, True)},
+                                self_col="ward_workload")
+    t = repeat.join(cat, "complaint_id").join(ward, "complaint_id")
     return t.select(
         "complaint_id", "repeat_count", F.col("repeat_count").alias("ward_category_count"),
         (F.col("_cat_before") - F.col("_cat_old")).cast("int").alias("category_30d_count"),

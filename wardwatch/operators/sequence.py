@@ -44,34 +44,35 @@ def rows_before(df: DataFrame, group_cols: list[str], ts_col: str, tiebreak_col:
 
 
 def events_before_points(df: DataFrame, group_cols: list[str], ts_col: str, id_col: str,
-                         points: dict[str, tuple[Column, bool]],
+                         points: dict[str, tuple[Column, bool]], self_col: str | None = None,
                          bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
     """For each row and each named point ``(time, inclusive)``: rows of its group at or before it.
 
     Returns ``id_col`` plus one int column per point, counting rows of the same
-    group whose ``ts_col`` is ``<=`` the point (inclusive) or ``<`` it. Rows and
-    query points are merged into one time-ordered sequence per group, so the
-    cost is one bucketed running sum, never a self-join.
+    group whose ``ts_col`` is ``<=`` the point (inclusive) or ``<`` it. With
+    ``self_col``, also the number of rows before the row itself in
+    ``(ts, id)`` order. Rows and query points are merged into one time-ordered
+    sequence per group, so the cost is one bucketed running sum, never a
+    self-join.
     """
-    events = df.select(*group_cols, F.col(ts_col).cast("long").alias("_ts"),
-                       F.lit(1).alias("_w"), F.lit(None).cast("string").alias("_tag"),
-                       F.lit(None).cast(df.schema[id_col].dataType).alias("_qid"), F.lit(1).alias("_kind"))
-    parts = [events]
+    id_type = df.schema[id_col].dataType
+    events = df.select(*group_cols, F.col(ts_col).cast("long").alias("_ts"), F.lit(1).alias("_w"),
+                       F.lit(self_col).cast("string").alias("_tag"), F.col(id_col).cast(id_type).alias("_qid"),
+                       F.lit(1).alias("_kind"))
+    merged = events
     for tag, (point, inclusive) in points.items():
         # At equal times an inclusive point sorts after the rows, an exclusive one before.
-        parts.append(df.select(*group_cols, point.cast("long").alias("_ts"), F.lit(0).alias("_w"),
-                               F.lit(tag).alias("_tag"), F.col(id_col).alias("_qid"),
-                               F.lit(2 if inclusive else 0).alias("_kind")))
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
+        merged = merged.unionByName(df.select(
+            *group_cols, point.cast("long").alias("_ts"), F.lit(0).alias("_w"), F.lit(tag).alias("_tag"),
+            F.col(id_col).cast(id_type).alias("_qid"), F.lit(2 if inclusive else 0).alias("_kind")))
     merged = merged.withColumn("_bucket", _bucket(F.col("_ts"), bucket_micros))
-    w = (Window.partitionBy(*group_cols, "_bucket").orderBy("_ts", "_kind")
+    w = (Window.partitionBy(*group_cols, "_bucket").orderBy("_ts", "_kind", "_qid")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    merged = merged.withColumn("_local", F.sum("_w").over(w))
+    merged = merged.withColumn("_local", F.sum("_w").over(w) - F.col("_w"))
     counts = merged.groupBy(*group_cols, "_bucket").agg(F.sum("_w").alias("_n"))
     answered = null_safe_join(merged.where(F.col("_tag").isNotNull()),
                               _bucket_offsets(counts, group_cols), group_cols + ["_bucket"])
     value = (F.col("_local") + F.coalesce("_offset", F.lit(0))).cast("int")
+    tags = list(points) + ([self_col] if self_col else [])
     return (answered.groupBy(F.col("_qid").alias(id_col))
-            .agg(*[F.max(F.when(F.col("_tag") == tag, value)).alias(tag) for tag in points]))
+            .agg(*[F.max(F.when(F.col("_tag") == tag, value)).alias(tag) for tag in tags]))
