@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardwatch.operators import features as Fe
+from wardwatch.operators import hotspots as H
 from wardwatch.sources.tables import Tables
 
 
@@ -16,3 +17,39 @@ def feature_table(spark: SparkSession, root: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     return Fe.train_test_split(feature_table(spark, root), seed)
+
+
+def _hotspot_points(spark: SparkSession, root: str) -> DataFrame:
+    """The feature table's geo columns (one row per complaint) with creation time for ordering.
+
+    Taken from the complaint context directly: the positions do not depend on
+    the history counts, so those are not computed.
+    """
+    t = Tables(spark, root)
+    ctx = Fe.complaint_context(t.complaints, t.categories, t.departments, t.locations, t.wards)
+    return ctx.select(*Fe.GEO_COLUMNS, "created_at")
+
+
+def detect_hotspots(spark: SparkSession, root: str, eps_km: float = H.DEFAULT_EPS_KM,
+                    min_samples: int = H.DEFAULT_MIN_SAMPLES) -> DataFrame:
+    return H.detect_hotspots(_hotspot_points(spark, root), eps_km, min_samples).select(
+        "complaint_id", "latitude", "longitude", "ward", "category", "severity", "cluster")
+
+
+def hotspot_summary(spark: SparkSession, root: str) -> DataFrame:
+    return H.hotspot_summary(H.detect_hotspots(_hotspot_points(spark, root)))
+
+
+def hotspot_report(spark: SparkSession, root: str, eps_km: float = H.DEFAULT_EPS_KM,
+                   min_samples: int = H.DEFAULT_MIN_SAMPLES) -> DataFrame:
+    H.validate_parameters(eps_km, min_samples)
+    return H.hotspot_report(H.detect_hotspots(_hotspot_points(spark, root), eps_km, min_samples),
+                            eps_km, min_samples)
+
+
+def emerging_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    return H.emerging_hotspots(H.detect_hotspots(_hotspot_points(spark, root)))
+
+
+def hotspot_sweep(spark: SparkSession, root: str) -> DataFrame:
+    return H.hotspot_sweep(_hotspot_points(spark, root))

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs to give the same answer on any cluster: times are
 # UTC, and AQE re-plans joins and partition counts from runtime statistics.
@@ -27,10 +27,12 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "wardwatch", extra: dict | None = None) -> SparkSession:
+                  app_name: str = "wardwatch", driver_memory: str = "8g",
+                  extra: dict | None = None) -> SparkSession:
     """Create a session for local runs and tests (the UI stays off)."""
     builder = (
         SparkSession.builder.master(master).appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
@@ -67,3 +69,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one job run."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+class Materializer:
+    """Writes intermediate results of one job run as Parquet under the checkpoint root.
+
+    Reading a written table back starts a fresh lineage: iterative jobs stay
+    cheap to plan, and a lost executor recomputes from the last saved step
+    instead of from the beginning. Every run gets a folder of its own.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.folder = scratch_path(spark, name)
+
+    def save(self, df: DataFrame, name: str) -> DataFrame:
+        path = os.path.join(self.folder, name)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
