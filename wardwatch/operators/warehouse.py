@@ -174,3 +174,41 @@ FROM ({FACTS_SQL}) f
 JOIN locations l ON f.location_id = l.location_id
 JOIN wards w ON l.ward_id = w.ward_id
 """
+
+
+def stand_in_predictions(changes: DataFrame) -> DataFrame:
+    """A prediction batch from change requests that set a severity, in change order.
+
+    Days follow the no-model lookup (LOW 3, MEDIUM 6, HIGH 10, CRITICAL 15);
+    any other severity text gets NULL days.
+    """
+    days = F.lit(None).cast("decimal(6,2)")
+    for label, d in {"LOW": 3, "MEDIUM": 6, "HIGH": 10, "CRITICAL": 15}.items():
+        days = F.when(F.col("severity") == label, F.lit(d).cast("decimal(6,2)")).otherwise(days)
+    return changes.where(F.col("severity").isNotNull()).select(
+        "change_id", "complaint_id", F.col("severity").alias("predicted_severity"),
+        days.alias("predicted_resolution_days"))
+
+
+STAND_IN_MERGE_SQL = f"""
+WITH p AS (SELECT complaint_id, severity AS predicted_severity,
+                  CAST(CASE severity WHEN 'LOW' THEN 3 WHEN 'MEDIUM' THEN 6 WHEN 'HIGH' THEN 10
+                                     WHEN 'CRITICAL' THEN 15 END AS DECIMAL(6,2)) AS predicted_resolution_days
+           FROM status_changes
+           WHERE severity IS NOT NULL AND change_id IN (SELECT min(change_id) FROM status_changes
+                                                         WHERE severity IS NOT NULL GROUP BY complaint_id))
+SELECT f.complaint_id, CASE WHEN p.complaint_id IS NOT NULL THEN p.predicted_severity ELSE f.predicted_severity END
+         AS predicted_severity,
+       CASE WHEN p.complaint_id IS NOT NULL THEN p.predicted_resolution_days ELSE f.predicted_resolution_days END
+         AS predicted_resolution_days, f.status, f.is_repeat_complaint, f.location_id, f.category_id
+FROM ({FACTS_SQL}) f LEFT JOIN p USING (complaint_id)"""
+
+MERGE_PREDICTIONS_SQL = f"""SELECT complaint_id, predicted_severity, predicted_resolution_days, status,
+       is_repeat_complaint FROM ({STAND_IN_MERGE_SQL})"""
+
+HIGH_RISK_COMPLAINTS_SQL = f"""
+SELECT m.complaint_id, w.ward_code, c.name AS category_name, m.status, m.predicted_severity,
+       m.predicted_resolution_days
+FROM ({STAND_IN_MERGE_SQL}) m JOIN locations l ON m.location_id = l.location_id JOIN wards w ON l.ward_id = w.ward_id
+JOIN categories c ON m.category_id = c.category_id
+WHERE m.status IN ('OPEN', 'IN_PROGRESS') AND m.predicted_severity IN ('HIGH', 'CRITICAL')"""

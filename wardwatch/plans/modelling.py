@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardwatch.operators import features as Fe
 from wardwatch.operators import hotspots as H
+from wardwatch.operators import scoring as S
+from wardwatch.operators import warehouse as W
 from wardwatch.sources.tables import Tables
 
 
@@ -53,3 +56,75 @@ def emerging_hotspots(spark: SparkSession, root: str) -> DataFrame:
 
 def hotspot_sweep(spark: SparkSession, root: str) -> DataFrame:
     return H.hotspot_sweep(_hotspot_points(spark, root))
+
+
+def validate_scoring_requests(spark: SparkSession, root: str) -> DataFrame:
+    return S.validate_scoring_requests(Tables(spark, root).scoring_requests).select(
+        "request_id", "kind", "valid", "failed")
+
+
+def _checked_requests(spark: SparkSession, root: str) -> DataFrame:
+    return S.validate_scoring_requests(Tables(spark, root).scoring_requests)
+
+
+def predict_severity(spark: SparkSession, root: str) -> DataFrame:
+    return S.predict_severity(_checked_requests(spark, root))
+
+
+def predict_resolution(spark: SparkSession, root: str) -> DataFrame:
+    return S.predict_resolution(_checked_requests(spark, root))
+
+
+def predict_chained(spark: SparkSession, root: str) -> DataFrame:
+    return S.predict_chained(_checked_requests(spark, root))
+
+
+def prediction_summary(spark: SparkSession, root: str) -> DataFrame:
+    return S.prediction_summary(predict_chained(spark, root))
+
+
+def classification_report(spark: SparkSession, root: str) -> DataFrame:
+    """The no-model severity rule scored against every labelled feature row."""
+    f = feature_table(spark, root).where(F.col("severity").isNotNull())
+    return S.classification_report(f.select(F.col("severity").alias("actual"),
+                                            S.severity_rule(F.col("repeat_count")).alias("predicted")))
+
+
+def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The no-model days lookup scored against every feature row with resolution days."""
+    f = feature_table(spark, root).where(F.col("resolution_time_days").isNotNull())
+    return S.regression_metrics(f.select(F.col("resolution_time_days").alias("actual"),
+                                         S.days_rule(F.col("severity")).alias("predicted")))
+
+
+def baseline_most_frequent(spark: SparkSession, root: str) -> DataFrame:
+    return S.baseline_most_frequent(train_test_split(spark, root))
+
+
+def baseline_mean(spark: SparkSession, root: str) -> DataFrame:
+    return S.baseline_mean(train_test_split(spark, root))
+
+
+def _stand_in_merge(spark: SparkSession, root: str) -> DataFrame:
+    from wardwatch.plans.warehouse_reports import warehouse
+    wh = warehouse(spark, root)
+    preds = W.stand_in_predictions(wh.tables.status_changes)
+    return wh, W.merge_predictions(wh.facts, preds, "change_id")
+
+
+def merge_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Facts after merging the change requests' severities as a stand-in prediction batch."""
+    _, merged = _stand_in_merge(spark, root)
+    return merged.select("complaint_id", "predicted_severity", "predicted_resolution_days", "status",
+                         "is_repeat_complaint")
+
+
+def high_risk_complaints(spark: SparkSession, root: str) -> DataFrame:
+    wh, merged = _stand_in_merge(spark, root)
+    cats = wh.tables.categories.select("category_id", F.col("name").alias("category_name"))
+    return (merged.where(F.col("status").isin("OPEN", "IN_PROGRESS")
+                         & F.col("predicted_severity").isin("HIGH", "CRITICAL"))
+            .join(wh.dim_location.select("location_id", "ward_code"), "location_id")
+            .join(F.broadcast(cats), "category_id")
+            .select("complaint_id", "ward_code", "category_name", "status", "predicted_severity",
+                    "predicted_resolution_days"))
