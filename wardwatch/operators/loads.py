@@ -179,8 +179,8 @@ def list_complaints(complaints: DataFrame, status: str | None = None, limit: int
 
 # Reference SQL (DuckDB).
 UPSERT_WARDS_SQL = """
-WITH r AS (SELECT ward_code, arg_max(name, roster_seq) AS name, arg_max(population, roster_seq) AS population
-           FROM ward_roster GROUP BY ward_code),
+WITH r AS (SELECT ward_code, name, population FROM ward_roster
+           QUALIFY row_number() OVER (PARTITION BY ward_code ORDER BY roster_seq DESC) = 1),
 m AS (SELECT coalesce(w.ward_code, r.ward_code) AS ward_code, w.ward_id,
              CASE WHEN r.ward_code IS NOT NULL THEN r.name ELSE w.name END AS name,
              CASE WHEN r.ward_code IS NOT NULL THEN r.population ELSE w.population END AS population
