@@ -145,7 +145,8 @@ def merge_predictions(facts: DataFrame, predictions: DataFrame | None,
 
 
 # Reference SQL (DuckDB) for the fact rows, written in the plain correlated form.
-FACTS_SQL = """
+def facts_sql(source: str = "complaints") -> str:
+    return f"""
 SELECT c.complaint_id,
        CAST(strftime(make_timestamp(epoch_us(c.created_at)), '%Y%m%d') AS INTEGER) AS date_key,
        c.location_id, c.category_id, c.department_id,
@@ -159,14 +160,17 @@ SELECT c.complaint_id,
        CAST(NULL AS VARCHAR) AS predicted_severity,
        CAST(NULL AS DECIMAL(6,2)) AS predicted_resolution_days,
        c.status,
-       EXISTS (SELECT 1 FROM complaints o
+       EXISTS (SELECT 1 FROM {source} o
                WHERE o.category_id = c.category_id AND o.location_id = c.location_id
                  AND epoch_us(o.created_at) >= epoch_us(c.created_at) - 2592000000000
                  AND epoch_us(o.created_at) < epoch_us(c.created_at)) AS is_repeat_complaint
-FROM complaints c
+FROM {source} c
 WHERE c.location_id IN (SELECT l.location_id FROM locations l JOIN wards w ON l.ward_id = w.ward_id)
 """
 
+
+FACTS_SQL = facts_sql()
+
 # Facts with the ward of their location, as the reporting SQL uses them.
 FACT_WARDS_SQL = f"""
 SELECT f.*, w.ward_code, w.name AS ward_name, w.population
