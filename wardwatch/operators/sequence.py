@@ -52,19 +52,18 @@ def events_before_points(df: DataFrame, group_cols: list[str], ts_col: str, id_c
     group whose ``ts_col`` is ``<=`` the point (inclusive) or ``<`` it. With
     ``self_col``, also the number of rows before the row itself in
     ``(ts, id)`` order. Rows and query points are merged into one time-ordered
-    sequence per group, so the cost is one bucketed running sum, never a
-    self-join.
+    sequence per group (one scan, exploded), so the cost is one bucketed
+    running sum, never a self-join.
     """
-    id_type = df.schema[id_col].dataType
-    events = df.select(*group_cols, F.col(ts_col).cast("long").alias("_ts"), F.lit(1).alias("_w"),
-                       F.lit(self_col).cast("string").alias("_tag"), F.col(id_col).cast(id_type).alias("_qid"),
-                       F.lit(1).alias("_kind"))
-    merged = events
+    # One scan: each row becomes itself plus one entry per query point.
+    entries = [F.struct(F.col(ts_col).cast("long").alias("_ts"), F.lit(1).alias("_w"),
+                        F.lit(self_col).cast("string").alias("_tag"), F.lit(1).alias("_kind"))]
     for tag, (point, inclusive) in points.items():
         # At equal times an inclusive point sorts after the rows, an exclusive one before.
-        merged = merged.unionByName(df.select(
-            *group_cols, point.cast("long").alias("_ts"), F.lit(0).alias("_w"), F.lit(tag).alias("_tag"),
-            F.col(id_col).cast(id_type).alias("_qid"), F.lit(2 if inclusive else 0).alias("_kind")))
+        entries.append(F.struct(point.cast("long").alias("_ts"), F.lit(0).alias("_w"), F.lit(tag).alias("_tag"),
+                                F.lit(2 if inclusive else 0).alias("_kind")))
+    merged = df.select(*group_cols, F.col(id_col).alias("_qid"), F.explode(F.array(*entries)).alias("_e")) \
+        .select(*group_cols, "_qid", "_e.*")
     merged = merged.withColumn("_bucket", _bucket(F.col("_ts"), bucket_micros))
     w = (Window.partitionBy(*group_cols, "_bucket").orderBy("_ts", "_kind", "_qid")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
