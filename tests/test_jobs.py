@@ -43,3 +43,24 @@ def test_transform_job_writes_both_datasets(spark, small):
     summary = J.run_transform_job(Tables(spark, small).complaint_feed, out)
     assert rows_of(summary) == rows_of(V.ward_daily_summary(V.light_clean(Tables(spark, small).complaint_feed)))
     assert os.path.isdir(os.path.join(out, "cleaned_complaints"))
+
+
+def test_maintenance_jobs_publish_tables(spark, small):
+    from wardwatch.operators import loads as L
+    from wardwatch.plans import maintenance as Mt
+
+    folder = tempfile.mkdtemp(prefix="maint-test-")
+    t = Tables(spark, small)
+    appended = Mt.apply_reference_files(spark, small, folder)
+    store = SnapshotStore(spark, folder)
+    assert store.read("wards").count() == L.upsert_wards(t.wards, t.ward_roster).count()
+    if appended:
+        assert store.read("locations").count() == t.locations.count() + t.site_list.count()
+    else:
+        assert store.read("location_rejects").count() > 0
+    after = Mt.apply_submissions(spark, small, folder)
+    accepted = L.append_submissions(t.submissions, t.categories, t.locations, t.complaints).count()
+    assert after.count() == t.complaints.count() + accepted
+    changed = Mt.apply_change_requests(spark, small, folder)
+    assert changed.count() == after.count()
+    assert changed.select("complaint_id").distinct().count() == changed.count()
