@@ -135,3 +135,15 @@ def test_closed_complaint_cannot_reopen(spark):
     assert reasons == {1: "closed_to_open", 2: None, 3: None, 4: "role", 5: "unknown_complaint"}
     final = C.apply_status_changes(classified).first()
     assert (final.status, final.changes_applied) == ("OPEN", 2)
+
+
+def test_change_buckets_do_not_change_results(spark, small, monkeypatch):
+    from tests.helpers import rows_of
+    from wardwatch.sources.tables import Tables
+
+    t = Tables(spark, small)
+    wide = rows_of(C.classify_changes(t.complaints, t.status_changes)
+                   .select("change_id", "reason", "stamps_resolved"))
+    monkeypatch.setattr(C, "SEQ_BUCKET", 2)
+    narrow = C.classify_changes(t.complaints, t.status_changes)
+    assert rows_of(narrow.select("change_id", "reason", "stamps_resolved")) == wide

@@ -6,7 +6,9 @@ its domain, or reopening a CLOSED complaint; an accepted change sets its
 non-NULL fields, and entering RESOLVED stamps ``resolved_at``.
 
 The state a change sees depends only on earlier changes' statuses, so it is
-computed with running window expressions instead of a sequential loop:
+computed with running window expressions instead of a sequential loop (per
+complaint and sequence bucket, with the earlier buckets' last values carried
+in, so one long history does not land in a single task):
 
 * the state is CLOSED exactly when the last domain-valid, non-OPEN status
   before the change (or the starting status) is CLOSED, because every OPEN
@@ -25,6 +27,8 @@ from wardwatch.operators.validation import SEVERITIES, STATUSES
 # Roles allowed to change a complaint.
 ALLOWED_ROLES = ["ANALYST", "ADMIN", "DEPARTMENT_OFFICER"]
 REJECT_REASONS = ["unknown_complaint", "role", "bad_value", "closed_to_open"]
+# Changes per window partition: a complaint's history is cut into buckets of this many sequence numbers.
+SEQ_BUCKET = 1024
 
 
 def classify_changes(complaints: DataFrame, changes: DataFrame) -> DataFrame:
@@ -38,15 +42,29 @@ def classify_changes(complaints: DataFrame, changes: DataFrame) -> DataFrame:
     role_ok = F.coalesce(F.col("role").isin(ALLOWED_ROLES), F.lit(False))
     value_ok = ((status.isNull() | F.coalesce(status.isin(STATUSES), F.lit(False)))
                 & (severity.isNull() | F.coalesce(severity.isin(SEVERITIES), F.lit(False))))
-    t = t.withColumn("_static_ok", known & role_ok & value_ok)
-    before = (Window.partitionBy("complaint_id").orderBy("seq", "change_id")
-              .rowsBetween(Window.unboundedPreceding, -1))
+    t = t.withColumn("_static_ok", known & role_ok & value_ok) \
+        .withColumn("_bucket", (F.col("seq") / F.lit(SEQ_BUCKET)).cast("long"))
     valid_status = F.when(F.col("_static_ok") & status.isNotNull(), status)
-    t = t.select(
+    settled = F.when(valid_status != "OPEN", valid_status)
+    # Last values before each change inside its (complaint, seq bucket) ...
+    local = (Window.partitionBy("complaint_id", "_bucket").orderBy("seq", "change_id")
+             .rowsBetween(Window.unboundedPreceding, -1))
+    t = t.select("*", F.last(settled, ignorenulls=True).over(local).alias("_loc_settled"),
+                 F.last(valid_status, ignorenulls=True).over(local).alias("_loc_status"))
+    # ... and carried in from the complaint's earlier buckets, via a per-bucket summary.
+    order = F.struct("seq", "change_id")
+    summary = t.groupBy("complaint_id", "_bucket").agg(
+        F.max_by(settled, F.when(settled.isNotNull(), order)).alias("_b_settled"),
+        F.max_by(valid_status, F.when(valid_status.isNotNull(), order)).alias("_b_status"))
+    earlier = Window.partitionBy("complaint_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select("complaint_id", "_bucket",
+                           F.last("_b_settled", ignorenulls=True).over(earlier).alias("_c_settled"),
+                           F.last("_b_status", ignorenulls=True).over(earlier).alias("_c_status"))
+    t = t.join(carry, ["complaint_id", "_bucket"], "left").select(
         "*",
-        F.coalesce(F.last(F.when(valid_status != "OPEN", valid_status), ignorenulls=True).over(before),
+        F.coalesce("_loc_settled", "_c_settled",
                    F.when(F.col("_start_status") != "OPEN", F.col("_start_status"))).alias("_last_settled"),
-        F.coalesce(F.last(valid_status, ignorenulls=True).over(before), F.col("_start_status")).alias("_last_status"))
+        F.coalesce("_loc_status", "_c_status", "_start_status").alias("_last_status"))
     closed_to_open = F.col("_static_ok") & (status == "OPEN") & (F.col("_last_settled") == "CLOSED")
     reason = (F.when(~known, "unknown_complaint").when(~role_ok, "role").when(~value_ok, "bad_value")
               .when(closed_to_open, "closed_to_open"))
