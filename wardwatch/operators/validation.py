@@ -73,9 +73,11 @@ def classify_feed(feed: DataFrame) -> DataFrame:
     for c in REQUIRED_FIELDS:
         missing = missing | F.col(c).isNull()
     t = t.withColumn("_missing", missing)
-    first = (t.where(~F.col("_missing")).groupBy("complaint_id")
-             .agg(F.min("ingest_seq").alias("_first_seq")))
-    t = t.join(first, "complaint_id", "left")
+    present = t.where(~F.col("_missing"))
+    first = present.groupBy("complaint_id").agg(F.min("ingest_seq").alias("_first_seq"))
+    # Missing rows (NULL ids among them) skip the join, so NULL keys never pile up in one task.
+    t = present.join(first, "complaint_id").unionByName(
+        t.where(F.col("_missing")).withColumn("_first_seq", F.lit(None).cast("long")))
 
     t = t.select(
         "*",
