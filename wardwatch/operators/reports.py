@@ -136,7 +136,8 @@ def department_performance(facts: DataFrame, departments: DataFrame,
 
 def ward_briefs(summary: DataFrame) -> DataFrame:
     """One plain-text sentence per ward from its summary card."""
-    days = F.coalesce(F.format_string("%.1f", F.col("avg_resolution_days")), F.lit("n/a"))
+    mean = F.col("avg_resolution_days")
+    days = F.when(mean.isNotNull(), F.format_string("%.1f", mean)).otherwise(F.lit("n/a"))
     brief = F.format_string("%s (%s): %d complaints, %d critical, %d open; mean resolution %s days.",
                             "ward_name", "ward_code", "complaints", "critical", "backlog", days)
     return summary.select("ward_code", brief.alias("brief"))
@@ -165,8 +166,10 @@ def post_load_checks(complaints: DataFrame, locations: DataFrame, wards: DataFra
     dep_ids = departments.select(F.col("department_id"), F.lit(True).alias("_dep_ok"))
     loc_ids = locations.select(F.col("location_id"), F.lit(True).alias("_loc_ok")).distinct()
     ward_ids = wards.select(F.col("ward_id"), F.lit(True).alias("_ward_ok")).distinct()
-    c = (complaints.join(cat_ids.distinct(), "category_id", "left")
-         .join(dep_ids.distinct(), "department_id", "left").join(loc_ids, "location_id", "left"))
+    # Key tables are reference data of fixed size: broadcast, so NULL keys never meet in one task.
+    c = (complaints.join(F.broadcast(cat_ids.distinct()), "category_id", "left")
+         .join(F.broadcast(dep_ids.distinct()), "department_id", "left")
+         .join(F.broadcast(loc_ids), "location_id", "left"))
     status = F.col("status")
     crows = c.agg(
         F.count(F.lit(1)).alias("rows"),
@@ -178,7 +181,7 @@ def post_load_checks(complaints: DataFrame, locations: DataFrame, wards: DataFra
         F.count_if(F.col("_loc_ok").isNull()).alias("orphan_location"),
         F.count_if(status.isin(DONE_STATUSES) & F.col("resolved_at").isNull()).alias("resolved_without_time"),
         F.count_if(status.isin(OPEN_STATUSES) & F.col("resolved_at").isNotNull()).alias("open_with_time"))
-    lrows = locations.join(ward_ids, "ward_id", "left").agg(
+    lrows = locations.join(F.broadcast(ward_ids), "ward_id", "left").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("ward_id").isNull()).alias("null_ward_id"),
         F.count_if(F.col("ward_id").isNotNull() & F.col("_ward_ok").isNull()).alias("orphan_ward"))
