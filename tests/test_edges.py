@@ -50,3 +50,27 @@ def test_upsert_keeps_ids_and_last_roster_row_wins(spark):
                                    SCHEMAS["ward_roster"])
     got = {r.ward_code: (r.ward_id, r.name, r.population) for r in L.upsert_wards(wards, roster).collect()}
     assert got == {"W001": (3, "Eins", None), "W002": (7, "Two", 20), "w002": (8, "Dos", 21)}
+
+
+def test_approximate_reports_within_bounds(spark, small):
+    from wardwatch.plans import warehouse_reports as R
+
+    wh = R.warehouse(spark, small)
+    exact = (wh.fact_wards.join(wh.tables.complaints.select("complaint_id", "citizen_id"), "complaint_id")
+             .groupBy("ward_code").agg(F.count_distinct("citizen_id").alias("n")))
+    approx = R.approx_distinct_citizens(spark, small).join(exact, "ward_code").collect()
+    for r in approx:
+        assert r.approx_citizens == r.n if r.n < 100 else abs(r.approx_citizens - r.n) <= 0.05 * r.n
+    days = wh.facts.where(F.col("resolution_time_days").isNotNull()) \
+        .join(wh.tables.departments.select("department_id", F.col("name").alias("department_name")),
+              "department_id", "left")
+    values = {}
+    for r in days.select("department_name", F.col("resolution_time_days").cast("double").alias("d")).collect():
+        values.setdefault(r.department_name, []).append(r.d)
+    for r in R.approx_resolution_quantiles(spark, small).collect():
+        v = sorted(values[r.department_name])
+        n = len(v)
+        assert r.n == n
+        for q, got in [(0.5, r.p50), (0.9, r.p90)]:
+            ranks = [i for i, x in enumerate(v) if x == got]
+            assert ranks and min(abs(i - q * n) for i in ranks) <= 0.01 * n + 1
