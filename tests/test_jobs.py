@@ -42,7 +42,7 @@ def test_transform_job_writes_both_datasets(spark, small):
     out = tempfile.mkdtemp(prefix="transform-test-")
     summary = J.run_transform_job(Tables(spark, small).complaint_feed, out)
     assert rows_of(summary) == rows_of(V.ward_daily_summary(V.light_clean(Tables(spark, small).complaint_feed)))
-    assert os.path.isdir(os.path.join(out, "cleaned_complaints"))
+    assert SnapshotStore(spark, out).read("cleaned_complaints").count() > 0
 
 
 def test_maintenance_jobs_publish_tables(spark, small):

@@ -68,3 +68,17 @@ def test_batch_predict_is_row_independent(spark):
                                                                      sev, res).collect()}
     assert all(whole[k] == v for k, v in part.items())
     assert all(v[1] >= 0 for v in whole.values())
+
+
+def test_model_store_loads_newest_version(spark):
+    feats = _planted(spark, 300)
+    split = Fe.train_test_split(feats)
+    train, test = Ml.resolution_rows(feats, split)
+    store = Ml.ModelStore(spark, tempfile.mkdtemp(prefix="store-test-"))
+    assert store.load("resolution") is None
+    first = Ml.resolution_pipeline("resolution_linear").fit(train)
+    second = Ml.resolution_pipeline("resolution_linear").fit(train.where(F.col("complaint_id") % 2 == 0))
+    store.save("resolution", first)
+    store.save("resolution", second)
+    got = sorted(Ml.resolution_predictions(store.load("resolution"), test).collect())
+    assert got == sorted(Ml.resolution_predictions(second, test).collect())

@@ -49,7 +49,7 @@ def test_first_valid_event_restart_and_replay(spark):
     assert spark.read.parquet(sinks.staging).count() == 1
     assert spark.read.parquet(sinks.rejects).count() == 4
     E.run_counts(spark, deploy)
-    assert [(r.ward, r.severity, r.complaints) for r in spark.read.parquet(sinks.counts).collect()] == [
+    assert [(r.ward, r.severity, r.complaints) for r in E.latest_counts(spark, deploy).collect()] == [
         ("W17", "LOW", 1)]
 
 

@@ -10,6 +10,7 @@ distributed; only model parameters reach the driver.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (GBTClassifier, LogisticRegression, OneVsRest,
@@ -146,24 +147,30 @@ def choose(scores: dict[str, dict[str, float]], metric: str, higher_is_better: b
 
 
 class ModelStore:
-    """Saved pipelines of one model folder: ``<folder>/<task>/`` holds the chosen model."""
+    """Saved pipelines of one model folder, one version per save.
 
-    def __init__(self, folder: str):
-        self.folder = folder
+    A save writes a new version folder and then records it in the folder's
+    commit log; loading takes the newest recorded version. Old versions are
+    kept, and a save that stops midway is never loaded.
+    """
+
+    def __init__(self, spark, folder: str):
+        from wardwatch.sources.snapshots import SnapshotStore
 
-    def path(self, task: str) -> str:
-        return os.path.join(self.folder, task)
+        self.folder = folder
+        self.log = SnapshotStore(spark, os.path.join(folder, "_versions"))
 
-    def save(self, task: str, model: PipelineModel) -> None:
-        model.write().overwrite().save(self.path(task))
+    def save(self, task: str, model: PipelineModel) -> str:
+        path = os.path.join(self.folder, task, f"v-{uuid.uuid4().hex[:12]}")
+        model.write().save(path)
+        self.log.append(task, self.log.spark.createDataFrame([(path,)], "path string"))
+        return path
 
     def load(self, task: str) -> PipelineModel | None:
-        try:
-            return PipelineModel.load(self.path(task))
-        except Exception as err:  # no model has been saved for this task yet
-            if "does not exist" in str(err) or "PATH_NOT_FOUND" in str(err) or "FileNotFound" in str(err):
-                return None
-            raise
+        versions = self.log.read_latest_part(task)
+        if versions is None:
+            return None
+        return PipelineModel.load(versions.first().path)
 
 
 def batch_predict(features: DataFrame, severity_model: PipelineModel, resolution_model: PipelineModel) -> DataFrame:

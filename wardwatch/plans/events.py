@@ -6,6 +6,8 @@ processes everything available (``availableNow``) and returns the sink.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardwatch.session import prepare_session, scratch_path
@@ -31,7 +33,8 @@ def stream_event_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_ward_severity_counts(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(_deploy(spark, root, counts=True).counts).select("ward", "severity", "complaints")
+    sinks = _deploy(spark, root, counts=True)
+    return E.latest_counts(spark, os.path.dirname(sinks.counts))
 
 
 def stream_publish(spark: SparkSession, root: str) -> DataFrame:

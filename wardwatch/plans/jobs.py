@@ -26,11 +26,16 @@ DAILY_STEPS = ["ingest", "load", "refresh", "checks"]
 
 
 def run_transform_job(feed: DataFrame, output: str) -> DataFrame:
-    """Write the lightly cleaned rows and the ward-by-day summary (both overwritten)."""
+    """Replace the cleaned rows and the ward-by-day summary published in the ``output`` store.
+
+    Each run publishes new snapshots; readers of the store see only the
+    latest, and earlier files are never deleted by the job.
+    """
+    store = SnapshotStore(feed.sparkSession, output)
     cleaned = V.light_clean(feed)
-    cleaned.drop("resolution_micros").write.mode("overwrite").parquet(os.path.join(output, "cleaned_complaints"))
-    V.ward_daily_summary(cleaned).write.mode("overwrite").parquet(os.path.join(output, "ward_daily_summary"))
-    return feed.sparkSession.read.parquet(os.path.join(output, "ward_daily_summary"))
+    store.publish("cleaned_complaints", cleaned.drop("resolution_micros"))
+    store.publish("ward_daily_summary", V.ward_daily_summary(cleaned))
+    return store.read("ward_daily_summary")
 
 
 def ingest(store: SnapshotStore, feed: DataFrame) -> None:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ _FITTED: dict[tuple, dict] = {}
 
 def model_store(spark: SparkSession, root: str) -> Ml.ModelStore:
     key = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
-    return Ml.ModelStore(os.path.join(checkpoint_root(spark), "models", key))
+    return Ml.ModelStore(spark, os.path.join(checkpoint_root(spark), "models", key))
 
 
 def _prepared(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -126,7 +127,7 @@ def evaluate_models(spark: SparkSession, root: str, metrics_path: str | None = N
         doc = {"dataset": root, "rows": _prepared(spark, root)[0].count(),
                "metrics": {t: {m: {k: v for (tt, mm, k, v) in rows if tt == t and mm == m}
                                for (tt, m, _, _) in rows if tt == t} for t in ("severity", "resolution")}}
-        spark.createDataFrame([(json.dumps(doc),)], "value string").coalesce(1).write.mode("overwrite").text(metrics_path)
+        spark.createDataFrame([(json.dumps(doc),)], "value string").coalesce(1).write.text(metrics_path)
     return spark.createDataFrame(rows, "task string, model string, metric string, value double")
 
 
@@ -168,18 +169,19 @@ def nightly_model_refresh(spark: SparkSession, root: str, out: str | None = None
     """
     from wardwatch.plans.warehouse_reports import warehouse
 
-    out = out or os.path.join(checkpoint_root(spark), "nightly", hashlib.sha1(os.urandom(8)).hexdigest()[:12])
+    # Every run writes into a folder of its own, so nothing earlier is replaced.
+    out = os.path.join(out or os.path.join(checkpoint_root(spark), "nightly"), f"run-{uuid.uuid4().hex[:12]}")
     feats = _prepared(spark, root)[0]
-    feats.write.mode("overwrite").option("header", True).csv(os.path.join(out, "features"))
-    Fe.geo_table(feats).write.mode("overwrite").option("header", True).csv(os.path.join(out, "geo"))
+    feats.write.option("header", True).csv(os.path.join(out, "features"))
+    Fe.geo_table(feats).write.option("header", True).csv(os.path.join(out, "geo"))
     train_severity(spark, root)
     train_resolution(spark, root)
     evaluate_models(spark, root, os.path.join(out, "metrics"))
     preds = batch_predict(spark, root)
-    preds.write.mode("overwrite").option("header", True).csv(os.path.join(out, "predictions"))
+    preds.write.option("header", True).csv(os.path.join(out, "predictions"))
     saved = spark.read.schema("complaint_id long, predicted_severity string, predicted_resolution_days double") \
         .option("header", True).csv(os.path.join(out, "predictions"))
     facts = W.merge_predictions(warehouse(spark, root).facts.select(*W.FACT_COLUMNS), saved)
-    facts.write.mode("overwrite").parquet(os.path.join(out, "fact_complaints"))
+    facts.write.parquet(os.path.join(out, "fact_complaints"))
     return spark.read.parquet(os.path.join(out, "fact_complaints")).select(
         "complaint_id", "predicted_severity", "predicted_resolution_days")

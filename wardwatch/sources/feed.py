@@ -35,6 +35,6 @@ def read_intake_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_intake_csv(feed: DataFrame, path: str) -> None:
-    """Write feed rows back out as intake CSV (with a header)."""
+    """Write feed rows out as intake CSV (with a header) to a new folder ``path``."""
     feed.orderBy("ingest_seq").select(*[F.col(c).cast("string") for c in INTAKE_CSV_COLUMNS]) \
-        .write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+        .write.option("header", True).option("escape", '"').csv(path)

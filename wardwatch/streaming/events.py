@@ -133,7 +133,8 @@ def run_counts(spark: SparkSession, folder: str, available_now: bool = True):
     counts = staged.groupBy("ward", "severity").agg(F.count(F.lit(1)).alias("complaints"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sinks.counts)
+        # Each micro-batch adds the complete counts under its batch id; readers take the newest.
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(sinks.counts)
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", os.path.join(folder, "_checkpoints", "counts")))
@@ -144,6 +145,13 @@ def run_counts(spark: SparkSession, folder: str, available_now: bool = True):
     return query
 
 
+def latest_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest complete counts written by ``run_counts`` (a replayed batch counts once)."""
+    counts = spark.read.parquet(EventSinks(folder).counts)
+    newest = counts.agg(F.max("batch_id").alias("batch_id"))
+    return counts.join(newest, "batch_id").select("ward", "severity", "complaints").distinct()
+
+
 def _staging_schema() -> str:
     return ("complaint_id long, category string, ward string, severity string, topic_partition int, "
             "record_offset long, received_at timestamp")
