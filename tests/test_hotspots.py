@@ -86,3 +86,19 @@ def test_sweep_agrees_with_single_runs(spark):
             if c >= 0:
                 sizes[c] = sizes.get(c, 0) + 1
         assert (count, noise, largest) == (len(sizes), list(labels.values()).count(-1), max(sizes.values(), default=0))
+
+
+def test_hotspot_job_publishes_geo_table_and_report(spark, small):
+    import tempfile
+
+    from wardwatch.plans import modelling as Mo
+    from wardwatch.sources.snapshots import SnapshotStore
+
+    folder = tempfile.mkdtemp(prefix="hotspot-test-")
+    report = Mo.hotspot_job(spark, small, folder)
+    geo = SnapshotStore(spark, folder).read("hotspot_geo")
+    assert geo.count() == Mo.feature_table(spark, small).where("latitude IS NOT NULL").count()
+    rows = report.collect()
+    clusters = {r.cluster for r in geo.collect() if r.cluster >= 0}
+    assert rows[0].hotspot_count == len(clusters)
+    assert rows[0].noise_points == geo.where("cluster = -1").count()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from wardwatch.operators import features as Fe
 from wardwatch.operators import hotspots as H
 from wardwatch.operators import scoring as S
 from wardwatch.operators import warehouse as W
+from wardwatch.session import Materializer
+from wardwatch.sources.snapshots import SnapshotStore
 from wardwatch.sources.tables import Tables
 
 
@@ -33,25 +37,47 @@ def _hotspot_points(spark: SparkSession, root: str) -> DataFrame:
     return ctx.select(*Fe.GEO_COLUMNS, "created_at")
 
 
+_LABELLED: dict[tuple, DataFrame] = {}
+
+
+def labelled_points(spark: SparkSession, root: str, eps_km: float = H.DEFAULT_EPS_KM,
+                    min_samples: int = H.DEFAULT_MIN_SAMPLES) -> DataFrame:
+    """Clustered points, computed once per session, folder and parameters and saved as Parquet."""
+    H.validate_parameters(eps_km, min_samples)
+    key = (spark.sparkContext.applicationId, os.path.abspath(root), float(eps_km), int(min_samples))
+    if key not in _LABELLED:
+        labelled = H.detect_hotspots(_hotspot_points(spark, root), eps_km, min_samples)
+        _LABELLED[key] = Materializer(spark, "hotspot-labels").save(labelled, "labelled")
+    return _LABELLED[key]
+
+
 def detect_hotspots(spark: SparkSession, root: str, eps_km: float = H.DEFAULT_EPS_KM,
                     min_samples: int = H.DEFAULT_MIN_SAMPLES) -> DataFrame:
-    return H.detect_hotspots(_hotspot_points(spark, root), eps_km, min_samples).select(
+    return labelled_points(spark, root, eps_km, min_samples).select(
         "complaint_id", "latitude", "longitude", "ward", "category", "severity", "cluster")
 
 
 def hotspot_summary(spark: SparkSession, root: str) -> DataFrame:
-    return H.hotspot_summary(H.detect_hotspots(_hotspot_points(spark, root)))
+    return H.hotspot_summary(labelled_points(spark, root))
 
 
 def hotspot_report(spark: SparkSession, root: str, eps_km: float = H.DEFAULT_EPS_KM,
                    min_samples: int = H.DEFAULT_MIN_SAMPLES) -> DataFrame:
-    H.validate_parameters(eps_km, min_samples)
-    return H.hotspot_report(H.detect_hotspots(_hotspot_points(spark, root), eps_km, min_samples),
-                            eps_km, min_samples)
+    return H.hotspot_report(labelled_points(spark, root, eps_km, min_samples), eps_km, min_samples)
+
+
+def hotspot_job(spark: SparkSession, root: str, store_folder: str, eps_km: float = H.DEFAULT_EPS_KM,
+                min_samples: int = H.DEFAULT_MIN_SAMPLES) -> DataFrame:
+    """Validate the parameters, cluster, and publish the labelled geo table and the report."""
+    labelled = labelled_points(spark, root, eps_km, min_samples)
+    store = SnapshotStore(spark, store_folder)
+    store.publish("hotspot_geo", labelled.select(*Fe.GEO_COLUMNS, "cluster"))
+    store.publish("hotspot_report", H.hotspot_report(labelled, eps_km, min_samples))
+    return store.read("hotspot_report")
 
 
 def emerging_hotspots(spark: SparkSession, root: str) -> DataFrame:
-    return H.emerging_hotspots(H.detect_hotspots(_hotspot_points(spark, root)))
+    return H.emerging_hotspots(labelled_points(spark, root))
 
 
 def hotspot_sweep(spark: SparkSession, root: str) -> DataFrame:
