@@ -8,6 +8,7 @@ from tests.conftest import duck_views
 from tests.helpers import rows_of, sql_rows
 from wardwatch.operators import changes as C
 from wardwatch.operators import features as Fe
+from wardwatch.operators import hotspots as H
 from wardwatch.operators import loads as L
 from wardwatch.operators import metrics as M
 from wardwatch.operators import priority as P
@@ -15,9 +16,12 @@ from wardwatch.operators import reports as Rp
 from wardwatch.operators import scoring as S
 from wardwatch.operators import validation as V
 from wardwatch.operators import warehouse as W
+from wardwatch.plans import events as Ev
 from wardwatch.plans import intake as I
+from wardwatch.plans import jobs as J
 from wardwatch.plans import modelling as Mo
 from wardwatch.plans import warehouse_reports as R
+from wardwatch.streaming import events as E
 
 CASES = {
     "facts": (R.fact_table, W.FACTS_SQL),
@@ -69,6 +73,12 @@ CASES = {
     "regression_metrics": (Mo.regression_metrics, S.regression_sql(Fe.BUILD_FEATURES_SQL)),
     "merge_predictions": (Mo.merge_predictions, W.MERGE_PREDICTIONS_SQL),
     "high_risk_complaints": (Mo.high_risk_complaints, W.HIGH_RISK_COMPLAINTS_SQL),
+    "detect_hotspots": (Mo.detect_hotspots, H.hotspot_labels_sql(Fe.FEATURE_CONTEXT_SQL)),
+    "hotspot_report": (Mo.hotspot_report, H.hotspot_report_sql(H.hotspot_labels_sql(Fe.FEATURE_CONTEXT_SQL))),
+    "emerging_hotspots": (Mo.emerging_hotspots, H.emerging_hotspots_sql(Fe.FEATURE_CONTEXT_SQL)),
+    "daily_refresh_run": (J.daily_refresh_run, J.daily_refresh_sql()),
+    "stream_event_rejects": (Ev.stream_event_rejects, E.STREAM_EVENT_REJECTS_SQL),
+    "stream_ward_severity_counts": (Ev.stream_ward_severity_counts, E.STREAM_WARD_SEVERITY_COUNTS_SQL),
 }
 
 

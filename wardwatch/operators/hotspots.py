@@ -246,3 +246,65 @@ def hotspot_sweep(points: DataFrame, eps_values=SWEEP_EPS_KM, min_samples_values
             .select("eps_km", "min_samples", F.coalesce("hotspot_count", F.lit(0)).cast("long").alias("hotspot_count"),
                     F.coalesce("noise_points", F.lit(0)).cast("long").alias("noise_points"),
                     F.coalesce("largest", F.lit(0)).cast("long").alias("largest_cluster")))
+
+
+def hotspot_labels_sql(points_sql: str, eps_km: float = DEFAULT_EPS_KM,
+                       min_samples: int = DEFAULT_MIN_SAMPLES) -> str:
+    """Reference SQL (DuckDB): DBSCAN by brute-force pairs and recursive reachability.
+
+    ``points_sql`` yields complaint_id, latitude, longitude, ward, category,
+    severity and created_at. Written independently of the grid and pointer
+    jumping above.
+    """
+    hav = ("2 * 6371.0 * asin(sqrt(pow(sin((radians(b.latitude) - radians(a.latitude)) / 2), 2) + "
+           "cos(radians(a.latitude)) * cos(radians(b.latitude)) * "
+           "pow(sin((radians(b.longitude) - radians(a.longitude)) / 2), 2)))")
+    return f"""
+WITH RECURSIVE
+pts AS (SELECT * FROM ({points_sql}) WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+pos AS (SELECT latitude, longitude, complaint_id AS pid, epoch_us(created_at) AS t0, w FROM (
+          SELECT p.*, row_number() OVER (PARTITION BY latitude, longitude ORDER BY created_at, complaint_id) AS rn,
+                 count(*) OVER (PARTITION BY latitude, longitude) AS w FROM pts p) WHERE rn = 1),
+pairs AS (SELECT a.pid AS a, b.pid AS b, b.w AS wb FROM pos a JOIN pos b ON {hav} <= {float(eps_km)}),
+core AS (SELECT a AS pid FROM pairs GROUP BY a HAVING sum(wb) >= {int(min_samples)}),
+edges AS (SELECT a, b FROM pairs WHERE a IN (SELECT pid FROM core) AND b IN (SELECT pid FROM core)),
+reach(src, dst) AS (SELECT pid, pid FROM core UNION SELECT r.src, e.b FROM reach r JOIN edges e ON r.dst = e.a),
+lab AS (SELECT r.src AS pid, min((p.t0, p.pid)) AS label FROM reach r JOIN pos p ON p.pid = r.dst GROUP BY r.src),
+num AS (SELECT pid, CAST(dense_rank() OVER (ORDER BY label) - 1 AS INTEGER) AS cluster FROM lab),
+border AS (SELECT p.a AS pid, min(n.cluster) AS cluster FROM pairs p JOIN num n ON n.pid = p.b
+           WHERE p.a NOT IN (SELECT pid FROM core) GROUP BY p.a),
+poslab AS (SELECT pos.latitude, pos.longitude, coalesce(num.cluster, border.cluster, -1) AS cluster
+           FROM pos LEFT JOIN num USING (pid) LEFT JOIN border USING (pid))
+SELECT pts.complaint_id, pts.latitude, pts.longitude, pts.ward, pts.category, pts.severity, poslab.cluster
+FROM pts JOIN poslab USING (latitude, longitude)"""
+
+
+def hotspot_summary_sql(labels_sql: str) -> str:
+    return f"""
+SELECT cluster, count(*) AS complaint_count,
+       sum(CAST(latitude AS DECIMAL(38,9)))::DOUBLE / count(*)::DOUBLE AS centroid_lat,
+       sum(CAST(longitude AS DECIMAL(38,9)))::DOUBLE / count(*)::DOUBLE AS centroid_long
+FROM ({labels_sql}) WHERE cluster >= 0 GROUP BY cluster ORDER BY complaint_count DESC, cluster"""
+
+
+def hotspot_report_sql(labels_sql: str, eps_km: float = DEFAULT_EPS_KM,
+                       min_samples: int = DEFAULT_MIN_SAMPLES) -> str:
+    return f"""
+WITH l AS ({labels_sql}),
+c AS (SELECT count(DISTINCT cluster) FILTER (WHERE cluster >= 0) AS hotspot_count,
+             count(*) FILTER (WHERE cluster = -1) AS noise_points FROM l)
+SELECT {float(eps_km)}::DOUBLE AS eps_km, CAST({int(min_samples)} AS INTEGER) AS min_samples, c.hotspot_count,
+       c.noise_points, s.cluster, s.complaint_count, s.centroid_lat, s.centroid_long
+FROM c LEFT JOIN ({hotspot_summary_sql('SELECT * FROM l')}) s ON true"""
+
+
+def emerging_hotspots_sql(points_sql: str) -> str:
+    return f"""
+WITH l AS (SELECT h.cluster, p.created_at FROM ({hotspot_labels_sql(points_sql)}) h
+           JOIN ({points_sql}) p USING (complaint_id) WHERE h.cluster >= 0),
+w AS (SELECT cluster, CAST(date_trunc('week', make_timestamp(epoch_us(created_at))) AS DATE) AS week_start,
+             count(*) AS complaint_count FROM l GROUP BY 1, 2)
+SELECT w.cluster, w.week_start, w.complaint_count, coalesce(p.complaint_count, 0) AS prev_week_count,
+       round(CAST(100.0::DOUBLE * (w.complaint_count - p.complaint_count) / p.complaint_count AS DECIMAL(28,10)), 1)::DOUBLE
+         AS growth_pct
+FROM w LEFT JOIN w p ON p.cluster = w.cluster AND p.week_start = w.week_start - INTERVAL 7 DAY"""
