@@ -9,8 +9,6 @@ a second full run, ends with the same facts.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
