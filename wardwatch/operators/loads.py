@@ -59,18 +59,19 @@ def load_locations(site_list: DataFrame, wards: DataFrame, locations: DataFrame)
         "latitude", "longitude", "address")
 
 
-def nearest_locations(staged: DataFrame, locations: DataFrame) -> DataFrame:
+def nearest_locations(staged: DataFrame, locations: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``location_id``: the location of the row's ``ward_id`` closest in squared degrees.
 
     Locations are grouped into one small array per ward and joined once, and
     the closest entry is picked with array functions inside the row, so no
-    row is multiplied by its ward's locations. Ties go to the lower id; rows
-    of wards without locations are dropped.
+    row is multiplied by its ward's locations. Ties go to the lower id. Rows
+    of wards without locations are dropped, or kept with a NULL location when
+    ``how="left"``.
     """
     per_ward = (locations.where(F.col("ward_id").isNotNull()).groupBy("ward_id")
                 .agg(F.collect_list(F.struct(F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
                                              F.col("location_id").alias("id"))).alias("_locs")))
-    t = staged.join(small_side(per_ward, 200_000), "ward_id")
+    t = staged.join(small_side(per_ward, 200_000), "ward_id", how)
     lat, lon = F.col("latitude"), F.col("longitude")
     best = F.array_min(F.transform("_locs", lambda l: F.struct(
         (F.pow(lat - l["lat"], 2) + F.pow(lon - l["lon"], 2)).alias("d2"), l["id"].alias("id"))))
@@ -94,9 +95,7 @@ def resolve_staged(staging: DataFrame, complaints: DataFrame, categories: DataFr
     wds = wards.select(F.col("ward_code").alias("ward"), "ward_id")
     t = (fresh.join(F.broadcast(cats), "category", "left").join(F.broadcast(deps), "department", "left")
          .join(F.broadcast(wds), "ward", "left"))
-    located = nearest_locations(t.where(F.col("ward_id").isNotNull()), locations)
-    return t.where(F.col("ward_id").isNull()).withColumn("location_id", F.lit(None).cast("long")) \
-        .unionByName(located)
+    return nearest_locations(t, locations, "left")
 
 
 def load_staged_complaints(resolved: DataFrame) -> DataFrame:
