@@ -25,6 +25,7 @@ def test_hotspot_parameters_are_checked():
 
 
 def test_unknown_ward_aborts_location_load(spark):
+    # Made-up reference rows for the test.
     wards = spark.createDataFrame([(1, "W001", "One", 10)], SCHEMAS["wards"])
     locations = spark.createDataFrame([(5, 1, 12.9, 77.6, "a")], SCHEMAS["locations"])
     sites = spark.createDataFrame([(1, "W001", 12.9, 77.6, "x"), (2, "W999", 12.9, 77.6, "y")],

@@ -19,6 +19,7 @@ T0 = datetime(2024, 3, 1, 8, 0, 0)
 
 
 def _feed(spark, rows):
+    # A made-up valid intake row that each case alters.
     base = {"source_file": "intake/2024-03-01/batch-00.csv", "created_at": "2024-03-01 08:00:00",
             "category": "POTHOLE", "latitude": "12.9", "longitude": "77.6", "ward": "W001", "description": "x",
             "severity": "LOW", "status": "OPEN", "department": "ROADS", "resolved_at": None, "is_synthetic": True}
@@ -30,6 +31,7 @@ def _feed(spark, rows):
 
 
 def test_validation_dispositions_and_report(spark):
+    # Made-up intake rows, deliberately corrupted one rule at a time for the test.
     rows = [
         (1, {"category": " water-leak "}), (1, {}), (2, {"ward": None}), (2, {}),
         (3, {"category": "NOISE"}), (3, {}), (4, {"latitude": "abc"}),

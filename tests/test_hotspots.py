@@ -56,6 +56,7 @@ def test_identical_points_and_noise(spark):
 
 
 def test_matches_brute_force_on_random_points(spark):
+    # Made-up positions around three centres, with some positions repeated.
     rng = random.Random(7)
     t = datetime(2024, 1, 1)
     centres = [(12.9, 77.5), (12.93, 77.55), (13.0, 77.7)]

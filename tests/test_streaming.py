@@ -25,6 +25,7 @@ def _write(spark, folder, rows):
 def test_first_valid_event_restart_and_replay(spark):
     base = tempfile.mkdtemp(prefix="events-test-")
     topic, deploy = os.path.join(base, "topic"), os.path.join(base, "deploy")
+    # Made-up topic records for the test, including a deliberately truncated payload.
     first = [
         _event(0, 0, 0, json.dumps({"complaint_id": 7, "category": "POTHOLE", "ward": "W17", "severity": "high"})),
         _event(1, 0, 1, json.dumps({"complaint_id": "7", "category": "POTHOLE", "ward": "W17", "severity": "LOW"})),
