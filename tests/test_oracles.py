@@ -48,6 +48,7 @@ CASES = {
     "category_trend": (R.category_trend, Rp.CATEGORY_TREND_SQL),
     "department_performance": (R.department_performance, Rp.DEPARTMENT_PERFORMANCE_SQL),
     "ward_briefs": (R.ward_briefs, Rp.WARD_BRIEFS_SQL),
+    "department_sla_trend": (R.department_sla_trend, Rp.DEPARTMENT_SLA_TREND_SQL),
     "ward_scorecard": (R.ward_scorecard, Rp.WARD_SCORECARD_SQL),
     "post_load_checks": (R.post_load_checks, Rp.POST_LOAD_CHECKS_SQL),
     "typed_feed_scan": (I.typed_feed_scan, V.TYPED_FEED_SCAN_SQL),

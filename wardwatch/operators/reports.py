@@ -134,6 +134,26 @@ def department_performance(facts: DataFrame, departments: DataFrame,
         round_half_up(percent(breaches, F.count(days)), 2).alias("sla_breach_rate_pct"))
 
 
+def department_sla_trend(facts_with_time: DataFrame, departments: DataFrame,
+                         target_days: float = DEFAULT_TARGET_DAYS) -> DataFrame:
+    """Weekly target breaches per department, with the change from its previous observed week.
+
+    Resolved facts (non-NULL days) of known departments, by the Monday (UTC)
+    of their creation week. The weekly table is small, so the lag runs over it.
+    """
+    d = departments.select("department_id", F.col("name").alias("department_name"))
+    days = F.col("resolution_time_days")
+    weekly = (facts_with_time.where(days.isNotNull()).join(F.broadcast(d), "department_id")
+              .groupBy("department_name", F.date_trunc("week", "created_at").cast("date").alias("week_start"))
+              .agg(F.count(F.lit(1)).alias("resolved"),
+                   F.count_if(days > F.lit(target_days).cast("decimal(10,2)")).alias("breaches")))
+    rate = round_half_up(percent(F.col("breaches"), F.col("resolved")), 2)
+    weekly = weekly.withColumn("breach_rate_pct", rate)
+    prev = F.lag("breach_rate_pct").over(Window.partitionBy("department_name").orderBy("week_start"))
+    return weekly.select("department_name", "week_start", "resolved", "breaches", "breach_rate_pct",
+                         round_half_up(F.col("breach_rate_pct") - prev, 2).alias("rate_change"))
+
+
 def ward_briefs(summary: DataFrame) -> DataFrame:
     """One plain-text sentence per ward from its summary card."""
     mean = F.col("avg_resolution_days")
@@ -323,3 +343,16 @@ UNION ALL SELECT 'wards', 'rows', count(*) FROM wards
 UNION ALL SELECT 'wards', 'null_population', count(*) FILTER (WHERE population IS NULL) FROM wards
 UNION ALL SELECT 'categories', 'rows', count(*) FROM categories
 UNION ALL SELECT 'departments', 'rows', count(*) FROM departments"""
+
+DEPARTMENT_SLA_TREND_SQL = f"""
+WITH w AS (
+  SELECT d.name AS department_name,
+         CAST(date_trunc('week', make_timestamp(epoch_us(f.created_at))) AS DATE) AS week_start,
+         count(*) AS resolved, count(*) FILTER (WHERE resolution_time_days > 7) AS breaches
+  FROM ({FACTS_TIME_SQL}) f JOIN departments d ON f.department_id = d.department_id
+  WHERE resolution_time_days IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT w.*, {_round_sql("100.0::DOUBLE * breaches / resolved", 2)} AS breach_rate_pct FROM w)
+SELECT department_name, week_start, resolved, breaches, breach_rate_pct,
+       {_round_sql("breach_rate_pct - lag(breach_rate_pct) OVER (PARTITION BY department_name ORDER BY week_start)", 2)}
+         AS rate_change
+FROM r"""

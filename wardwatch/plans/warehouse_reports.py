@@ -162,6 +162,12 @@ def department_performance(spark: SparkSession, root: str,
     return Rp.department_performance(wh.facts, wh.tables.departments, target_days)
 
 
+def department_sla_trend(spark: SparkSession, root: str,
+                         target_days: float = Rp.DEFAULT_TARGET_DAYS) -> DataFrame:
+    wh = warehouse(spark, root)
+    return Rp.department_sla_trend(wh.facts, wh.tables.departments, target_days)
+
+
 def ward_briefs(spark: SparkSession, root: str) -> DataFrame:
     return Rp.ward_briefs(ward_summary(spark, root))
 
