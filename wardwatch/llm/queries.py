@@ -5,11 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardwatch.llm import contamination, language, language_model, packing, quality, toxicity, wavelet
+from wardwatch.llm import contamination, language, language_model, packing, quality, repeats, toxicity, wavelet
 from wardwatch.llm.text import fold, read_documents
 from wardwatch.llm.tokens import read_tokenizer
 
 
+def unrepeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """Digest of every document after removing strings of 100 bytes that stand earlier in the corpus."""
+    return repeats.remove_repeated_bytes(read_documents(spark, root)).drop("kept")
+
+
+def unrepeated_words(spark: SparkSession, root: str) -> DataFrame:
+    """Digest of every document after removing passages of 50 words that earlier documents hold."""
+    return repeats.remove_repeated_words(read_documents(spark, root)).drop("kept")
+
+
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score every document for toxicity, holding out a fifth of them from training."""
     docs = read_documents(spark, root)

@@ -67,6 +67,17 @@ def _power(kind: str, n: int) -> np.ndarray:
     return _powers[kind]
 
 
+class RangeHashes:
+    """Hashes of any stretch of a sequence of 64-bit values, equal wherever the same values stand."""
+
+    def __init__(self, values: np.ndarray):
+        self.n = len(values)
+        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * _power("up", self.n)[: self.n], dtype=np.uint64)])
+
+    def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self._sums[end] - self._sums[start]) * _power("down", self.n + 1)[start])
+
+
 class TextBlock:
     """Some texts as one byte array, each followed by a line feed.
 
@@ -90,14 +101,13 @@ class TextBlock:
         self.n_words = np.diff(first, append=len(self.word_start))
         self.first_word = first
         self.word_doc = np.repeat(np.arange(self.n), self.n_words)
-        self._sums: np.ndarray | None = None
+        self._hashes: RangeHashes | None = None
 
     def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """64-bit hashes of the byte ranges, equal wherever the same bytes stand."""
-        if self._sums is None:
-            values = _BYTE_VALUES[self.data] * _power("up", len(self.data))[: len(self.data)]
-            self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
-        return mix((self._sums[end] - self._sums[start]) * _power("down", len(self.data) + 1)[start])
+        if self._hashes is None:
+            self._hashes = RangeHashes(_BYTE_VALUES[self.data])
+        return self._hashes(start, end)
 
     def words(self) -> np.ndarray:
         return self.hashes(self.word_start, self.word_end)
