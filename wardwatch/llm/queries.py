@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardwatch.llm import contamination, language, language_model, packing, quality, repeats, toxicity, wavelet
+from wardwatch.llm import contamination, language, language_model, near_duplicates, packing, quality, repeats, toxicity, wavelet
 from wardwatch.llm.text import fold, read_documents
 from wardwatch.llm.tokens import read_tokenizer
 
@@ -52,6 +52,11 @@ def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
     return language.identify_languages(docs, model, ["doc_id", "held_out"])
 
 
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return near_duplicates.group_near_duplicates(read_documents(spark, root))
+
+
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Judge every document by fixed rules and by trees trained on labelled quality."""
     docs = read_documents(spark, root)

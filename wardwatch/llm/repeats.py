@@ -26,6 +26,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from wardwatch.llm.text import RangeHashes, TextBlock, blocks, mix
 from wardwatch.session import Materializer
@@ -166,9 +168,10 @@ def _resolve(batches: Iterator[pa.RecordBatch], repeated: Callable, size: int, l
 
 
 def _remove(docs: DataFrame, name: str, units: Callable, cutter: Callable, repeated: Callable, size: int, length: int,
-            within: bool, finish: Callable, fields: str) -> DataFrame:
+            within: bool, finish: Callable, fields: str, keep: list[str]) -> DataFrame:
     spark = docs.sparkSession
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc_id"), F.col("text").cast("binary").alias("_text"))
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc_id"), F.col("text").cast("binary").alias("_text"),
+                       F.struct(F.lit(0).alias("_"), *keep).alias("row"))
     place = "doc long, start int, count int"
     found = (docs.mapInArrow(partial(_find_stretches, units=units, length=length, within=within),
                              f"key long, whole long, {place}, copy boolean")
@@ -187,13 +190,13 @@ def _remove(docs: DataFrame, name: str, units: Callable, cutter: Callable, repea
                 gone = [(r["start"], r["start"] + r["count"] + length - 1) for r in (runs or []) if r["mode"] == _COPY]
                 gone += [(r["start"], r["start"] + r["count"] + length - 1) for r in more or []]
                 out.append((None if doc == _LAST else doc, *finish(text or b"", merge_spans(gone))))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], names=names)
+            yield pa.RecordBatch.from_arrays([*(pa.array(c, t) for c, t in zip(zip(*out), kinds)), part["row"]], names=schema.names)
 
-    result = docs.join(copies, "doc_id", "left").select("doc_id", "_text", "runs", "more")
-    fields = "doc_id long, " + fields
-    names = [f.split()[0] for f in fields.split(", ")]
-    kinds = [{"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}[f.split()[1]] for f in fields.split(", ")]
-    return result.mapInArrow(finished, fields)
+    schema = T._parse_datatype_string("doc_id long, " + fields)
+    kinds = [to_arrow_type(f.dataType) for f in schema]
+    schema = T.StructType([*schema, docs.schema["row"]])
+    result = docs.join(copies, "doc_id", "left").select("doc_id", "_text", "row", "runs", "more").mapInArrow(finished, schema)
+    return result if keep else result.drop("row")
 
 
 def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -289,18 +292,18 @@ def _keep_bytes(text: bytes, gone: list[tuple[int, int]]) -> tuple:
         kept.append(text[at:a])
         at = b
     kept = b"".join([*kept, text[at:]])
-    return len(text), len(text) - len(kept), len(gone), hashlib.sha256(kept).hexdigest(), kept
+    return len(text), len(text) - len(kept), len(gone), hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "ignore")
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, length: int = 100, keep: tuple[str, ...] = ()) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also begins earlier in the corpus.
 
     Earlier means a smaller ``doc_id``, or the same one and an earlier start; null ids come last, and rows
     with one id count as one document's. Gives ``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept``, the
-    last with the remaining bytes, which may cut a character. Null texts are empty.
+    last with the remaining text less any characters that were cut in two, and the columns ``keep`` in a struct ``row``. Null texts are empty.
     """
     return _remove(docs, "repeated-bytes", _byte_units, _byte_cutter, partial(_earlier_bytes, length=length), 1, length, True,
-                   _keep_bytes, "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+                   _keep_bytes, "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string", list(keep))
 
 
 # --- Words: doubling the length ------------------------------------------------------------------------
@@ -362,7 +365,7 @@ def _keep_words(text: bytes, gone: list[tuple[int, int]]) -> tuple:
         at = b
     kept += words[at:]
     joined = b" ".join(kept)
-    return len(words), len(words) - len(kept), hashlib.sha256(joined).hexdigest(), joined
+    return len(words), len(words) - len(kept), hashlib.sha256(joined).hexdigest(), joined.decode("utf-8", "ignore")
 
 
 def remove_repeated_words(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -372,4 +375,4 @@ def remove_repeated_words(docs: DataFrame, length: int = 50) -> DataFrame:
     ``doc_id, n_words, n_removed, kept_sha256, kept``, the last with the remaining words joined by spaces.
     """
     return _remove(docs, "repeated-words", _word_units, _word_cutter, partial(_earlier_words, length=length), 8, length, False,
-                   _keep_words, "n_words long, n_removed long, kept_sha256 string, kept binary")
+                   _keep_words, "n_words long, n_removed long, kept_sha256 string, kept string", [])

@@ -33,15 +33,20 @@ _IS_SPACE = np.isin(np.arange(256), list(SPACES))
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
-def read_documents(spark: SparkSession, root: str, name: str = "documents") -> DataFrame:
-    """Read a table of texts.
+def prepare(spark: SparkSession) -> None:
+    """Session settings for jobs on texts.
 
     Arrow batches are kept short because single texts can be long. Python workers look for
     this package where the driver found it, unless their environment already says otherwise.
     """
     prepare_session(spark)
-    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(wardwatch.__file__).parents[1]))
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(wardwatch.__file__).parents[1]))
+
+
+def read_documents(spark: SparkSession, root: str, name: str = "documents") -> DataFrame:
+    """Read a table of texts."""
+    prepare(spark)
     return spark.read.parquet(table_path(root, name))
 
 
