@@ -24,6 +24,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +36,7 @@ from wardwatch.session import Materializer
 CROWDED = 1000
 _LAST = 2**63 - 1
 _ROWS_AT_ONCE = 2_000_000
+_SYMBOLS_AT_ONCE = 500_000
 _COPY, _OPEN, _SINGLE = 0, 1, 2
 
 Places = tuple[np.ndarray, np.ndarray]
@@ -148,21 +150,33 @@ def _cut_open(batches: Iterator[pa.RecordBatch], cutter: Callable, length: int)
 
 
 def _resolve(batches: Iterator[pa.RecordBatch], repeated: Callable, size: int, length: int) -> Iterator[pa.RecordBatch]:
-    """Find the open windows that are copies, among all stretches with some keys."""
+    """Find the open windows that are copies, among all stretches with some keys.
+
+    Keys are taken together until their stretches come to some hundred thousand symbols, so memory does not grow
+    with the number of keys in a task.
+    """
     table = pa.Table.from_batches(batches)
     if not table.num_rows:
         return
-    pieces = table["piece"].to_pylist()
-    symbols = np.frombuffer(b"".join(pieces), np.uint8 if size == 1 else np.uint64)
-    lengths = np.fromiter(map(len, pieces), np.int64, len(pieces)) // size
+    table = table.sort_by("key")
+    lengths = pc.binary_length(table["piece"]).to_numpy().astype(np.int64) // size
+    key = table["key"].to_numpy()
+    part = (np.cumsum(lengths) - lengths) // _SYMBOLS_AT_ONCE
+    new_key = np.flatnonzero(np.diff(key, prepend=key[:1] - 1))
+    cuts = np.append(new_key[np.flatnonzero(np.diff(part[new_key], prepend=-1))], len(key))
+    for a, b in zip(cuts, cuts[1:]):
+        yield from _resolve_some(table.slice(a, b - a), lengths[a:b], repeated, size, length)
+
+
+def _resolve_some(table: pa.Table, lengths: np.ndarray, repeated: Callable, size: int, length: int) -> Iterator[pa.RecordBatch]:
+    symbols = np.frombuffer(b"".join(table["piece"].to_pylist()), np.uint8 if size == 1 else np.uint64)
     begin = np.cumsum(lengths) - lengths
-    piece = np.repeat(np.arange(len(pieces)), lengths)
+    piece = np.repeat(np.arange(len(lengths)), lengths)
     offset = np.arange(len(symbols)) - begin[piece]
     doc, start = table["doc"].to_numpy()[piece], table["start"].to_numpy()[piece] + offset
     found = np.flatnonzero(repeated(symbols, offset + length <= lengths[piece], doc, start))
     if len(found):
-        run = np.flatnonzero(np.diff(found, prepend=-2) != 1)
-        run = np.union1d(run, np.flatnonzero(np.diff(piece[found], prepend=-1)))
+        run = np.flatnonzero((np.diff(found, prepend=-2) != 1) | (np.diff(piece[found], prepend=-1) != 0))
         yield _batch("doc start count", doc[found[run]], start[found[run]].astype(np.int32),
                      np.diff(run, append=len(found)).astype(np.int32))
 
