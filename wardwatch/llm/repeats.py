@@ -111,9 +111,10 @@ def _find_stretches(batches: Iterator[pa.RecordBatch], units: Callable, length:
 
 def _compare_stretches(batches: Iterator[pa.RecordBatch], within: bool) -> Iterator[pa.RecordBatch]:
     """Tell copies from open windows among all rows of some keys; rows that nothing else resembles go."""
-    table = pa.Table.from_batches(batches)
-    if not table.num_rows:
+    held = [b for b in batches if b.num_rows]
+    if not held:
         return
+    table = pa.Table.from_batches(held)
     key, whole, doc, start, count, copy = (table[c].to_numpy() for c in table.column_names)
     yield _batch("doc start count mode key", doc[copy], start[copy], count[copy], np.full(copy.sum(), _COPY, np.int32), key[copy])
     key, whole, doc, start, count = (c[~copy] for c in (key, whole, doc, start, count))
@@ -155,9 +156,10 @@ def _resolve(batches: Iterator[pa.RecordBatch], repeated: Callable, size: int, l
     Keys are taken together until their stretches come to some hundred thousand symbols, so memory does not grow
     with the number of keys in a task.
     """
-    table = pa.Table.from_batches(batches)
-    if not table.num_rows:
+    held = [b for b in batches if b.num_rows]
+    if not held:
         return
+    table = pa.Table.from_batches(held)
     table = table.sort_by("key")
     lengths = pc.binary_length(table["piece"]).to_numpy().astype(np.int64) // size
     key = table["key"].to_numpy()
@@ -227,54 +229,61 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 # --- Bytes: longest previous factors -------------------------------------------------------------------
 
 
-def suffix_ranks(symbols: np.ndarray, limit: int) -> list[tuple[int, np.ndarray]]:
-    """Ranks of all suffixes by their first 1, 2, 4, .. symbols, then by ``limit`` of them."""
-    levels, width = [(1, np.unique(symbols, return_inverse=True)[1].astype(np.int64) + 1)], 1
+def suffix_ranks(data: np.ndarray, limit: int) -> list[tuple[int, np.ndarray]]:
+    """Ranks of all suffixes by their first 1, 2, 4, 7, 14, .. bytes, then by ``limit`` of them."""
+    n, width = len(data), min(7, limit)
+    padded = np.append(data.astype(np.int64) + 1, np.zeros(7, np.int64))  # the end comes before any byte
+    word = np.zeros(n, np.int64)
+    for i in range(width):
+        word |= padded[i:i + n] << 54 - 9 * i
+    levels = [(w, word >> 63 - 9 * w) for w in (1, 2, 4) if w < width]
+    rank = np.unique(word, return_inverse=True)[1]
+    levels.append((width, rank))
     while width < limit:
         step = min(width, limit - width)
-        rank = levels[-1][1]
         following = np.zeros_like(rank)
-        following[: len(rank) - step] = rank[step:]
+        following[: max(0, n - step)] = rank[step:] + 1
+        rank = np.unique(rank << 32 | following, return_inverse=True)[1]
         width += step
-        levels.append((width, np.unique(rank << 32 | following, return_inverse=True)[1].astype(np.int64) + 1))
+        levels.append((width, rank))
     return levels
 
 
-def longest_previous_factors(symbols: np.ndarray, place: np.ndarray, limit: int) -> np.ndarray:
+def longest_previous_factors(data: np.ndarray, place: np.ndarray, limit: int, least: int = 1) -> np.ndarray:
     """For each suffix, the length (at most ``limit``) of the longest match that begins at a smaller ``place``.
 
     In suffix order the best earlier match of a suffix is its previous or next suffix with a smaller place.
     Both are found for all suffixes together: each follows the links of the neighbour that it
-    points to until that one is smaller, and keeps the least common prefix on the way.
+    points to until that one is smaller, and keeps the least common prefix on the way. Matches
+    shorter than ``least`` count as none. Places are below 2**31.
     """
-    n = len(symbols)
-    levels = suffix_ranks(symbols, limit)
-    order = np.lexsort((place, levels[-1][1]))
-    common = np.zeros(n, np.int64)  # with the suffix before it in order
-    a, b = order[:-1].copy(), order[1:].copy()
-    length = np.where(levels[-1][1][a] == levels[-1][1][b], limit, 0)
-    for width, rank in reversed(levels[:-1]):
+    n = len(data)
+    levels = suffix_ranks(data, limit)
+    order = np.argsort(levels[-1][1] << 32 | place)
+    a, b = order[:-1], order[1:]
+    length = np.where((levels[-1][1][a] == levels[-1][1][b]) & (np.maximum(a, b) + limit <= n), limit, 0)
+    for width, rank in reversed(levels[:-1] if least < limit else []):
         i, j = a + length, b + length
-        fits = (length + width <= limit) & (np.maximum(i, j) < n)
-        i, j = np.minimum(i, n - 1), np.minimum(j, n - 1)
-        length += np.where(fits & (rank[i] == rank[j]), width, 0)
-    common[1:] = length
+        fits = (length + width <= limit) & (np.maximum(i, j) + width <= n)
+        length += np.where(fits & (rank[np.minimum(i, n - 1)] == rank[np.minimum(j, n - 1)]), width, 0)
+    common = np.zeros(n, np.int64)  # with the suffix before it in order
+    common[1:] = np.where(length >= least, length, 0)
     placed, best = place[order], np.zeros(n, np.int64)
     for step in (-1, 1):
         link = np.arange(n) + step
-        least = common.copy() if step < 0 else np.append(common[1:], 0)
+        shared = common.copy() if step < 0 else np.append(common[1:], 0)
         active = np.arange(n)
         while True:
             active = active[(link[active] >= 0) & (link[active] < n)]
-            active = active[(placed[link[active]] >= placed[active]) & (least[active] > 0)]
+            active = active[(placed[link[active]] >= placed[active]) & (shared[active] > 0)]
             if not len(active):
                 break
             over = link[active]
-            least[active] = np.minimum(least[active], least[over])
+            shared[active] = np.minimum(shared[active], shared[over])
             link[active] = link[over]
         there = (link >= 0) & (link < n)
         there[there] = placed[link[there]] < placed[there]
-        best = np.maximum(best, np.where(there, least, 0))
+        best = np.maximum(best, np.where(there, shared, 0))
     result = np.empty(n, np.int64)
     result[order] = best
     return result
@@ -291,13 +300,11 @@ def _byte_cutter(text: bytes) -> Callable:
 
 
 def _earlier_bytes(symbols: np.ndarray, whole: np.ndarray, doc: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
-    order = np.lexsort((start, doc))
-    new = np.ones(len(order), np.int64)
-    new[1:] = (np.diff(doc[order]) != 0) | (np.diff(start[order]) != 0)
-    place = np.empty(len(order), np.int64)
-    place[order] = np.cumsum(new)
-    place[~whole] = _LAST  # what runs on into the next stretch is no window to match
-    return whole & (longest_previous_factors(symbols, place, length) >= length)
+    # What runs on into the next stretch is no window to match, so its place is the last one.
+    place, window = np.full(len(symbols), 2**31 - 1), np.flatnonzero(whole)
+    window = window[np.lexsort((start[window], doc[window]))]
+    place[window] = np.cumsum((np.diff(doc[window], prepend=-1) != 0) | (np.diff(start[window], prepend=-1) != 0))
+    return whole & (longest_previous_factors(symbols, place, length, length) >= length)
 
 
 def _keep_bytes(text: bytes, gone: list[tuple[int, int]]) -> tuple:
