@@ -9,8 +9,7 @@
    the date line.
 3. A point is core when the weights of its neighbours, itself included,
    reach ``min_samples``.
-4. Clusters are connected components of core points, found by min-label
-   propagation with pointer jumping; each round is checkpointed.
+4. Clusters are connected components of core points.
 5. Clusters are numbered 0, 1, ... by their earliest core point in
    ``(created_at, complaint_id)`` order; a border point takes the lowest
    cluster among its core neighbours; everything else is noise (-1).
@@ -29,6 +28,7 @@ from pyspark.sql import functions as F
 from wardwatch.functions.geo import EARTH_RADIUS_KM, chord_for_arc, haversine_km, unit_vector
 from wardwatch.functions.numeric import exact_mean, round_half_up
 from wardwatch.functions.time import week_start
+from wardwatch.operators.components import connected_components
 from wardwatch.session import Materializer
 
 DEFAULT_EPS_KM = 0.75
@@ -36,7 +36,6 @@ DEFAULT_MIN_SAMPLES = 8
 # The parameter grid of the hotspot sweep.
 SWEEP_EPS_KM = [0.25, 0.5, 0.75, 1.0]
 SWEEP_MIN_SAMPLES = [5, 8, 20, 50]
-MAX_ROUNDS = 100
 # Coordinates are summed as decimals at this scale (about 0.1 mm) so that
 # centroids do not depend on the order of summation.
 CENTROID_DECIMAL = "decimal(38,9)"
@@ -73,64 +72,6 @@ def neighbour_pairs(positions: DataFrame, eps_km: float, radius_km: float = EART
     return pairs.select("a", "b", "w_b", d.alias("d_km")).where(F.col("d_km") <= F.lit(eps_km))
 
 
-def _propagate_and_jump(labels: DataFrame, edges: DataFrame, keys: list[str]) -> DataFrame:
-    """One step: smallest label among a node and its neighbours, then jump to that label's label."""
-    nb = (edges.join(labels.select(*keys, F.col("node").alias("dst"), F.col("label").alias("_nl")), keys + ["dst"])
-          .groupBy(*keys, F.col("src").alias("node")).agg(F.min("_nl").alias("_nl")))
-    step = labels.join(nb, keys + ["node"], "left").select(
-        *keys, "node", F.least("label", F.coalesce("_nl", "label")).alias("_l1"))
-    step = step.withColumn("_target", F.col("_l1.id"))
-    hop = labels.select(*keys, F.col("node").alias("_target"), F.col("label").alias("_l2"))
-    return step.join(hop, keys + ["_target"], "left").select(
-        *keys, "node", F.least("_l1", F.coalesce("_l2", "_l1")).alias("label"))
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, keys: list[str],
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Smallest ``label`` of each node's component.
-
-    ``nodes``: keys, ``node`` (long), ``label`` (a struct whose ``id`` field is
-    the node it names, initially the node itself). ``edges``: keys, ``src``,
-    ``dst`` in both directions. Each round a node takes the smallest label
-    among itself and its neighbours, then the label of the node that label
-    names (pointer jumping), which roughly halves the remaining distance.
-    A round is two such steps. Every round is written to the shared checkpoint folder and read back,
-    which cuts the lineage and lets a lost executor resume from the last round.
-    """
-    store = Materializer(nodes.sparkSession, "components")
-    edges = store.save(edges.select(*keys, "src", "dst"), "edges")
-    labels = store.save(nodes.select(*keys, "node", "label"), "labels-0")
-    for round_no in range(1, max_rounds + 1):
-        old = labels
-        for _ in range(2):
-            labels = _propagate_and_jump(labels, edges, keys)
-        new = store.save(labels.join(old.select(*keys, "node", F.col("label").alias("_old")), keys + ["node"]),
-                         f"labels-{round_no}")
-        if new.where(F.col("_old") != F.col("label")).limit(1).count() == 0:
-            return new.select(*keys, "node", "label")
-        labels = new.select(*keys, "node", "label")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-
-
-def _premerge_cells(nodes: DataFrame, positions: DataFrame, params: DataFrame) -> DataFrame:
-    """Start every core point with the smallest label of its fine grid cell.
-
-    With a cell side of chord(eps)/sqrt(3), any two points of a cell are
-    within eps of each other, so core points sharing a cell are in one
-    cluster. Dense areas collapse before propagation, which then needs far
-    fewer rounds.
-    """
-    x, y, z = unit_vector(F.col("latitude"), F.col("longitude"))
-    xyz = positions.select(F.col("first.id").alias("node"), x.alias("_x"), y.alias("_y"), z.alias("_z"))
-    sides = params.select("graph", (F.lit(2.0) * F.sin(F.col("eps_km") / F.lit(2.0 * EARTH_RADIUS_KM))
-                                    / F.sqrt(F.lit(3.0)) * F.lit(1 - 1e-9)).alias("_side"))
-    t = nodes.join(xyz, "node").join(F.broadcast(sides), "graph").select(
-        "graph", "node", "label", *[F.floor(F.col(c) / F.col("_side")).alias(f"_c{c}") for c in ("_x", "_y", "_z")])
-    cell = ["graph", "_c_x", "_c_y", "_c_z"]
-    best = t.groupBy(*cell).agg(F.min("label").alias("_cell_label"))
-    return t.join(best, cell).select("graph", "node", F.col("_cell_label").alias("label"))
-
-
 def label_positions(positions: DataFrame, pairs: DataFrame, params: DataFrame) -> DataFrame:
     """Cluster number of every position for every parameter set.
 
@@ -150,7 +91,7 @@ def label_positions(positions: DataFrame, pairs: DataFrame, params: DataFrame) -
         .select("graph", F.col("a").alias("src"), F.col("b").alias("dst"))
     nodes = core.select("graph", F.col("pid").alias("node"),
                         F.struct(F.col("first.us").alias("us"), F.col("first.id").alias("id")).alias("label"))
-    comps = connected_components(_premerge_cells(nodes, positions, params), edges, ["graph"])
+    comps = connected_components(nodes, edges, ["graph"])
     numbers = (comps.select("graph", "label").distinct()
                .withColumn("cluster", (F.dense_rank().over(Window.partitionBy("graph").orderBy("label")) - 1)
                            .cast("int")))
@@ -163,18 +104,15 @@ def label_positions(positions: DataFrame, pairs: DataFrame, params: DataFrame) -
     return core_clusters.unionByName(border)
 
 
-def detect_hotspots_multi(points: DataFrame, params: DataFrame) -> DataFrame:
-    """``graph`` plus every point column plus ``cluster`` for each parameter set."""
+def cluster_positions(points: DataFrame, params: DataFrame) -> DataFrame:
+    """``graph, latitude, longitude, weight, cluster`` of every position for each parameter set."""
     store = Materializer(points.sparkSession, "hotspots")
-    pts = points.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    positions = store.save(collapse_positions(pts), "positions")
+    positions = store.save(collapse_positions(points.where("latitude IS NOT NULL AND longitude IS NOT NULL")), "positions")
     max_eps = params.agg(F.max("eps_km")).first()[0]
-    pairs = store.save(neighbour_pairs(positions, max_eps), "pairs")
-    labelled = label_positions(positions, pairs, params)
-    pos = positions.select("latitude", "longitude", F.col("first.id").alias("pid"))
-    pos_labels = pos.crossJoin(F.broadcast(params.select("graph"))).join(labelled, ["graph", "pid"], "left") \
-        .select("graph", "latitude", "longitude", F.coalesce("cluster", F.lit(-1)).alias("cluster"))
-    return pts.join(pos_labels, ["latitude", "longitude"])
+    labelled = label_positions(positions, store.save(neighbour_pairs(positions, max_eps), "pairs"), params)
+    pos = positions.select("latitude", "longitude", "weight", F.col("first.id").alias("pid"))
+    return pos.crossJoin(F.broadcast(params.select("graph"))).join(labelled, ["graph", "pid"], "left").select(
+        "graph", "latitude", "longitude", "weight", F.coalesce("cluster", F.lit(-1)).alias("cluster"))
 
 
 def parameter_table(spark, grid: list[tuple[float, int]]) -> DataFrame:
@@ -194,7 +132,7 @@ def detect_hotspots(points: DataFrame, eps_km: float = DEFAULT_EPS_KM,
     """Each point labelled with its cluster, -1 for noise."""
     validate_parameters(eps_km, min_samples)
     params = parameter_table(points.sparkSession, [(eps_km, min_samples)])
-    return detect_hotspots_multi(points, params).drop("graph")
+    return points.join(cluster_positions(points, params).drop("graph", "weight"), ["latitude", "longitude"])
 
 
 def hotspot_summary(labelled: DataFrame) -> DataFrame:
@@ -238,10 +176,11 @@ def hotspot_sweep(points: DataFrame, eps_values=SWEEP_EPS_KM, min_samples_values
     for e, m in grid:
         validate_parameters(e, m)
     params = parameter_table(points.sparkSession, grid)
-    labelled = detect_hotspots_multi(points, params)
-    sizes = labelled.where(F.col("cluster") >= 0).groupBy("graph", "cluster").agg(F.count(F.lit(1)).alias("n"))
+    sizes = Materializer(points.sparkSession, "hotspot-sizes").save(
+        cluster_positions(points, params).groupBy("graph", "cluster").agg(F.sum("weight").alias("n")), "sizes")
+    noise = sizes.where("cluster = -1").select("graph", F.col("n").alias("noise_points"))
+    sizes = sizes.where("cluster >= 0")
     per_graph = sizes.groupBy("graph").agg(F.count(F.lit(1)).alias("hotspot_count"), F.max("n").alias("largest"))
-    noise = labelled.groupBy("graph").agg(F.count_if(F.col("cluster") == -1).alias("noise_points"))
     return (params.join(per_graph, "graph", "left").join(noise, "graph", "left")
             .select("eps_km", "min_samples", F.coalesce("hotspot_count", F.lit(0)).cast("long").alias("hotspot_count"),
                     F.coalesce("noise_points", F.lit(0)).cast("long").alias("noise_points"),

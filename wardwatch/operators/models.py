@@ -15,7 +15,7 @@ import uuid
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (GBTClassifier, LogisticRegression, OneVsRest,
                                        RandomForestClassifier)
-from pyspark.ml.feature import IndexToString, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IndexToString, OneHotEncoder, StandardScaler, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,15 +62,15 @@ def prepare_rows(df: DataFrame, categorical: list[str], numeric: list[str]) -> D
 
 def severity_pipeline(name: str) -> Pipeline:
     enc, vecs = _encoders(SEVERITY_CATEGORICAL, null_as_level=False)
-    label = StringIndexer(inputCol="severity", outputCol="label", stringOrderType="alphabetAsc",
-                          handleInvalid="keep")
+    # Indexed over all names, so that a class which the training rows lack does not shift the others.
+    label = StringIndexerModel.from_labels(SEVERITY_LABELS, inputCol="severity", outputCol="label", handleInvalid="keep")
     assemble = VectorAssembler(inputCols=vecs + SEVERITY_NUMERIC, outputCol="features")
     stages = [label, *enc, assemble]
     if name == "severity_logistic":
         stages.append(StandardScaler(inputCol="features", outputCol="scaled", withMean=False, withStd=True))
         est = LogisticRegression(featuresCol="scaled", family="multinomial", maxIter=2000, regParam=1e-4)
     elif name == "severity_forest":
-        est = RandomForestClassifier(numTrees=200, maxDepth=20, seed=SEED)
+        est = RandomForestClassifier(numTrees=200, maxDepth=30, seed=SEED)
     elif name == "severity_boosted":
         est = OneVsRest(classifier=GBTClassifier(maxIter=200, maxDepth=5, stepSize=0.1, seed=SEED),
                         parallelism=4)
@@ -86,7 +86,7 @@ def resolution_pipeline(name: str) -> Pipeline:
     if name == "resolution_linear":
         est = LinearRegression(labelCol="resolution_time_days", regParam=0.0, fitIntercept=True)
     elif name == "resolution_forest":
-        est = RandomForestRegressor(labelCol="resolution_time_days", numTrees=200, maxDepth=15,
+        est = RandomForestRegressor(labelCol="resolution_time_days", numTrees=200, maxDepth=30,
                                     minInstancesPerNode=2, featureSubsetStrategy="all", seed=SEED)
     elif name == "resolution_boosted":
         est = GBTRegressor(labelCol="resolution_time_days", maxIter=200, stepSize=0.05, maxDepth=3,

@@ -88,12 +88,12 @@ def approx_resolution_quantiles(facts: DataFrame, departments: DataFrame, accura
             .select("department_name", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))
 
 
-def approx_distinct_citizens(fw: DataFrame, complaints: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct citizens per ward with a HyperLogLog++ sketch (relative error ``rsd``)."""
+def approx_distinct_citizens(fw: DataFrame, complaints: DataFrame, log2_size: int = 14) -> DataFrame:
+    """Estimated distinct citizens per ward with a HyperLogLog sketch, which is exact for small numbers."""
     cit = complaints.select("complaint_id", "citizen_id")
     return (fw.join(cit, "complaint_id").groupBy("ward_code")
             .agg(F.count(F.lit(1)).alias("complaints"),
-                 F.approx_count_distinct("citizen_id", rsd).alias("approx_citizens")))
+                 F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("citizen_id", F.lit(log2_size))), F.lit(0)).alias("approx_citizens")))
 
 
 def category_trend(facts_with_time: DataFrame, categories: DataFrame, as_of=None,

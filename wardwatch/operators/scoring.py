@@ -155,9 +155,9 @@ def regression_metrics(pairs: DataFrame) -> DataFrame:
     """``n, mae, rmse, r2`` of ``predicted`` against ``actual`` in one pass of sums."""
     a, p = F.col("actual"), F.col("predicted")
     s = pairs.agg(F.count(F.lit(1)).alias("n"), F.sum(F.abs(a - p)).alias("_abs"),
-                  F.sum((a - p) * (a - p)).alias("_sq"), F.sum(a).alias("_sa"), F.sum(a * a).alias("_saa"))
+                  F.sum((a - p) * (a - p)).alias("_sq"), F.var_pop(a).alias("_variance"))
     n = F.col("n").cast("double")
-    sst = F.col("_saa") - F.col("_sa") * F.col("_sa") / n
+    sst = F.col("_variance") * n
     return s.select("n", (F.col("_abs") / n).alias("mae"), F.sqrt(F.col("_sq") / n).alias("rmse"),
                     (F.lit(1.0) - F.try_divide(F.col("_sq"), F.when(sst != 0, sst))).alias("r2"))
 

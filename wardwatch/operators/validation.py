@@ -179,7 +179,7 @@ def _num(c: str) -> str:
 
 
 def _ts(c: str) -> str:
-    return (f"CASE WHEN regexp_full_match({c}, '{ISO_DATETIME_PATTERN[1:-1]}') "
+    return (f"CASE WHEN regexp_full_match({c}, '{ISO_DATETIME_PATTERN[1:-2]}') "
             f"THEN TRY_CAST(replace({c}, 'T', ' ') AS TIMESTAMP) END")
 
 

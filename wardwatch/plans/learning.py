@@ -20,8 +20,9 @@ from wardwatch.operators import features as Fe
 from wardwatch.operators import models as Ml
 from wardwatch.operators import scoring as S
 from wardwatch.operators import warehouse as W
-from wardwatch.plans.modelling import feature_table
+from wardwatch.plans.modelling import FEATURE_TABLES, feature_table
 from wardwatch.session import Materializer, checkpoint_root
+from wardwatch.sources.tables import table_version
 
 _FITTED: dict[tuple, dict] = {}
 
@@ -32,7 +33,7 @@ def model_store(spark: SparkSession, root: str) -> Ml.ModelStore:
 
 
 def _prepared(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    key = (spark.sparkContext.applicationId, os.path.abspath(root), "data")
+    key = (spark.sparkContext.applicationId, root, table_version(spark, root, FEATURE_TABLES), "data")
     if key not in _FITTED:
         store = Materializer(spark, "training-data")
         feats = store.save(feature_table(spark, root), "features")
@@ -44,7 +45,7 @@ def _prepared(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 def fit_task(spark: SparkSession, root: str, task: str) -> dict:
     """Fit every candidate of ``task`` on the training rows and score it on the test rows."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(root), task)
+    key = (spark.sparkContext.applicationId, root, table_version(spark, root, FEATURE_TABLES), task)
     if key in _FITTED:
         return _FITTED[key]
     feats, split = _prepared(spark, root)
@@ -171,6 +172,7 @@ def nightly_model_refresh(spark: SparkSession, root: str, out: str | None = None
 
     # Every run writes into a folder of its own, so nothing earlier is replaced.
     out = os.path.join(out or os.path.join(checkpoint_root(spark), "nightly"), f"run-{uuid.uuid4().hex[:12]}")
+    _FITTED.clear()  # this job always builds its features and models anew
     feats = _prepared(spark, root)[0]
     feats.write.option("header", True).csv(os.path.join(out, "features"))
     Fe.geo_table(feats).write.option("header", True).csv(os.path.join(out, "geo"))

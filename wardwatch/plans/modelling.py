@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardwatch.functions.time import elapsed_days
 from wardwatch.operators import features as Fe
 from wardwatch.operators import hotspots as H
 from wardwatch.operators import scoring as S
 from wardwatch.operators import warehouse as W
 from wardwatch.session import Materializer
 from wardwatch.sources.snapshots import SnapshotStore
-from wardwatch.sources.tables import Tables
+from wardwatch.sources.tables import Tables, table_version
+
+# What the feature table is made from.
+FEATURE_TABLES = ["complaints", "categories", "departments", "locations", "wards"]
 
 
 def feature_table(spark: SparkSession, root: str) -> DataFrame:
@@ -23,7 +25,8 @@ def feature_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    return Fe.train_test_split(feature_table(spark, root), seed)
+    days = elapsed_days(F.col("resolved_at"), F.col("created_at")).alias("resolution_time_days")
+    return Fe.train_test_split(Tables(spark, root).complaints.select("complaint_id", "severity", days), seed)
 
 
 def _hotspot_points(spark: SparkSession, root: str) -> DataFrame:
@@ -42,9 +45,9 @@ _LABELLED: dict[tuple, DataFrame] = {}
 
 def labelled_points(spark: SparkSession, root: str, eps_km: float = H.DEFAULT_EPS_KM,
                     min_samples: int = H.DEFAULT_MIN_SAMPLES) -> DataFrame:
-    """Clustered points, computed once per session, folder and parameters and saved as Parquet."""
+    """Clustered points, computed once per session, state of the tables and parameters and saved as Parquet."""
     H.validate_parameters(eps_km, min_samples)
-    key = (spark.sparkContext.applicationId, os.path.abspath(root), float(eps_km), int(min_samples))
+    key = (spark.sparkContext.applicationId, root, table_version(spark, root, FEATURE_TABLES), float(eps_km), int(min_samples))
     if key not in _LABELLED:
         labelled = H.detect_hotspots(_hotspot_points(spark, root), eps_km, min_samples)
         _LABELLED[key] = Materializer(spark, "hotspot-labels").save(labelled, "labelled")

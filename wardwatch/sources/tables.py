@@ -62,6 +62,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def table_version(spark: SparkSession, root: str, names: list[str]) -> tuple:
+    """Paths, sizes and modification times of the files of some tables, which change when the tables do."""
+    parts = []
+    for name in names:
+        files = read_table(spark, root, name).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        parts += sorted(tuple(r) for r in files.distinct().collect())
+    return tuple(parts)
+
+
 class Tables:
     """Lazy access to every table of one table folder: ``Tables(spark, root).complaints``."""
 

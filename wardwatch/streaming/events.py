@@ -33,8 +33,9 @@ REJECT_COLUMNS = ["topic_partition", "record_offset", "reason", "raw"]
 
 def parse_events(events: DataFrame) -> DataFrame:
     """Events with their payload fields and the first broken rule (NULL when valid)."""
-    m = F.from_json(F.col("payload"), "map<string,string>")
-    t = events.withColumn("_m", m)
+    # Read as the only element of an array, so that text after the object makes the payload malformed.
+    one = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    t = events.withColumn("_one", one).withColumn("_m", F.when(F.size("_one") == 1, F.col("_one")[0]))
 
     def present(key: str) -> Column:
         return F.coalesce(F.map_contains_key("_m", F.lit(key)), F.lit(False))
