@@ -49,16 +49,20 @@ def _hash_terms(terms: Sequence[str]) -> np.ndarray:
     return TextBlock([t.lower().encode() for t in terms]).words()
 
 
-def fit_words(texts: Sequence[bytes | None], labels: Sequence[int],
-              identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS, swap_penalty: float = 10.0,
-              l2: float = 0.1, surprise: float = 4.0, steps: int = 300) -> WordClassifier:
+def fit_words(texts: Sequence[bytes | None], labels: Sequence[int], **settings) -> WordClassifier:
+    """Train on texts and their 0/1 labels; the settings are those of :func:`fit_presence`."""
+    return fit_presence(*distinct_words(texts), labels, **settings)
+
+
+def fit_presence(doc: np.ndarray, word: np.ndarray, labels: Sequence[int],
+                 identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS, swap_penalty: float = 10.0,
+                 l2: float = 0.1, surprise: float = 4.0, steps: int = 300) -> WordClassifier:
     """Logistic regression on which words a text has, with a penalty on swaps of identity terms.
 
     Only words whose share differs between the two labels by ``surprise`` standard errors take
     part, and the identity terms themselves.
     """
     y = np.asarray(labels, float)
-    doc, word = distinct_words(texts)
     vocabulary, column = np.unique(word, return_inverse=True)
     n1 = max(y.sum(), 1)
     n0 = max(len(y) - y.sum(), 1)
@@ -100,8 +104,15 @@ def fit_words(texts: Sequence[bytes | None], labels: Sequence[int],
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, bound: int = 12_000, **settings) -> WordClassifier:
     """Train on at most ``bound`` labelled documents of ``docs``."""
-    rows = labelled_sample(docs, labels, "toxic", bound).toPandas().sort_values(["doc_id", "label"], kind="stable")
-    return fit_words([t.encode() if isinstance(t, str) else None for t in rows["text"]], rows["label"], **settings)
+    def words(texts: list[bytes | None]) -> list:
+        doc, word = distinct_words(texts)
+        return [np.split(word.view(np.int64), np.searchsorted(doc, np.arange(1, len(texts))))]
+
+    rows = map_texts(labelled_sample(docs, labels, "toxic", bound), ["doc_id", "label"], "words array<long>", words)
+    rows = rows.toPandas().sort_values(["doc_id", "label"], kind="stable")
+    doc = np.repeat(np.arange(len(rows)), rows["words"].map(len).to_numpy(np.int64))
+    word = np.concatenate([np.zeros(0, np.int64), *rows["words"]]).view(np.uint64)
+    return fit_presence(doc, word, rows["label"], **settings)
 
 
 def score_texts(texts: Sequence[bytes | None], model: WordClassifier) -> np.ndarray:
