@@ -57,7 +57,7 @@ def test_approximate_reports_within_bounds(spark, small):
     from wardwatch.plans import warehouse_reports as R
 
     wh = R.warehouse(spark, small)
-    exact = (wh.fact_wards.join(wh.tables.complaints.select("complaint_id", "citizen_id"), "complaint_id")
+    exact = (wh.fact_wards.drop("citizen_id").join(wh.tables.complaints.select("complaint_id", "citizen_id"), "complaint_id")
              .groupBy("ward_code").agg(F.count_distinct("citizen_id").alias("n")))
     approx = R.approx_distinct_citizens(spark, small).join(exact, "ward_code").collect()
     for r in approx:

@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.helpers import rows_of
 from wardwatch.operators import validation as V
 from wardwatch.plans import jobs as J
@@ -32,7 +35,7 @@ def test_intake_csv_round_trip(spark, small):
     feed = Tables(spark, small).complaint_feed
     folder = os.path.join(tempfile.mkdtemp(prefix="csv-test-"), "intake")
     write_intake_csv(feed, folder)
-    back = read_intake_csv(spark, folder)
+    back = read_intake_csv(spark, folder, multi_line=True)
     assert back.count() == feed.count()
     strip = lambda df: rows_of(V.feed_dispositions(df).select("complaint_id", "disposition", "failed_rules"))
     assert strip(back) == strip(feed)
@@ -64,3 +67,37 @@ def test_maintenance_jobs_publish_tables(spark, small):
     changed = Mt.apply_change_requests(spark, small, folder)
     assert changed.count() == after.count()
     assert changed.select("complaint_id").distinct().count() == changed.count()
+    # A second run has nothing new to take in.
+    before = rows_of(changed)
+    Mt.apply_reference_files(spark, small, folder)
+    Mt.apply_submissions(spark, small, folder)
+    assert rows_of(Mt.apply_change_requests(spark, small, folder)) == before
+    # The daily batch reads what the jobs published.
+    J.run_daily(spark, small, folder, steps=["refresh"])
+    facts = {r.complaint_id for r in store.read("fact_complaints").collect()}
+    assert facts - {r.complaint_id for r in t.complaints.select("complaint_id").collect()}
+
+
+def test_a_commit_that_stops_midway_shows_nothing(spark):
+    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="commit-test-"))
+    old, new = spark.range(2), spark.range(3)
+    store.commit(snapshots={"a": old}, appends={"b": old})
+    with pytest.raises(Exception, match="stopped"):
+        store.commit(snapshots={"a": new}, appends={"b": new.select(F.raise_error(F.lit("stopped")).cast("long").alias("id"))})
+    assert store.read("a").count() == 2 and store.read("b").count() == 2
+    store.commit(snapshots={"a": new}, appends={"b": new})
+    assert store.read("a").count() == 3 and store.read("b").count() == 5
+
+
+def test_intake_rows_are_numbered_by_file_and_position(spark):
+    folder = tempfile.mkdtemp(prefix="order-test-")
+    header = "complaint_id,created_at,category,latitude,longitude,ward,description,severity,status,department,resolved_at,is_synthetic\n"
+    for name, ids in (("a.csv", range(3)), ("b.csv", range(3, 3000))):
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(header + "".join(f"{i},,,,,,,,,,,\n" for i in ids))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        rows = read_intake_csv(spark, folder).select("ingest_seq", "complaint_id").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(tuple(r) for r in rows) == [(i, i) for i in range(3000)]

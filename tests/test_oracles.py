@@ -12,6 +12,7 @@ from wardwatch.operators import hotspots as H
 from wardwatch.operators import loads as L
 from wardwatch.operators import metrics as M
 from wardwatch.operators import priority as P
+from wardwatch.operators import questions as Qu
 from wardwatch.operators import reports as Rp
 from wardwatch.operators import scoring as S
 from wardwatch.operators import validation as V
@@ -45,6 +46,8 @@ CASES = {
     "backlog_aging": (R.backlog_aging, Rp.BACKLOG_AGING_SQL),
     "repeat_locations": (R.repeat_locations, Rp.REPEAT_LOCATIONS_SQL),
     "sla_breaches": (R.sla_breaches_by_ward_category, Rp.SLA_BREACHES_SQL),
+    "citizen_repeat_reporters": (R.citizen_repeat_reporters, Rp.CITIZEN_REPEAT_REPORTERS_SQL),
+    "route_questions": (R.route_questions, Qu.ROUTE_QUESTIONS_SQL),
     "category_trend": (R.category_trend, Rp.CATEGORY_TREND_SQL),
     "department_performance": (R.department_performance, Rp.DEPARTMENT_PERFORMANCE_SQL),
     "ward_briefs": (R.ward_briefs, Rp.WARD_BRIEFS_SQL),
@@ -76,6 +79,7 @@ CASES = {
     "high_risk_complaints": (Mo.high_risk_complaints, W.HIGH_RISK_COMPLAINTS_SQL),
     "detect_hotspots": (Mo.detect_hotspots, H.hotspot_labels_sql(Fe.FEATURE_CONTEXT_SQL)),
     "hotspot_report": (Mo.hotspot_report, H.hotspot_report_sql(H.hotspot_labels_sql(Fe.FEATURE_CONTEXT_SQL))),
+    "hotspot_geo_table": (Mo.hotspot_geo_table, H.hotspot_labels_sql(Fe.FEATURE_CONTEXT_SQL)),
     "emerging_hotspots": (Mo.emerging_hotspots, H.emerging_hotspots_sql(Fe.FEATURE_CONTEXT_SQL)),
     "daily_refresh_run": (J.daily_refresh_run, J.daily_refresh_sql()),
     "stream_event_rejects": (Ev.stream_event_rejects, E.STREAM_EVENT_REJECTS_SQL),

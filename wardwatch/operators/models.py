@@ -31,6 +31,8 @@ RESOLUTION_NUMERIC = ["repeat_count", "description_length", "hour_of_day", "day_
                       "ward_workload"]
 NULL_LEVEL = "__null__"
 SEED = 42
+# Trees of a forest, and rounds of boosting.
+TREES = 200
 # Alphabetical label order, as the label encoder assigns it.
 SEVERITY_LABELS = sorted(SEVERITIES)
 
@@ -60,7 +62,7 @@ def prepare_rows(df: DataFrame, categorical: list[str], numeric: list[str]) -> D
     return t
 
 
-def severity_pipeline(name: str) -> Pipeline:
+def severity_pipeline(name: str, trees: int = TREES) -> Pipeline:
     enc, vecs = _encoders(SEVERITY_CATEGORICAL, null_as_level=False)
     # Indexed over all names, so that a class which the training rows lack does not shift the others.
     label = StringIndexerModel.from_labels(SEVERITY_LABELS, inputCol="severity", outputCol="label", handleInvalid="keep")
@@ -70,9 +72,9 @@ def severity_pipeline(name: str) -> Pipeline:
         stages.append(StandardScaler(inputCol="features", outputCol="scaled", withMean=False, withStd=True))
         est = LogisticRegression(featuresCol="scaled", family="multinomial", maxIter=2000, regParam=1e-4)
     elif name == "severity_forest":
-        est = RandomForestClassifier(numTrees=200, maxDepth=30, seed=SEED)
+        est = RandomForestClassifier(numTrees=trees, maxDepth=30, seed=SEED)
     elif name == "severity_boosted":
-        est = OneVsRest(classifier=GBTClassifier(maxIter=200, maxDepth=5, stepSize=0.1, seed=SEED),
+        est = OneVsRest(classifier=GBTClassifier(maxIter=trees, maxDepth=5, stepSize=0.1, seed=SEED),
                         parallelism=4)
     else:
         raise ValueError(name)
@@ -80,16 +82,16 @@ def severity_pipeline(name: str) -> Pipeline:
     return Pipeline(stages=[*stages, est, decode])
 
 
-def resolution_pipeline(name: str) -> Pipeline:
+def resolution_pipeline(name: str, trees: int = TREES) -> Pipeline:
     enc, vecs = _encoders(RESOLUTION_CATEGORICAL, null_as_level=True)
     assemble = VectorAssembler(inputCols=vecs + RESOLUTION_NUMERIC, outputCol="features")
     if name == "resolution_linear":
         est = LinearRegression(labelCol="resolution_time_days", regParam=0.0, fitIntercept=True)
     elif name == "resolution_forest":
-        est = RandomForestRegressor(labelCol="resolution_time_days", numTrees=200, maxDepth=30,
+        est = RandomForestRegressor(labelCol="resolution_time_days", numTrees=trees, maxDepth=30,
                                     minInstancesPerNode=2, featureSubsetStrategy="all", seed=SEED)
     elif name == "resolution_boosted":
-        est = GBTRegressor(labelCol="resolution_time_days", maxIter=200, stepSize=0.05, maxDepth=3,
+        est = GBTRegressor(labelCol="resolution_time_days", maxIter=trees, stepSize=0.05, maxDepth=3,
                            lossType="squared", seed=SEED)
     else:
         raise ValueError(name)
@@ -160,10 +162,12 @@ class ModelStore:
         self.folder = folder
         self.log = SnapshotStore(spark, os.path.join(folder, "_versions"))
 
-    def save(self, task: str, model: PipelineModel) -> str:
+    def save(self, task: str, model: PipelineModel, metrics: DataFrame | None = None) -> str:
+        """Save a model, and with it the figures of the candidates that it was chosen from."""
         path = os.path.join(self.folder, task, f"v-{uuid.uuid4().hex[:12]}")
         model.write().save(path)
-        self.log.append(task, self.log.spark.createDataFrame([(path,)], "path string"))
+        figures = {} if metrics is None else {f"{task}_metrics": metrics}
+        self.log.commit(appends={task: self.log.spark.createDataFrame([(path,)], "path string")} | figures)
         return path
 
     def load(self, task: str) -> PipelineModel | None:
@@ -173,6 +177,32 @@ class ModelStore:
         return PipelineModel.load(versions.first().path)
 
 
+def score_requests(checked: DataFrame, severity_model: PipelineModel, resolution_model: PipelineModel) -> DataFrame:
+    """Predictions of saved models for the valid scoring requests, each by its kind.
+
+    Chained requests get their days from the predicted severity. A column that a kind does not ask for is NULL.
+    """
+    kind = F.col("kind")
+    rows = checked.where("valid").withColumn("ward", F.col("ward_code"))
+    rows = severity_model.transform(prepare_rows(rows, SEVERITY_CATEGORICAL, SEVERITY_NUMERIC)).select(
+        "request_id", "kind", "category", "department", "ward", *dict.fromkeys(SEVERITY_NUMERIC + RESOLUTION_NUMERIC),
+        F.when(kind == "resolution", F.col("severity")).otherwise(F.col("predicted_severity")).alias("severity"))
+    days = F.bround(F.greatest(F.col("prediction"), F.lit(0.0)), 2)
+    return resolution_model.transform(prepare_rows(rows, RESOLUTION_CATEGORICAL, RESOLUTION_NUMERIC)).select(
+        "request_id", "kind", F.when(kind != "resolution", F.col("severity")).alias("predicted_severity"),
+        F.when(kind != "severity", days).alias("predicted_resolution_days"))
+
+
+def residuals(predictions: DataFrame, features: DataFrame) -> DataFrame:
+    """Errors of predicted resolution days for each level of each categorical feature; NULL is a level of its own."""
+    error = F.col("actual") - F.col("predicted")
+    levels = F.explode(F.array(*[F.struct(F.lit(c).alias("dimension"), F.col(c).alias("level")) for c in RESOLUTION_CATEGORICAL]))
+    rows = predictions.join(features.select("complaint_id", *RESOLUTION_CATEGORICAL), "complaint_id").select(error.alias("_e"), levels.alias("_l"))
+    return rows.groupBy("_l.dimension", "_l.level").agg(
+        F.count(F.lit(1)).alias("test_rows"), F.avg("_e").alias("mean_residual"), F.avg(F.abs("_e")).alias("mae"),
+        F.sqrt(F.avg(F.col("_e") * F.col("_e"))).alias("rmse"))
+
+
 def batch_predict(features: DataFrame, severity_model: PipelineModel, resolution_model: PipelineModel) -> DataFrame:
     """Predicted severity and days for every feature row; days use the actual severity."""
     sev_rows = prepare_rows(features, SEVERITY_CATEGORICAL, SEVERITY_NUMERIC)

@@ -21,6 +21,7 @@ from wardwatch.operators.priority import ward_priority_sql
 AGE_BANDS = [("0-7", 0, 7), ("8-30", 8, 30), ("31-90", 31, 90), ("91+", 91, None)]
 DEFAULT_TARGET_DAYS = 7
 TREND_PERIOD_DAYS = 30
+REPORTER_PERIOD_DAYS = 90
 
 
 def age_band(age_days: Column) -> Column:
@@ -88,14 +89,47 @@ def approx_resolution_quantiles(facts: DataFrame, departments: DataFrame, accura
             .select("department_name", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))
 
 
-def approx_distinct_citizens(fw: DataFrame, complaints: DataFrame, log2_size: int = 14) -> DataFrame:
+def approx_distinct_citizens(fw: DataFrame, log2_size: int = 14) -> DataFrame:
     """Estimated distinct citizens per ward with a HyperLogLog sketch, which is exact for small numbers."""
-    cit = complaints.select("complaint_id", "citizen_id")
-    return (fw.join(cit, "complaint_id").groupBy("ward_code")
+    return (fw.groupBy("ward_code")
             .agg(F.count(F.lit(1)).alias("complaints"),
                  F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("citizen_id", F.lit(log2_size))), F.lit(0)).alias("approx_citizens")))
 
 
+def citizen_repeat_reporters(fw: DataFrame, categories: DataFrame, as_of=None, period_days: int = REPORTER_PERIOD_DAYS) -> DataFrame:
+    """Citizens' complaints per ward and category in the period up to ``as_of``, ranked within both.
+
+    A rank is one more than the number of citizens with more complaints. It comes from how many citizens
+    have each count, so the citizens of a busy ward are never sorted in one task.
+    """
+    if as_of is None:
+        ref = fw.agg(F.unix_micros(F.max("created_at")).alias("_ref"))
+    else:
+        ref = fw.sparkSession.range(1).select(F.unix_micros(F.lit(as_of).cast("timestamp")).alias("_ref"))
+    at, group = F.unix_micros("created_at"), ["ward_code", "category_name"]
+    cats = categories.select("category_id", F.col("name").alias("category_name"))
+    recent = (fw.where(F.col("citizen_id").isNotNull()).crossJoin(F.broadcast(ref))
+              .where((at > F.col("_ref") - period_days * MICROS_PER_DAY) & (at <= F.col("_ref"))))
+    counts = recent.join(F.broadcast(cats), "category_id", "left").groupBy(*group, "citizen_id").agg(
+        F.count(F.lit(1)).alias("complaints"), F.max("created_at").alias("last_complaint_at"))
+    more = Window.partitionBy("_ward", "_category").orderBy(F.desc("_complaints")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (counts.groupBy(F.col("ward_code").alias("_ward"), F.col("category_name").alias("_category"), F.col("complaints").alias("_complaints"))
+             .agg(F.count(F.lit(1)).alias("_citizens"))
+             .select("_ward", "_category", "_complaints", (F.coalesce(F.sum("_citizens").over(more), F.lit(0)) + 1).cast("int").alias("rank_in_group")))
+    same = (F.col("ward_code").eqNullSafe(F.col("_ward")) & F.col("category_name").eqNullSafe(F.col("_category"))
+            & (F.col("complaints") == F.col("_complaints")))
+    return counts.join(ranks, same).select(*group, "citizen_id", "complaints", "last_complaint_at", "rank_in_group")
+
+
+CITIZEN_REPEAT_REPORTERS_SQL = f"""
+WITH f AS (SELECT c.citizen_id, c.created_at, w.ward_code, k.name AS category_name
+           FROM ({FACTS_SQL}) JOIN complaints c USING (complaint_id) JOIN locations l ON l.location_id = c.location_id
+           JOIN wards w USING (ward_id) LEFT JOIN categories k ON k.category_id = c.category_id),
+g AS (SELECT ward_code, category_name, citizen_id, count(*) AS complaints, max(created_at) AS last_complaint_at FROM f
+      WHERE citizen_id IS NOT NULL AND created_at > (SELECT max(created_at) FROM f) - INTERVAL 90 DAY GROUP BY ALL)
+SELECT *, rank() OVER (PARTITION BY ward_code, category_name ORDER BY complaints DESC)::INTEGER AS rank_in_group FROM g"""
+
+
 def category_trend(facts_with_time: DataFrame, categories: DataFrame, as_of=None,
                    period_days: int = TREND_PERIOD_DAYS) -> DataFrame:
     """Per category: facts in the latest period before ``as_of`` and the one before, with growth."""

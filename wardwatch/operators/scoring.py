@@ -1,8 +1,7 @@
 """Scoring requests, rule-based predictors, evaluation metrics and baselines.
 
-Requests are validated as a table (every failing field listed), scored with
-a saved model when one is given or with fixed rules otherwise, and batches of
-predictions are summarized. Metrics come from a small confusion table or a
+Requests are validated as a table (every failing field listed) and scored with fixed rules, for
+when no model is saved (``models.score_requests`` uses saved ones). Batches of predictions are summarized. Metrics come from a small confusion table or a
 single aggregate, so only a handful of rows ever reach one task.
 """
 
@@ -77,17 +76,13 @@ def days_rule(severity: Column) -> Column:
     return expr
 
 
-def predict_severity(checked: DataFrame, model=None) -> DataFrame:
+def predict_severity(checked: DataFrame) -> DataFrame:
     rows = checked.where((F.col("kind") == "severity") & F.col("valid"))
-    if model is not None:
-        return model.predict_severity(rows).select("request_id", "predicted_severity")
     return rows.select("request_id", severity_rule(F.col("repeat_count")).alias("predicted_severity"))
 
 
-def predict_resolution(checked: DataFrame, model=None) -> DataFrame:
+def predict_resolution(checked: DataFrame) -> DataFrame:
     rows = checked.where((F.col("kind") == "resolution") & F.col("valid"))
-    if model is not None:
-        return model.predict_days(rows).select("request_id", "predicted_resolution_days")
     return rows.select("request_id", days_rule(F.col("severity")).alias("predicted_resolution_days"))
 
 

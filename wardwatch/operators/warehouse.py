@@ -89,7 +89,7 @@ def repeat_flags(complaints: DataFrame, window_days: int = REPEAT_WINDOW_DAYS) -
 def build_facts(complaints: DataFrame, dim_loc: DataFrame) -> DataFrame:
     """Fact rows for complaints whose location is in the location dimension.
 
-    The fact columns are followed by ``created_at``, which time-based reports
+    The fact columns are followed by ``created_at`` and ``citizen_id``, which some reports
     use; select ``FACT_COLUMNS`` for the stored fact table.
     """
     located = complaints.join(dim_loc.select("location_id"), "location_id", "left_semi")
@@ -106,7 +106,7 @@ def build_facts(complaints: DataFrame, dim_loc: DataFrame) -> DataFrame:
         F.lit(None).cast("decimal(6,2)").alias("predicted_resolution_days"),
         "status",
         F.coalesce("is_repeat_complaint", F.lit(False)).alias("is_repeat_complaint"),
-        "created_at")
+        "created_at", "citizen_id")
 
 
 def insert_new_facts(existing: DataFrame | None, candidates: DataFrame) -> DataFrame:

@@ -6,8 +6,6 @@ processes everything available (``availableNow``) and returns the sink.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wardwatch.session import prepare_session, scratch_path
@@ -15,28 +13,29 @@ from wardwatch.sources.tables import Tables, table_path
 from wardwatch.streaming import events as E
 
 
-def _deploy(spark: SparkSession, root: str, counts: bool = False) -> E.EventSinks:
+def _deploy(spark: SparkSession, root: str, counts: bool = False) -> str:
     prepare_session(spark)
     folder = scratch_path(spark, "event-stream")
     E.run_ingest(spark, E.event_stream(spark, table_path(root, "complaint_events")), folder)
     if counts:
         E.run_counts(spark, folder)
-    return E.EventSinks(folder)
+    return folder
 
 
 def stream_ingest_events(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(_deploy(spark, root).staging).select(*E.STAGING_COLUMNS)
+    return E.staged_events(spark, _deploy(spark, root))
 
 
 def stream_event_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(_deploy(spark, root).rejects).select(*E.REJECT_COLUMNS)
+    return E.event_rejects(spark, _deploy(spark, root))
 
 
 def stream_ward_severity_counts(spark: SparkSession, root: str) -> DataFrame:
-    sinks = _deploy(spark, root, counts=True)
-    return E.latest_counts(spark, os.path.dirname(sinks.counts))
+    return E.latest_counts(spark, _deploy(spark, root, counts=True))
 
 
 def stream_publish(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return E.publish_events(t.complaints, t.categories, t.locations, t.wards)
+    """Write an event for every complaint to a new event folder, and read them back."""
+    t, folder = Tables(spark, root), scratch_path(spark, "published-events")
+    E.write_events(E.publish_events(t.complaints, t.categories, t.locations, t.wards), folder)
+    return E.read_published(spark, folder)

@@ -20,6 +20,18 @@ from wardwatch.session import prepare_session, scratch_path
 from wardwatch.sources.snapshots import SnapshotStore
 from wardwatch.sources.tables import Tables
 
+
+
+class CurrentTables:
+    """The operational tables as last published in a store, and those of the table folder where the store has none."""
+
+    def __init__(self, store: SnapshotStore, given: Tables):
+        self._store, self._given, self._published = store, given, store.tables()
+
+    def __getattr__(self, name: str) -> DataFrame:
+        return self._store.read(name) if name in self._published else getattr(self._given, name)
+
+
 DAILY_STEPS = ["ingest", "load", "refresh", "checks"]
 
 
@@ -52,7 +64,7 @@ def operational_complaints(store: SnapshotStore, base: DataFrame) -> DataFrame:
     return base if loaded is None else base.unionByName(loaded.select(*base.columns))
 
 
-def load(store: SnapshotStore, t: Tables) -> None:
+def load(store: SnapshotStore, t: CurrentTables) -> None:
     """Append staged complaints that are not yet operational; report those that cannot load."""
     staging = store.read("staging")
     if staging is None:
@@ -69,22 +81,24 @@ def load(store: SnapshotStore, t: Tables) -> None:
         resolved.unpersist()
 
 
-def refresh(store: SnapshotStore, t: Tables) -> None:
-    """Publish the dimensions and append facts for complaints not yet in the warehouse."""
+def refresh(store: SnapshotStore, t: CurrentTables) -> None:
+    """Publish the dimensions together with facts for complaints not yet in the warehouse."""
     complaints = operational_complaints(store, t.complaints)
     dim_loc = W.dim_location(t.locations, t.wards)
-    store.publish("dim_date", W.dim_date(complaints))
-    store.publish("dim_location", dim_loc)
-    store.publish("dim_category", W.dim_category(t.categories, store.read("dim_category")))
-    store.publish("dim_department", W.dim_department(t.departments, store.read("dim_department")))
+    dimensions = {
+        "dim_date": W.dim_date(complaints),
+        "dim_location": dim_loc,
+        "dim_category": W.dim_category(t.categories, store.read("dim_category")),
+        "dim_department": W.dim_department(t.departments, store.read("dim_department")),
+    }
     candidates = W.build_facts(complaints, dim_loc).select(*W.FACT_COLUMNS)
     existing = store.read("fact_complaints")
     new = candidates if existing is None else candidates.join(existing.select("complaint_id"), "complaint_id",
                                                               "left_anti")
-    store.append("fact_complaints", new)
+    store.commit(snapshots=dimensions, appends={"fact_complaints": new})
 
 
-def checks(store: SnapshotStore, t: Tables) -> None:
+def checks(store: SnapshotStore, t: CurrentTables) -> None:
     complaints = operational_complaints(store, t.complaints)
     store.publish("post_load_checks",
                   Rp.post_load_checks(complaints, t.locations, t.wards, t.categories, t.departments))
@@ -92,10 +106,14 @@ def checks(store: SnapshotStore, t: Tables) -> None:
 
 def run_daily(spark: SparkSession, root: str, store_folder: str, steps: list[str] | None = None,
               feed: DataFrame | None = None) -> DataFrame:
-    """Run the daily batch (or some of its steps) into ``store_folder``; returns the facts."""
+    """Run the daily batch (or some of its steps) into ``store_folder``; returns the facts.
+
+    Wards, locations and complaints that the maintenance jobs published in the same store are used in
+    place of those in ``root``.
+    """
     prepare_session(spark)
-    t = Tables(spark, root)
     store = SnapshotStore(spark, store_folder)
+    t = CurrentTables(store, Tables(spark, root))
     for step in steps or DAILY_STEPS:
         if step == "ingest":
             ingest(store, feed if feed is not None else t.complaint_feed)

@@ -21,8 +21,9 @@ from wardwatch.operators import models as Ml
 from wardwatch.operators import scoring as S
 from wardwatch.operators import warehouse as W
 from wardwatch.plans.modelling import FEATURE_TABLES, feature_table
-from wardwatch.session import Materializer, checkpoint_root
-from wardwatch.sources.tables import table_version
+from wardwatch.session import Materializer, checkpoint_root, scratch_path
+from wardwatch.sources.snapshots import SnapshotStore
+from wardwatch.sources.tables import Tables, table_version
 
 _FITTED: dict[tuple, dict] = {}
 
@@ -43,9 +44,9 @@ def _prepared(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return d["features"], d["split"]
 
 
-def fit_task(spark: SparkSession, root: str, task: str) -> dict:
+def fit_task(spark: SparkSession, root: str, task: str, trees: int = Ml.TREES) -> dict:
     """Fit every candidate of ``task`` on the training rows and score it on the test rows."""
-    key = (spark.sparkContext.applicationId, root, table_version(spark, root, FEATURE_TABLES), task)
+    key = (spark.sparkContext.applicationId, root, table_version(spark, root, FEATURE_TABLES), task, trees)
     if key in _FITTED:
         return _FITTED[key]
     feats, split = _prepared(spark, root)
@@ -60,7 +61,7 @@ def fit_task(spark: SparkSession, root: str, task: str) -> dict:
     train, test = train.persist(), test.persist()
     if task == "resolution" and train.count() + test.count() < Ml.MIN_RESOLUTION_ROWS:
         raise ValueError(f"need at least {Ml.MIN_RESOLUTION_ROWS} rows with resolution days")
-    models = {n: make(n).fit(train) for n in names}
+    models = {n: make(n, trees).fit(train) for n in names}
     preds = {n: predict(models[n], test).persist() for n in names}
     scores = {n: score(preds[n]) for n in names}
     chosen = Ml.choose(scores, "weighted_f1" if task == "severity" else "mae", task == "severity")
@@ -88,22 +89,23 @@ resolution_forest = _model_predictions("resolution_forest")
 resolution_boosted = _model_predictions("resolution_boosted")
 
 
-def train_severity(spark: SparkSession, root: str) -> DataFrame:
+def train_severity(spark: SparkSession, root: str, trees: int = Ml.TREES) -> DataFrame:
     """Candidate scores and the chosen severity model, which is saved with its encoders and scaler."""
-    fit = fit_task(spark, root, "severity")
-    model_store(spark, root).save("severity", fit["models"][fit["chosen"]])
+    fit = fit_task(spark, root, "severity", trees)
     rows = [(n, fit["test_rows"], s["accuracy"], s["weighted_f1"], n == fit["chosen"])
             for n, s in fit["scores"].items()]
-    return spark.createDataFrame(rows, "model string, test_rows long, accuracy double, weighted_f1 double, "
-                                       "chosen boolean")
+    metrics = spark.createDataFrame(rows, "model string, test_rows long, accuracy double, weighted_f1 double, chosen boolean")
+    model_store(spark, root).save("severity", fit["models"][fit["chosen"]], metrics)
+    return metrics
 
 
-def train_resolution(spark: SparkSession, root: str) -> DataFrame:
-    fit = fit_task(spark, root, "resolution")
-    model_store(spark, root).save("resolution", fit["models"][fit["chosen"]])
+def train_resolution(spark: SparkSession, root: str, trees: int = Ml.TREES) -> DataFrame:
+    """Candidate scores and the chosen resolution-time model, which is saved with its encoders."""
+    fit = fit_task(spark, root, "resolution", trees)
     rows = [(n, fit["test_rows"], s["mae"], s["rmse"], s["r2"], n == fit["chosen"]) for n, s in fit["scores"].items()]
-    return spark.createDataFrame(rows, "model string, test_rows long, mae double, rmse double, r2 double, "
-                                       "chosen boolean")
+    metrics = spark.createDataFrame(rows, "model string, test_rows long, mae double, rmse double, r2 double, chosen boolean")
+    model_store(spark, root).save("resolution", fit["models"][fit["chosen"]], metrics)
+    return metrics
 
 
 def baseline_scores(spark: SparkSession, root: str) -> dict[str, dict[str, float]]:
@@ -112,12 +114,12 @@ def baseline_scores(spark: SparkSession, root: str) -> dict[str, dict[str, float
             "baseline_mean": Ml.resolution_scores(S.baseline_mean(split))}
 
 
-def evaluate_models(spark: SparkSession, root: str, metrics_path: str | None = None) -> DataFrame:
+def evaluate_models(spark: SparkSession, root: str, metrics_path: str | None = None, trees: int = Ml.TREES) -> DataFrame:
     """Every candidate beside its baseline on the same test rows, rounded to 4 places.
 
     With ``metrics_path`` the same figures are also written as one JSON document.
     """
-    sev, res = fit_task(spark, root, "severity"), fit_task(spark, root, "resolution")
+    sev, res = fit_task(spark, root, "severity", trees), fit_task(spark, root, "resolution", trees)
     base = baseline_scores(spark, root)
     rows = []
     for task, fit, baseline, metrics in [("severity", sev, "baseline_most_frequent", ["accuracy", "macro_f1", "weighted_f1"]),
@@ -132,9 +134,9 @@ def evaluate_models(spark: SparkSession, root: str, metrics_path: str | None = N
     return spark.createDataFrame(rows, "task string, model string, metric string, value double")
 
 
-def model_diagnostics(spark: SparkSession, root: str) -> DataFrame:
+def model_diagnostics(spark: SparkSession, root: str, trees: int = Ml.TREES) -> DataFrame:
     """Confusion counts of the chosen severity model on the test rows, all 16 pairs."""
-    fit = fit_task(spark, root, "severity")
+    fit = fit_task(spark, root, "severity", trees)
     pairs = fit["preds"][fit["chosen"]]
     labels = spark.createDataFrame([(a, p) for a in Ml.SEVERITY_LABELS for p in Ml.SEVERITY_LABELS],
                                    "actual string, predicted string")
@@ -143,25 +145,41 @@ def model_diagnostics(spark: SparkSession, root: str) -> DataFrame:
         "actual", "predicted", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
 
 
-def _saved_models(spark: SparkSession, root: str):
+def _saved_models(spark: SparkSession, root: str, trees: int = Ml.TREES):
     store = model_store(spark, root)
     sev, res = store.load("severity"), store.load("resolution")
     if sev is None:
-        train_severity(spark, root)
+        train_severity(spark, root, trees)
         sev = store.load("severity")
     if res is None:
-        train_resolution(spark, root)
+        train_resolution(spark, root, trees)
         res = store.load("resolution")
     return sev, res
 
 
-def batch_predict(spark: SparkSession, root: str) -> DataFrame:
+def batch_predict(spark: SparkSession, root: str, trees: int = Ml.TREES) -> DataFrame:
     """Score every feature row with the saved severity and resolution models."""
-    sev, res = _saved_models(spark, root)
+    sev, res = _saved_models(spark, root, trees)
     return Ml.batch_predict(_prepared(spark, root)[0], sev, res)
 
 
-def nightly_model_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def score_requests(spark: SparkSession, root: str, trees: int = Ml.TREES) -> DataFrame:
+    """Score the valid scoring requests with the saved models; the others are published with their failed fields."""
+    sev, res = _saved_models(spark, root, trees)
+    checked = S.validate_scoring_requests(Tables(spark, root).scoring_requests)
+    store = SnapshotStore(spark, scratch_path(spark, "scored-requests"))
+    store.commit(snapshots={"scores": Ml.score_requests(checked, sev, res),
+                            "score_rejects": checked.where(~F.col("valid")).select("request_id", "kind", "failed")})
+    return store.read("scores")
+
+
+def resolution_residuals(spark: SparkSession, root: str, trees: int = Ml.TREES) -> DataFrame:
+    """Where the chosen resolution-time model is biased: its test errors by category, department, severity and ward."""
+    fit = fit_task(spark, root, "resolution", trees)
+    return Ml.residuals(fit["preds"][fit["chosen"]], _prepared(spark, root)[0])
+
+
+def nightly_model_refresh(spark: SparkSession, root: str, out: str | None = None, trees: int = Ml.TREES) -> DataFrame:
     """Rebuild features, retrain both models, score every complaint and merge into the facts.
 
     Writes the feature and geo tables (CSV), the saved models, the metrics
@@ -176,10 +194,10 @@ def nightly_model_refresh(spark: SparkSession, root: str, out: str | None = None
     feats = _prepared(spark, root)[0]
     feats.write.option("header", True).csv(os.path.join(out, "features"))
     Fe.geo_table(feats).write.option("header", True).csv(os.path.join(out, "geo"))
-    train_severity(spark, root)
-    train_resolution(spark, root)
-    evaluate_models(spark, root, os.path.join(out, "metrics"))
-    preds = batch_predict(spark, root)
+    train_severity(spark, root, trees)
+    train_resolution(spark, root, trees)
+    evaluate_models(spark, root, os.path.join(out, "metrics"), trees)
+    preds = batch_predict(spark, root, trees)
     preds.write.option("header", True).csv(os.path.join(out, "predictions"))
     saved = spark.read.schema("complaint_id long, predicted_severity string, predicted_resolution_days double") \
         .option("header", True).csv(os.path.join(out, "predictions"))

@@ -1,7 +1,8 @@
 """Writing jobs for the operational tables: reference files, submissions, change requests.
 
-Each job publishes its results to a ``SnapshotStore`` folder, so a stopped
-job leaves nothing half-written and a rerun republishes the same contents.
+Each job publishes its results to a ``SnapshotStore`` folder in one commit, together with the
+ids of the rows that it took in. A stopped job therefore leaves nothing half-written, and a
+rerun takes in only what is new.
 """
 
 from __future__ import annotations
@@ -16,6 +17,12 @@ from wardwatch.sources.snapshots import SnapshotStore
 from wardwatch.sources.tables import Tables
 
 
+def _pending(store: SnapshotStore, rows: DataFrame, key: str, taken: str) -> DataFrame:
+    """Rows whose ``key`` no earlier run recorded in the table ``taken``."""
+    done = store.read(taken)
+    return rows if done is None else rows.join(done.select(key), key, "left_anti").select(*rows.columns)
+
+
 def apply_reference_files(spark: SparkSession, root: str, store_folder: str) -> bool:
     """Upsert the ward roster, then append the site list to the locations.
 
@@ -29,13 +36,15 @@ def apply_reference_files(spark: SparkSession, root: str, store_folder: str) ->
     locations = store.read("locations") or t.locations
     updated = L.upsert_wards(wards, t.ward_roster)
     store.publish("wards", updated)
-    rows = L.load_locations(t.site_list, store.read("wards"), locations)
+    sites = _pending(store, t.site_list, "site_seq", "applied_sites")
+    rows = L.load_locations(sites, store.read("wards"), locations)
     rows = rows.persist()
     try:
         if rows.where(F.col("location_id").isNull()).limit(1).count() > 0:
             store.publish("location_rejects", rows.select("site_seq", "latitude", "longitude", "address"))
             return False
-        store.publish("locations", locations.unionByName(rows.select(*locations.columns)))
+        store.commit(snapshots={"locations": locations.unionByName(rows.select(*locations.columns))},
+                     appends={"applied_sites": sites.select("site_seq")})
         return True
     finally:
         rows.unpersist()
@@ -46,9 +55,11 @@ def apply_submissions(spark: SparkSession, root: str, store_folder: str) -> Data
     prepare_session(spark)
     t, store = Tables(spark, root), SnapshotStore(spark, store_folder)
     complaints = store.read("complaints") or t.complaints
-    new = L.append_submissions(t.submissions, t.categories, t.locations, complaints)
-    store.publish("submission_rejects", L.rejected_submissions(t.submissions, t.categories, t.locations))
-    store.publish("complaints", complaints.unionByName(new.select(*complaints.columns)))
+    submissions = _pending(store, t.submissions, "submission_id", "applied_submissions")
+    new = L.append_submissions(submissions, t.categories, t.locations, complaints)
+    store.commit(snapshots={"complaints": complaints.unionByName(new.select(*complaints.columns))},
+                 appends={"submission_rejects": L.rejected_submissions(submissions, t.categories, t.locations),
+                          "applied_submissions": submissions.select("submission_id")})
     return store.read("complaints")
 
 
@@ -57,10 +68,12 @@ def apply_change_requests(spark: SparkSession, root: str, store_folder: str) ->
     prepare_session(spark)
     t, store = Tables(spark, root), SnapshotStore(spark, store_folder)
     complaints = store.read("complaints") or t.complaints
-    classified = C.classify_changes(complaints, t.status_changes).persist()
+    changes = _pending(store, t.status_changes, "change_id", "applied_changes")
+    classified = C.classify_changes(complaints, changes).persist()
     try:
-        store.publish("change_rejects", C.rejected_status_changes(classified))
-        store.publish("complaints", C.updated_complaints(complaints, C.apply_status_changes(classified)))
+        store.commit(snapshots={"complaints": C.updated_complaints(complaints, C.apply_status_changes(classified))},
+                     appends={"change_rejects": C.rejected_status_changes(classified),
+                              "applied_changes": changes.select("change_id")})
     finally:
         classified.unpersist()
     return store.read("complaints")

@@ -10,7 +10,7 @@ from wardwatch.operators import features as Fe
 from wardwatch.operators import hotspots as H
 from wardwatch.operators import scoring as S
 from wardwatch.operators import warehouse as W
-from wardwatch.session import Materializer
+from wardwatch.session import Materializer, scratch_path
 from wardwatch.sources.snapshots import SnapshotStore
 from wardwatch.sources.tables import Tables, table_version
 
@@ -74,11 +74,20 @@ def hotspot_job(spark: SparkSession, root: str, store_folder: str, eps_km: float
     """Validate the parameters, cluster, and publish the labelled geo table and the report."""
     labelled = labelled_points(spark, root, eps_km, min_samples)
     store = SnapshotStore(spark, store_folder)
-    store.publish("hotspot_geo", labelled.select(*Fe.GEO_COLUMNS, "cluster"))
-    store.publish("hotspot_report", H.hotspot_report(labelled, eps_km, min_samples))
+    store.commit(snapshots={"hotspot_geo": labelled.select(*Fe.GEO_COLUMNS, "cluster"),
+                            "hotspot_report": H.hotspot_report(labelled, eps_km, min_samples)})
     return store.read("hotspot_report")
 
 
+def hotspot_geo_table(spark: SparkSession, root: str, eps_km: float = H.DEFAULT_EPS_KM,
+                      min_samples: int = H.DEFAULT_MIN_SAMPLES) -> DataFrame:
+    """The labelled geo table that the hotspot job publishes, one row per complaint position."""
+    folder = scratch_path(spark, "hotspot-job")
+    hotspot_job(spark, root, folder, eps_km, min_samples)
+    return SnapshotStore(spark, folder).read("hotspot_geo").select(
+        "complaint_id", "latitude", "longitude", "ward", "category", "severity", "cluster")
+
+
 def emerging_hotspots(spark: SparkSession, root: str) -> DataFrame:
     return H.emerging_hotspots(labelled_points(spark, root))
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardwatch.operators import metrics as M
 from wardwatch.operators import priority as P
+from wardwatch.operators import questions as Qu
 from wardwatch.operators import reports as Rp
 from wardwatch.operators import warehouse as W
 from wardwatch.sources.tables import Tables
@@ -147,8 +148,18 @@ def approx_resolution_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_citizens(spark: SparkSession, root: str) -> DataFrame:
+    return Rp.approx_distinct_citizens(warehouse(spark, root).fact_wards)
+
+
+def citizen_repeat_reporters(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     wh = warehouse(spark, root)
-    return Rp.approx_distinct_citizens(wh.fact_wards, wh.tables.complaints)
+    return Rp.citizen_repeat_reporters(wh.fact_wards, wh.tables.categories, as_of)
+
+
+def route_questions(spark: SparkSession, root: str) -> DataFrame:
+    """Analysts' questions with the rows of the report that answers each."""
+    return Qu.route_questions(Tables(spark, root).questions, ward_summary(spark, root), top_ward_names(spark, root),
+                              department_backlog(spark, root), category_trend(spark, root))
 
 
 def category_trend(spark: SparkSession, root: str, as_of=None) -> DataFrame:

@@ -41,6 +41,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "status_changes": _schema(
         ("change_id", L), ("complaint_id", L), ("seq", I), ("changed_at", TS), ("role", S),
         ("updated_by", L), ("status", S), ("severity", S), ("note", S)),
+    "questions": _schema(("question_id", L), ("text", S)),
     "submissions": _schema(
         ("submission_id", L), ("citizen_id", L), ("category_id", L), ("location_id", L),
         ("description", S), ("is_synthetic", B), ("submitted_at", TS)),

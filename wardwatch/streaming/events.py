@@ -1,18 +1,17 @@
 """The complaint event stream: validate, stage first valid events, reject, count, publish.
 
-Events are read with Structured Streaming (a Kafka topic in production, or a
-folder of stored topic records). Each micro-batch is handled in
-``foreachBatch``:
+Events are read with Structured Streaming from a folder of stored topic records. Each micro-batch
+is handled in ``foreachBatch``:
 
 * invalid events go to the reject table with the first rule they break;
 * valid events keep only the first per complaint id in
-  ``(broker_time, topic_partition, record_offset)`` order, and are appended
-  to realtime staging unless the id is already staged.
+  ``(broker_time, topic_partition, record_offset)`` order, and are appended to realtime staging.
 
-The staging table is the stream's state: the anti-join against it makes a
-replayed batch change nothing, and the checkpoint makes a restart resume
-where it stopped. A second streaming query keeps running counts per ward and
-severity over the staging table, with its aggregation state checkpointed.
+Batches only append, and never read what earlier ones wrote. Readers (``staged_events``,
+``event_rejects``) take the first event of each id over all batches, so neither the batches'
+boundaries nor a replayed batch change the result. The checkpoint makes a restart resume where it
+stopped. A second streaming query keeps running counts per ward and severity over the staging
+table, with the first event of each id as its checkpointed state.
 """
 
 from __future__ import annotations
@@ -28,6 +27,9 @@ from wardwatch.sources.tables import SCHEMAS
 REJECT_ORDER = ["malformed", "complaint_id", "severity", "category", "ward"]
 STAGING_COLUMNS = ["complaint_id", "category", "ward", "severity", "topic_partition", "record_offset",
                    "received_at"]
+STAGING_SCHEMA = ("complaint_id long, category string, ward string, severity string, topic_partition int, "
+                  "record_offset long, broker_time timestamp, received_at timestamp")
+EVENT_ORDER = ["broker_time", "topic_partition", "record_offset"]
 REJECT_COLUMNS = ["topic_partition", "record_offset", "reason", "raw"]
 
 
@@ -55,10 +57,12 @@ def parse_events(events: DataFrame) -> DataFrame:
 
 def first_valid_events(parsed: DataFrame) -> DataFrame:
     """The earliest valid event per complaint id (map-side pre-aggregated)."""
-    order = F.struct("broker_time", "topic_partition", "record_offset")
-    keep = F.struct("category", "ward", "severity", "topic_partition", "record_offset")
-    return (parsed.where(F.col("reason").isNull()).groupBy("complaint_id")
-            .agg(F.min_by(keep, order).alias("_e")).select("complaint_id", "_e.*"))
+    return _first_of_each(parsed.where(F.col("reason").isNull()), [*EVENT_ORDER, "category", "ward", "severity"])
+
+
+def _first_of_each(events: DataFrame, columns: list[str]) -> DataFrame:
+    """The event of each complaint id that is lowest by ``columns``."""
+    return events.groupBy("complaint_id").agg(F.min(F.struct(*columns)).alias("_e")).select("complaint_id", "_e.*")
 
 
 def rejected_events(parsed: DataFrame) -> DataFrame:
@@ -68,15 +72,6 @@ def rejected_events(parsed: DataFrame) -> DataFrame:
             .select("topic_partition", "record_offset", "reason", F.col("payload").alias("raw")))
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:  # a table that has not been written yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-
-
 class EventSinks:
     """Realtime staging and reject tables of one stream deployment."""
 
@@ -86,25 +81,25 @@ class EventSinks:
         self.counts = os.path.join(folder, "ward_severity_counts")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         parsed = parse_events(batch).persist()
         try:
-            staged = _read_or_none(spark, self.staging)
-            fresh = first_valid_events(parsed)
-            if staged is not None:
-                fresh = fresh.join(staged.select("complaint_id"), "complaint_id", "left_anti")
-            fresh.withColumn("received_at", F.current_timestamp()).select(*STAGING_COLUMNS) \
-                .write.mode("append").parquet(self.staging)
-            rejects = rejected_events(parsed)
-            known = _read_or_none(spark, self.rejects)
-            if known is not None:
-                rejects = rejects.join(known.select("topic_partition", "record_offset"),
-                                       ["topic_partition", "record_offset"], "left_anti")
-            rejects.write.mode("append").parquet(self.rejects)
+            first_valid_events(parsed).withColumn("received_at", F.current_timestamp()).write.mode("append").parquet(self.staging)
+            rejected_events(parsed).write.mode("append").parquet(self.rejects)
         finally:
             parsed.unpersist()
 
 
+def staged_events(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per complaint id from its first valid event, whatever batches the events came in."""
+    rows = spark.read.schema(STAGING_SCHEMA).parquet(EventSinks(folder).staging)
+    return _first_of_each(rows, [*EVENT_ORDER, "received_at", "category", "ward", "severity"]).select(*STAGING_COLUMNS)
+
+
+def event_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Each invalid record once, with the first rule that it breaks."""
+    return spark.read.parquet(EventSinks(folder).rejects).dropDuplicates(["topic_partition", "record_offset"]).select(*REJECT_COLUMNS)
+
+
 def event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stored topic records (a folder, or one Parquet file) as a streaming DataFrame."""
     if os.path.isfile(path):
@@ -130,14 +125,15 @@ def run_ingest(spark: SparkSession, source: DataFrame, folder: str, available_no
 def run_counts(spark: SparkSession, folder: str, available_now: bool = True):
     """Running complaints per (ward, severity) over realtime staging, state checkpointed."""
     sinks = EventSinks(folder)
-    staged = spark.readStream.schema(_staging_schema()).parquet(sinks.staging)
-    counts = staged.groupBy("ward", "severity").agg(F.count(F.lit(1)).alias("complaints"))
+    staged = spark.readStream.schema(STAGING_SCHEMA).parquet(sinks.staging)
+    first = _first_of_each(staged, [*EVENT_ORDER, "ward", "severity"])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         # Each micro-batch adds the complete counts under its batch id; readers take the newest.
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(sinks.counts)
+        counts = batch.groupBy("ward", "severity").agg(F.count(F.lit(1)).alias("complaints"))
+        counts.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(sinks.counts)
 
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
+    writer = (first.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", os.path.join(folder, "_checkpoints", "counts")))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     query = writer.start()
@@ -153,11 +149,6 @@ def latest_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.join(newest, "batch_id").select("ward", "severity", "complaints").distinct()
 
 
-def _staging_schema() -> str:
-    return ("complaint_id long, category string, ward string, severity string, topic_partition int, "
-            "record_offset long, received_at timestamp")
-
-
 def publish_events(complaints: DataFrame, categories: DataFrame, locations: DataFrame,
                    wards: DataFrame) -> DataFrame:
     """One unkeyed JSON event per complaint in the topic's message format."""
@@ -175,6 +166,12 @@ def write_events(events: DataFrame, folder: str) -> None:
         .write.mode("append").json(folder)
 
 
+def read_published(spark: SparkSession, folder: str) -> DataFrame:
+    """``complaint_id, payload`` of the events in an event folder."""
+    events = spark.read.schema("key string, value string").json(folder)
+    return events.select(F.get_json_object("value", "$.complaint_id").cast("long").alias("complaint_id"), F.col("value").alias("payload"))
+
+
 # Reference SQL (DuckDB) for the stream's final state over the whole topic.
 _PARSED_EVENTS_SQL = """
 WITH e AS (SELECT DISTINCT topic_partition, record_offset, broker_time, payload FROM complaint_events),
