@@ -1,14 +1,12 @@
 """Scores texts by a two-word language model whose counts sit in a log-frequency Bloom filter.
 
-The filter holds every pair of successive tokens that training has seen at least twice. Counts
+The filter holds every pair of successive tokens that training has seen. Counts
 are quantised on a logarithmic scale: a pair of level q is entered as (pair, 1) .. (pair, q), and a
-reader probes these in turn until one is missing. The filter is broadcast. It takes about four bytes for
-each pair that it holds; with a much larger corpus, raise ``least_count`` to keep it within the
-workers' memory.
+reader probes these in turn until one is missing. The filter grows with the corpus, so it is never
+in one place: it has segments, and each is probed in the task that builds it.
 
-Counts of single words are exact and there may be any number of words, so they are never
-broadcast: documents are dealt into blocks, each block sends its distinct words to be counted
-and gets their totals back.
+Documents are dealt into blocks. Each block sends its distinct pairs to their segments and gets their levels
+back. Its distinct words are counted in the same way, but exactly.
 """
 
 from __future__ import annotations
@@ -20,6 +18,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -102,60 +101,79 @@ def filter_segment(grams: np.ndarray, count: np.ndarray, bits_per_entry: int = 1
     return np.packbits(bits, bitorder="little").tobytes()
 
 
-class LogFrequencyFilter:
-    """Approximate counts of n-grams; never below the true level and rarely above it."""
+def probe_segment(bits: bytes, grams: np.ndarray) -> np.ndarray:
+    """Levels of n-grams in one segment, 0 for those it lacks; never below the true level and rarely above it."""
+    held = np.frombuffer(bits, np.uint8)
+    level, left, q = np.zeros(len(grams), np.uint8), np.arange(len(grams)), 1
+    while len(left):
+        there = np.ones(len(left), bool)
+        for place in _places(grams[left], q):
+            place &= np.uint64(len(held) * 8 - 1)
+            there &= (held[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
+        left = left[there]
+        level[left] = q
+        q += 1
+    return level
 
-    def __init__(self, segments: dict[int, bytes]):
-        parts = [segments.get(s, b"\0") for s in range(SEGMENTS)]
-        size = np.fromiter(map(len, parts), np.uint64, SEGMENTS) * np.uint64(8)
-        self.bits = np.frombuffer(b"".join(parts), np.uint8)
-        self.mask, self.start = size - np.uint64(1), np.cumsum(size, dtype=np.uint64) - size
 
-    def counts(self, grams: np.ndarray) -> np.ndarray:
-        level, left, q = np.zeros(len(grams), np.int64), np.arange(len(grams)), 1
-        while len(left):
-            segment = (grams[left] >> np.uint64(40)).astype(np.int64)
-            there = np.ones(len(left), bool)
-            for place in _places(grams[left], q):
-                place = self.start[segment] + (place & self.mask[segment])
-                there &= (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
-            left = left[there]
-            level[left] = q
-            q += 1
-        return np.where(level > 0, np.ceil(LEVEL_BASE ** (level - 1.0)), 0)
+def _unpacked(segment: int, short: bytes) -> np.ndarray:
+    grams = np.zeros((len(short) // 5, 8), np.uint8)
+    grams[:, :5] = np.frombuffer(short, np.uint8).reshape(-1, 5)
+    return grams.view(np.uint64).ravel() + (np.uint64(segment % SEGMENTS) << np.uint64(40))
 
 
-def _merged(segment: int, packed: list, least_count: int) -> tuple[int, bytes, int, int]:
+def _merged(segment: int, packed: list) -> tuple[bytes, int, int]:
     """One segment's filter bits from all its packed counts, with its numbers of n-grams and distinct n-grams."""
+    if not packed:
+        return b"\0", 0, 0
     once, more, counts = (b"".join(column) for column in zip(*packed))
-    short = np.zeros(((len(once) + len(more)) // 5, 8), np.uint8)
-    short[:, :5] = np.frombuffer(once + more, np.uint8).reshape(-1, 5)
     times = np.concatenate([np.ones(len(once) // 5, np.int64), np.frombuffer(counts, np.int64)])
-    grams, back = np.unique(short.view(np.uint64).ravel(), return_inverse=True)
+    grams, back = np.unique(_unpacked(segment, once + more), return_inverse=True)
     count = np.bincount(back, times, len(grams)).astype(np.int64)
-    kept = count >= least_count
-    full = grams[kept] + (np.uint64(segment % SEGMENTS) << np.uint64(40))
-    return segment, filter_segment(full, count[kept]) if segment >= SEGMENTS else b"", int(count.sum()), len(grams)
+    return filter_segment(grams, count) if segment >= SEGMENTS else b"", int(count.sum()), len(grams)
 
 
-def fit_pairs(docs: DataFrame, least_count: int = 2) -> tuple[LogFrequencyFilter, int, int]:
-    """The filter for all texts, with the number of tokens and (nearly exact) of distinct tokens."""
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list] = {}
-        for batch in batches:
-            for segment, *packed in zip(*(c.to_pylist() for c in batch.columns)):
-                held.setdefault(segment, []).append(packed)
-        rows = [_merged(segment, held.pop(segment), least_count) for segment in list(held)]
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(
-                zip(*rows), (pa.int32(), pa.binary(), pa.int64(), pa.int64()))], names=["segment", "bits", "tokens", "kinds"])
+def distinct_pairs(part: pa.Table) -> np.ndarray:
+    """All pairs of a block's texts, in ascending order."""
+    pieces = blocks(iter(part.select(["_text"]).to_batches()), "_text", 4 << 20)
+    return np.unique(np.concatenate([np.unique(pair_grams(token_hashes(p["_text"].to_pylist()))) for p in pieces]))
+
+
+def look_up_pairs(docs: DataFrame, dealt: DataFrame) -> DataFrame:
+    """Count the n-grams of ``docs`` and look up the pairs of the blocks in ``dealt``.
 
-    rows = (docs.select(F.col("text").cast("binary").alias("_text"))
-            .mapInArrow(count_grams, "segment int, once binary, more binary, counts binary")
-            .repartition("segment").mapInArrow(merge, "segment int, bits binary, tokens long, kinds long").collect())
-    single = [r for r in rows if r["segment"] < SEGMENTS]
-    found = LogFrequencyFilter({r["segment"] - SEGMENTS: bytes(r["bits"]) for r in rows if r["segment"] >= SEGMENTS})
-    return found, sum(r["tokens"] for r in single), sum(r["kinds"] for r in single)
+    Gives for each block and segment the ``levels`` of its distinct pairs in ascending order. Rows without a block have a segment's
+    numbers of ``tokens`` and (nearly exact) of distinct ones, ``kinds``.
+    """
+    def ask(part: pa.Table) -> pa.Table:
+        rows = pa.Table.from_batches([_packed(1, [distinct_pairs(part)])])
+        return rows.append_column("_block", pa.array([part["_block"][0].as_py()] * rows.num_rows, pa.int32()))
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, tuple[list, list]] = {}
+        for batch in batches:
+            for segment, once, more, counts, block in zip(*(c.to_pylist() for c in batch.columns)):
+                learned, asked = held.setdefault(segment, ([], []))
+                if block is None:
+                    learned.append((once, more, counts))
+                else:
+                    asked.append((block, once))
+        for segment in list(held):
+            learned, asked = held.pop(segment)
+            bits, tokens, kinds = _merged(segment, learned)
+            rows = [(segment, block, probe_segment(bits, _unpacked(segment, short)).tobytes(), 0, 0) for block, short in asked]
+            if segment < SEGMENTS:
+                rows.append((segment, None, None, tokens, kinds))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(
+                    zip(*rows), (pa.int32(), pa.int32(), pa.binary(), pa.int64(), pa.int64()))],
+                    names=["segment", "_block", "levels", "tokens", "kinds"])
+
+    packed = "segment int, once binary, more binary, counts binary"
+    learned = docs.select(F.col("text").cast("binary").alias("_text")).mapInArrow(count_grams, packed)
+    asked = dealt.select("_text", "_block").groupBy("_block").applyInArrow(ask, packed + ", _block int")
+    return (learned.withColumn("_block", F.lit(None).cast("int")).union(asked)
+            .repartition("segment").mapInArrow(answer, "segment int, _block int, levels binary, tokens long, kinds long"))
 
 
 def score_texts(docs: DataFrame, learn_from: Column, keep: list[str]) -> DataFrame:
@@ -171,8 +189,9 @@ def score_texts(docs: DataFrame, learn_from: Column, keep: list[str]) -> DataFra
     parts = max(1, math.ceil(size / BLOCK_BYTES))
     dealt = docs.select(*keep, F.col("text").cast("binary").alias("_text"), F.coalesce(learn_from, F.lit(False)).alias("_learn"),
                         F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int").alias("_block"))
-    pairs, trained, about = fit_pairs(docs.where(learn_from))
-    pairs = spark.sparkContext.broadcast(pairs)
+    work = Materializer(spark, "language-model")
+    pairs = work.save(look_up_pairs(docs.where(learn_from), dealt), "pairs")
+    trained, about = (n or 0 for n in pairs.agg(F.sum("tokens"), F.sum("kinds")).first())
 
     def count_words(part: pa.Table) -> pa.Table:
         counts = Counter()
@@ -181,7 +200,11 @@ def score_texts(docs: DataFrame, learn_from: Column, keep: list[str]) -> DataFra
         return pa.table({"word": pa.array(list(counts), pa.binary()), "n": pa.array(list(counts.values()), pa.int64()),
                          "_block": pa.array([part["_block"][0].as_py()] * len(counts), pa.int32())})
 
-    def score(part: pa.Table, words: pa.Table) -> pa.Table:
+    def score(part: pa.Table, told: pa.Table) -> pa.Table:
+        answers = told.filter(pc.is_valid(told["levels"])).sort_by("segment")
+        words = told.filter(pc.is_null(told["levels"]))
+        levels = np.frombuffer(b"".join(answers["levels"].to_pylist()), np.uint8).astype(np.int64)
+        seen, known = np.where(levels > 0, np.ceil(LEVEL_BASE ** (levels - 1.0)), 0), distinct_pairs(part)
         spelled, n = words["word"].to_pylist(), words["n"].to_numpy()
         place = {w: i for i, w in enumerate(spelled)}
         block = TextBlock(spelled)
@@ -193,7 +216,8 @@ def score_texts(docs: DataFrame, learn_from: Column, keep: list[str]) -> DataFra
             length = np.fromiter(map(len, split), np.int64, len(split))
             at = np.fromiter(map(place.__getitem__, chain.from_iterable(split)), np.int64, length.sum())
             before = np.concatenate([[end], at[:-1]])
-            followed = np.minimum(pairs.value.counts(pair_grams(hashes[at])), n[before])
+            grams, back = np.unique(pair_grams(hashes[at]), return_inverse=True)
+            followed = np.minimum(seen[np.searchsorted(known, grams)][back], n[before])
             weight = np.where(n[before] > 0, CONTEXT_WEIGHT, 0)
             mixed = (1 - weight) * (n[at] + 1) / (trained + about + 1) + weight * followed / np.maximum(n[before], 1)
             first = np.cumsum(length) - length
@@ -208,10 +232,11 @@ def score_texts(docs: DataFrame, learn_from: Column, keep: list[str]) -> DataFra
     words = (dealt.groupBy("_block").applyInArrow(count_words, "word binary, n long, _block int")
              .groupBy("word").agg(F.sum("n").alias("n"), F.collect_list("_block").alias("_blocks"))
              .select("word", "n", F.posexplode("_blocks").alias("_nth", "_block")))
+    told = words.unionByName(pairs.where("_block is not null").select("_block", "segment", "levels"), allowMissingColumns=True)
     schema = T.StructType([dealt.schema[c] for c in keep] + list(T._parse_datatype_string(
         "n_tokens long, n_known long, _base double, score double, _kinds long")))
-    scored = Materializer(spark, "language-model").save(
-        dealt.groupBy("_block").cogroup(words.groupBy("_block")).applyInArrow(score, schema), "scored")
+    scored = work.save(
+        dealt.groupBy("_block").cogroup(told.groupBy("_block")).applyInArrow(score, schema), "scored")
     kinds = scored.agg(F.sum("_kinds")).first()[0] or 0
     return scored.select(*keep, "n_tokens", "n_known", F.lit(trained).cast("long").alias("train_tokens"),
                          (F.col("_base") - F.col("n_tokens") * math.log10(trained + kinds + 1)).alias("base_score"), "score")
