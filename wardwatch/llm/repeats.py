@@ -90,18 +90,18 @@ def _find_stretches(batches: Iterator[pa.RecordBatch], units: Callable, length:
     held: list[tuple] = []
 
     def settled() -> pa.RecordBatch:
-        key, whole, doc, start, count = (np.concatenate(c) for c in zip(*held))
+        key, whole, doc, mark, start, count = (np.concatenate(c) for c in zip(*held))
         order, copy, _ = _mark_copies(key, whole, doc, start, within)
-        key, whole, doc, start, count = (c[order] for c in (key, whole, doc, start, count))
+        key, whole, doc, mark, start, count = (c[order] for c in (key, whole, doc, mark, start, count))
         # A settled row can go anywhere; its key only has to spread.
         key = np.where(copy, mix(doc.view(np.uint64) + start.view(np.uint64)), key)
-        return _batch("key whole doc start count copy", key.view(np.int64), whole.view(np.int64), doc,
+        return _batch("key whole doc mark start count copy", key.view(np.int64), whole.view(np.int64), doc, mark,
                       start.astype(np.int32), count.astype(np.int32), copy)
 
     for part in blocks(batches, "_text"):
         hashes, begin, end = units(part["_text"].to_pylist())
         key, whole, text, start, count = _stretches(hashes, begin, end, length)
-        held.append((key, whole, part["doc_id"].to_numpy()[text], start, count))
+        held.append((key, whole, part["doc_id"].to_numpy()[text], part["mark"].to_numpy()[text], start, count))
         if sum(len(h[0]) for h in held) >= _ROWS_AT_ONCE:
             yield settled()
             held = []
@@ -115,24 +115,24 @@ def _compare_stretches(batches: Iterator[pa.RecordBatch], within: bool) -> Itera
     if not held:
         return
     table = pa.Table.from_batches(held)
-    key, whole, doc, start, count, copy = (table[c].to_numpy() for c in table.column_names)
-    yield _batch("doc start count mode key", doc[copy], start[copy], count[copy], np.full(copy.sum(), _COPY, np.int32), key[copy])
-    key, whole, doc, start, count = (c[~copy] for c in (key, whole, doc, start, count))
+    key, whole, doc, mark, start, count, copy = (table[c].to_numpy() for c in table.column_names)
+    yield _batch("doc mark start count mode key", doc[copy], mark[copy], start[copy], count[copy], np.full(copy.sum(), _COPY, np.int32), key[copy])
+    key, whole, doc, mark, start, count = (c[~copy] for c in (key, whole, doc, mark, start, count))
     order, copy, new = _mark_copies(key, whole, doc, start, within)
-    key, doc, start, count = (c[order] for c in (key, doc, start, count))
+    key, doc, mark, start, count = (c[order] for c in (key, doc, mark, start, count))
     group = np.cumsum(np.diff(key, prepend=key[:1] - 1) != 0) - 1
     different = np.bincount(group, new)[group] if len(group) else np.zeros(0)
     mode = np.where(copy, _COPY, np.where(different > CROWDED, _SINGLE, _OPEN)).astype(np.int32)
     kept = copy | (different > 1)
-    yield _batch("doc start count mode key", doc[kept], start[kept], count[kept], mode[kept], key[kept])
+    yield _batch("doc mark start count mode key", doc[kept], mark[kept], start[kept], count[kept], mode[kept], key[kept])
 
 
 def _cut_open(batches: Iterator[pa.RecordBatch], cutter: Callable, length: int) -> Iterator[pa.RecordBatch]:
     """The stretches of text whose windows are still open."""
     for part in blocks(batches, "_text"):
-        rows = [(d, t, r) for d, t, r in zip(*(part[c].to_pylist() for c in ("doc_id", "_text", "runs"))) if r]
+        rows = [(d, m, t, r) for d, m, t, r in zip(*(part[c].to_pylist() for c in ("doc_id", "mark", "_text", "runs"))) if r]
         out: list[tuple] = []
-        for doc, text, runs in rows:
+        for doc, mark, text, runs in rows:
             runs = [r for r in runs if r["mode"] != _COPY]
             if not runs:
                 continue
@@ -140,14 +140,14 @@ def _cut_open(batches: Iterator[pa.RecordBatch], cutter: Callable, length: int)
             for r in runs:
                 a, n = r["start"], r["count"]
                 if r["mode"] == _OPEN:
-                    out.append((r["key"], doc, a, cut(a, a + n + length - 1)))
+                    out.append((r["key"], doc, mark, a, cut(a, a + n + length - 1)))
                 else:
                     pieces = [cut(i, i + length) for i in range(a, a + n)]
-                    out += [(int.from_bytes(hashlib.blake2b(p, digest_size=8).digest(), "little", signed=True), doc, a + i, p)
+                    out += [(int.from_bytes(hashlib.blake2b(p, digest_size=8).digest(), "little", signed=True), doc, mark, a + i, p)
                             for i, p in enumerate(pieces)]
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                zip(*out), (pa.int64(), pa.int64(), pa.int32(), pa.binary()))], names=["key", "doc", "start", "piece"])
+                zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()))], names=["key", "doc", "mark", "start", "piece"])
 
 
 def _resolve(batches: Iterator[pa.RecordBatch], repeated: Callable, size: int, length: int) -> Iterator[pa.RecordBatch]:
@@ -179,25 +179,26 @@ def _resolve_some(table: pa.Table, lengths: np.ndarray, repeated: Callable, size
     found = np.flatnonzero(repeated(symbols, offset + length <= lengths[piece], doc, start))
     if len(found):
         run = np.flatnonzero((np.diff(found, prepend=-2) != 1) | (np.diff(piece[found], prepend=-1) != 0))
-        yield _batch("doc start count", doc[found[run]], start[found[run]].astype(np.int32),
+        yield _batch("doc mark start count", doc[found[run]], table["mark"].to_numpy()[piece[found[run]]], start[found[run]].astype(np.int32),
                      np.diff(run, append=len(found)).astype(np.int32))
 
 
 def _remove(docs: DataFrame, name: str, units: Callable, cutter: Callable, repeated: Callable, size: int, length: int,
             within: bool, finish: Callable, fields: str, keep: list[str]) -> DataFrame:
     spark = docs.sparkSession
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc_id"), F.col("text").cast("binary").alias("_text"),
+    # Several texts may have one id, or none: the id only orders them, and with a hash of the text it tells rows apart.
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc_id"), F.xxhash64("text").alias("mark"), F.col("text").cast("binary").alias("_text"),
                        F.struct(F.lit(0).alias("_"), *keep).alias("row"))
-    place = "doc long, start int, count int"
+    place = "doc long, mark long, start int, count int"
     found = (docs.mapInArrow(partial(_find_stretches, units=units, length=length, within=within),
                              f"key long, whole long, {place}, copy boolean")
              .repartition("key").mapInArrow(partial(_compare_stretches, within=within), f"{place}, mode int, key long"))
     found = Materializer(spark, name).save(found, "windows")
-    runs = found.groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list(F.struct("start", "count", "mode", "key")).alias("runs"))
-    docs = docs.join(runs, "doc_id", "left")
-    copies = (docs.mapInArrow(partial(_cut_open, cutter=cutter, length=length), "key long, doc long, start int, piece binary")
+    runs = found.groupBy(F.col("doc").alias("doc_id"), "mark").agg(F.collect_list(F.struct("start", "count", "mode", "key")).alias("runs"))
+    docs = docs.join(runs, ["doc_id", "mark"], "left")
+    copies = (docs.mapInArrow(partial(_cut_open, cutter=cutter, length=length), "key long, doc long, mark long, start int, piece binary")
               .repartition("key").mapInArrow(partial(_resolve, repeated=repeated, size=size, length=length), place)
-              .groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list(F.struct("start", "count")).alias("more")))
+              .groupBy(F.col("doc").alias("doc_id"), "mark").agg(F.collect_list(F.struct("start", "count")).alias("more")))
 
     def finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in blocks(batches, "_text"):
@@ -211,7 +212,7 @@ def _remove(docs: DataFrame, name: str, units: Callable, cutter: Callable, repea
     schema = T._parse_datatype_string("doc_id long, " + fields)
     kinds = [to_arrow_type(f.dataType) for f in schema]
     schema = T.StructType([*schema, docs.schema["row"]])
-    result = docs.join(copies, "doc_id", "left").select("doc_id", "_text", "row", "runs", "more").mapInArrow(finished, schema)
+    result = docs.join(copies, ["doc_id", "mark"], "left").select("doc_id", "_text", "row", "runs", "more").mapInArrow(finished, schema)
     return result if keep else result.drop("row")
 
 
