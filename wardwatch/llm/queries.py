@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardwatch.llm import contamination, language, language_model, near_duplicates, packing, quality, repeats, toxicity, wavelet
+from wardwatch.llm import contamination, language, language_model, licenses, near_duplicates, packing, quality, repeats, toxicity, wavelet
 from wardwatch.llm.text import fold, read_documents
 from wardwatch.llm.tokens import read_tokenizer
 
@@ -67,3 +67,13 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score every document by a model of the corpus, holding out a seventh of it from training."""
     docs = read_documents(spark, root).withColumn("held_out", F.coalesce(fold("doc_id", 7) == 2, F.lit(False)))
     return language_model.score_texts(docs, ~F.col("held_out"), ["doc_id", "held_out"])
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Which licenses every document names or carries a notice of."""
+    found = licenses.find_licenses(read_documents(spark, root), ["doc_id"])
+    labels = F.array_union("phrase_labels", F.transform("notices", lambda n: n["label"]))
+    return found.select(
+        "doc_id", "n_words", F.col("n_phrases").alias("n_base"), "first_word", "last_word",
+        F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join(F.sort_array(labels), ",").alias("labels"),
+        F.coalesce(F.array_max(F.transform("notices", lambda n: n["containment"])), F.lit(0.0)).alias("score"))
