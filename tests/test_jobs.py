@@ -62,7 +62,7 @@ def test_maintenance_jobs_publish_tables(spark, small):
     else:
         assert store.read("location_rejects").count() > 0
     after = Mt.apply_submissions(spark, small, folder)
-    accepted = L.append_submissions(t.submissions, t.categories, t.locations, t.complaints).count()
+    accepted = L.append_submissions(t.submissions, t.categories, store.read("locations") or t.locations).count()
     assert after.count() == t.complaints.count() + accepted
     changed = Mt.apply_change_requests(spark, small, folder)
     assert changed.count() == after.count()

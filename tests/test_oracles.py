@@ -6,6 +6,7 @@ import pytest
 
 from tests.conftest import duck_views
 from tests.helpers import rows_of, sql_rows
+from wardwatch.operators import alerts as Al
 from wardwatch.operators import changes as C
 from wardwatch.operators import features as Fe
 from wardwatch.operators import hotspots as H
@@ -13,6 +14,7 @@ from wardwatch.operators import loads as L
 from wardwatch.operators import metrics as M
 from wardwatch.operators import priority as P
 from wardwatch.operators import questions as Qu
+from wardwatch.operators import recurrence as Rc
 from wardwatch.operators import reports as Rp
 from wardwatch.operators import scoring as S
 from wardwatch.operators import validation as V
@@ -22,6 +24,7 @@ from wardwatch.plans import intake as I
 from wardwatch.plans import jobs as J
 from wardwatch.plans import modelling as Mo
 from wardwatch.plans import warehouse_reports as R
+from wardwatch.streaming import dispatch as D
 from wardwatch.streaming import events as E
 
 CASES = {
@@ -82,6 +85,10 @@ CASES = {
     "hotspot_geo_table": (Mo.hotspot_geo_table, H.hotspot_labels_sql(Fe.FEATURE_CONTEXT_SQL)),
     "emerging_hotspots": (Mo.emerging_hotspots, H.emerging_hotspots_sql(Fe.FEATURE_CONTEXT_SQL)),
     "daily_refresh_run": (J.daily_refresh_run, J.daily_refresh_sql()),
+    "recurring_problems": (R.recurring_problems, Rc.RECURRING_PROBLEMS_SQL),
+    "sla_breach_alerts": (R.sla_breach_alerts, Al.SLA_BREACH_ALERTS_SQL),
+    "reopened_complaints": (I.reopened_complaints, C.REOPENED_COMPLAINTS_SQL),
+    "stream_dispatch": (Ev.stream_dispatch, D.STREAM_DISPATCH_SQL),
     "stream_event_rejects": (Ev.stream_event_rejects, E.STREAM_EVENT_REJECTS_SQL),
     "stream_ward_severity_counts": (Ev.stream_ward_severity_counts, E.STREAM_WARD_SEVERITY_COUNTS_SQL),
 }

@@ -47,9 +47,9 @@ def test_small_distinct_counts_are_exact(spark, data_dir):
 
 def test_hotspots_follow_a_growing_table(spark, small, data_dir, tmp_path):
     root = f"{tmp_path}/tables"
-    shutil.copytree(small, root)
+    shutil.copytree(small, root, copy_function=shutil.copyfile)
     before = modelling.detect_hotspots(spark, root).count()
-    shutil.copy(f"{data_dir}/sf0.01/complaints.parquet", f"{root}/complaints.parquet")
+    shutil.copyfile(f"{data_dir}/sf0.01/complaints.parquet", f"{root}/complaints.parquet")
     assert modelling.detect_hotspots(spark, root).count() > before
 
 

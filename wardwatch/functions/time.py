@@ -18,11 +18,6 @@ def parse_iso_timestamp(col: Column) -> Column:
                   F.regexp_replace(col, "T", " ").try_cast("timestamp"))
 
 
-def epoch_micros(col: Column) -> Column:
-    """Microseconds since the epoch of a timestamp."""
-    return F.unix_micros(col)
-
-
 def date_key(col: Column) -> Column:
     """The ``yyyymmdd`` integer key of a timestamp's UTC date."""
     return (F.year(col) * 10000 + F.month(col) * 100 + F.dayofmonth(col)).cast("int")
@@ -47,8 +42,3 @@ def elapsed_days_2dp(end: Column, start: Column) -> Column:
 def week_start(col: Column) -> Column:
     """The Monday (UTC) of a timestamp's week, as a date."""
     return F.date_trunc("week", col).cast("date")
-
-
-def month_start(col: Column) -> Column:
-    """The first day of a timestamp's UTC calendar month, as a date."""
-    return F.trunc(col.cast("date"), "month")

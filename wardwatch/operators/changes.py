@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardwatch.functions.time import elapsed_days
+from wardwatch.operators.sequence import rows_before, running_max
 from wardwatch.operators.validation import SEVERITIES, STATUSES
 
 # Roles allowed to change a complaint.
@@ -92,6 +94,24 @@ def rejected_status_changes(classified: DataFrame) -> DataFrame:
     return classified.where(~F.col("accepted")).select("change_id", "complaint_id", "reason")
 
 
+def reopened_complaints(classified: DataFrame) -> DataFrame:
+    """Accepted changes that took a resolved or closed complaint back to work, numbered per complaint.
+
+    The complaint's resolution time just before a change is that of its last change that set one, or the time it came with.
+    """
+    # An OPEN after a CLOSED is always rejected, so the complaint is still closed after it.
+    before = F.when(F.col("_last_settled") == "CLOSED", F.lit("CLOSED")).otherwise(F.col("_last_status"))
+    stamp = F.when(F.col("stamps_resolved"), F.struct("seq", "change_id", "changed_at"))
+    t = running_max(classified.where(F.col("accepted")).withColumn("old_status", before), ["complaint_id"], ["seq", "change_id"],
+                    (F.col("seq") / F.lit(SEQ_BUCKET)).cast("long"), stamp, "_stamp")
+    t = t.where(F.col("status").isin("OPEN", "IN_PROGRESS") & F.col("old_status").isin("RESOLVED", "CLOSED"))
+    t = rows_before(t, ["complaint_id"], "seq", "change_id", "_earlier", SEQ_BUCKET)
+    resolved, reopened = F.coalesce("_stamp.changed_at", "_start_resolved"), F.col("changed_at")
+    return t.select("change_id", "complaint_id", (F.col("_earlier") + 1).cast("int").alias("reopening"), "old_status",
+                    F.col("status").alias("new_status"), resolved.alias("resolved_at"), reopened.alias("reopened_at"),
+                    F.when(resolved <= reopened, elapsed_days(reopened, resolved)).alias("days_to_reopen"))
+
+
 def updated_complaints(complaints: DataFrame, applied: DataFrame) -> DataFrame:
     """The complaint table with changed rows replaced by their new state."""
     a = applied.select("complaint_id", F.col("status").alias("_s"), F.col("severity").alias("_v"),
@@ -143,3 +163,13 @@ SELECT change_id, complaint_id, reason FROM w WHERE reason IS NOT NULL
 UNION ALL
 SELECT change_id, complaint_id, 'unknown_complaint' FROM status_changes
 WHERE complaint_id NOT IN (SELECT complaint_id FROM complaints)"""
+
+REOPENED_COMPLAINTS_SQL = f"""
+WITH w AS ({CHANGE_WALK_SQL}),
+r AS (SELECT c.change_id, c.complaint_id, c.n, b.status AS old_status, s.status AS new_status, b.resolved_at, s.changed_at AS reopened_at
+      FROM w c JOIN w b ON b.complaint_id = c.complaint_id AND b.n = c.n - 1 JOIN status_changes s ON s.change_id = c.change_id
+      WHERE c.reason IS NULL AND s.status IN ('OPEN', 'IN_PROGRESS') AND b.status IN ('RESOLVED', 'CLOSED'))
+SELECT change_id, complaint_id, CAST(row_number() OVER (PARTITION BY complaint_id ORDER BY n) AS INTEGER) AS reopening, old_status, new_status,
+       resolved_at, reopened_at,
+       CASE WHEN resolved_at <= reopened_at THEN (epoch_us(reopened_at) - epoch_us(resolved_at)) / 86400000000.0::DOUBLE END AS days_to_reopen
+FROM r"""

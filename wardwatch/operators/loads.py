@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from wardwatch.operators.common import small_side
 
 MAX_DESCRIPTION_CHARS = 2000
+#: Complaints from the public form have ids from here on, far above those of the intake feed and exact in JSON numbers.
+SUBMISSION_IDS = 1 << 52
 
 COMPLAINT_COLUMNS = ["complaint_id", "citizen_id", "category_id", "department_id", "location_id", "description",
                      "severity", "status", "is_synthetic", "created_at", "resolved_at"]
@@ -127,15 +129,15 @@ def _submission_checks(submissions: DataFrame, categories: DataFrame, locations:
     return t.withColumn("reason", reason)
 
 
-def append_submissions(submissions: DataFrame, categories: DataFrame, locations: DataFrame,
-                       complaints: DataFrame) -> DataFrame:
-    """Accepted submissions as new OPEN complaint rows with fresh ids."""
+def append_submissions(submissions: DataFrame, categories: DataFrame, locations: DataFrame) -> DataFrame:
+    """Accepted submissions as new OPEN complaint rows.
+
+    Their ids lie in a range of their own and follow from the submission's id, so they clash neither with complaints that the
+    intake feed brings later nor with those of another run.
+    """
     t = _submission_checks(submissions, categories, locations).where(F.col("reason").isNull())
-    bounds = complaints.agg(F.max("complaint_id").alias("_max_id")).crossJoin(
-        submissions.agg(F.min("submission_id").alias("_seq_min")))
-    t = t.crossJoin(F.broadcast(bounds))
     return t.select(
-        "submission_id", _new_ids(F.col("submission_id"), F.col("_max_id"), F.col("_seq_min")).alias("complaint_id"),
+        "submission_id", (F.col("submission_id") + F.lit(SUBMISSION_IDS)).alias("complaint_id"),
         "citizen_id", "category_id", "location_id", "description",
         F.lit(None).cast("string").alias("severity"), F.lit(None).cast("long").alias("department_id"),
         F.lit("OPEN").alias("status"), F.coalesce("is_synthetic", F.lit(False)).alias("is_synthetic"),
@@ -201,8 +203,7 @@ FROM j, u WHERE u.unknown = 0 OR j.ward_id IS NULL"""
 
 APPEND_SUBMISSIONS_SQL = """
 SELECT submission_id,
-       CAST((SELECT max(complaint_id) FROM complaints) + 1 + submission_id
-            - (SELECT min(submission_id) FROM submissions) AS BIGINT) AS complaint_id,
+       submission_id + 4503599627370496 AS complaint_id,
        citizen_id, category_id, location_id, description, CAST(NULL AS VARCHAR) AS severity,
        CAST(NULL AS BIGINT) AS department_id, 'OPEN' AS status, coalesce(is_synthetic, false) AS is_synthetic,
        submitted_at AS created_at, CAST(NULL AS TIMESTAMPTZ) AS resolved_at

@@ -254,14 +254,14 @@ def post_load_checks(complaints: DataFrame, locations: DataFrame, wards: DataFra
     return out
 
 
-def complaint_profile(facts_with_time: DataFrame, fw_categories: DataFrame, complaints: DataFrame) -> DataFrame:
+def complaint_profile(facts: DataFrame, dim_loc: DataFrame, categories: DataFrame, complaints: DataFrame) -> DataFrame:
     """Long-format profile for dashboards: ``dimension, bucket, complaints, share``.
 
-    Volume by month, weekday, hour, category, ward, location and status, plus
-    the missing-value rate of every complaint column. Each dimension is one
-    grouped aggregate; the results are stacked into one table.
+    Volume by month, weekday, hour, category, ward, location and status, plus the missing-value rate of every complaint
+    column. Every fact counts once in every dimension, under a NULL bucket where it has no value, and all dimensions are counted in one pass.
     """
-    total = F.broadcast(facts_with_time.agg(F.count(F.lit(1)).alias("_total")))
+    names = categories.select("category_id", F.col("name").alias("category_name"))
+    t = facts.join(F.broadcast(dim_loc.select("location_id", "ward_code")), "location_id").join(F.broadcast(names), "category_id", "left")
     dims = {
         "month": F.date_format("created_at", "yyyy-MM"),
         "weekday": F.weekday("created_at").cast("string"),
@@ -271,13 +271,10 @@ def complaint_profile(facts_with_time: DataFrame, fw_categories: DataFrame, comp
         "location": F.col("location_id").cast("string"),
         "category": F.col("category_name"),
     }
-    out = None
-    for name, expr in dims.items():
-        part = (fw_categories.groupBy(expr.alias("bucket")).agg(F.count(F.lit(1)).alias("complaints"))
-                .crossJoin(total)
-                .select(F.lit(name).alias("dimension"), "bucket", "complaints",
-                        ratio(F.col("complaints"), F.col("_total")).alias("share")))
-        out = part if out is None else out.unionByName(part)
+    entries = F.explode(F.array(*(F.struct(F.lit(name).alias("dimension"), value.alias("bucket")) for name, value in dims.items())))
+    counts = t.select(entries.alias("_e")).groupBy("_e.dimension", "_e.bucket").agg(F.count(F.lit(1)).alias("complaints"))
+    total = F.sum("complaints").over(Window.partitionBy("dimension"))
+    out = counts.select("dimension", "bucket", "complaints", ratio(F.col("complaints"), total).alias("share"))
     n = F.count(F.lit(1))
     miss = complaints.agg(n.alias("_n"), *[F.count_if(F.col(c).isNull()).alias(c) for c in complaints.columns])
     stack = F.explode(F.array(*[F.struct(F.lit(c).alias("bucket"), F.col(c).alias("complaints"))

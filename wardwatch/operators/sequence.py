@@ -43,6 +43,21 @@ def rows_before(df: DataFrame, group_cols: list[str], ts_col: str, tiebreak_col:
               .drop("_bucket", "_local", "_offset")
 
 
+def running_max(df: DataFrame, group_cols: list[str], order_cols: list[str], bucket: Column, value: Column, out_col: str) -> DataFrame:
+    """Add ``out_col``: the largest non-NULL ``value`` of the group's rows up to and including this one.
+
+    ``bucket`` must not fall along ``order_cols``; no task holds more than one bucket of one group.
+    """
+    t = df.withColumn("_bucket", bucket).withColumn("_value", value)
+    w = Window.partitionBy(*group_cols, "_bucket").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    t = t.withColumn("_local", F.max("_value").over(w))
+    earlier = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = t.groupBy(*group_cols, "_bucket").agg(F.max("_value").alias("_most")).select(
+        *group_cols, "_bucket", F.max("_most").over(earlier).alias("_carried"))
+    out = null_safe_join(t, carried, group_cols + ["_bucket"])
+    return out.withColumn(out_col, F.greatest("_local", "_carried")).drop("_bucket", "_value", "_local", "_carried", "_most")
+
+
 def events_before_points(df: DataFrame, group_cols: list[str], ts_col: str, id_col: str,
                          points: dict[str, tuple[Column, bool]], self_col: str | None = None,
                          bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:

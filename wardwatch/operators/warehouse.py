@@ -9,6 +9,8 @@ in the warehouse are never revised.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,14 +88,16 @@ def repeat_flags(complaints: DataFrame, window_days: int = REPEAT_WINDOW_DAYS) -
                          ((F.col("_before_t") - F.col("_before_start")) > 0).alias("is_repeat_complaint"))
 
 
-def build_facts(complaints: DataFrame, dim_loc: DataFrame) -> DataFrame:
+def build_facts(complaints: DataFrame, dim_loc: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Fact rows for complaints whose location is in the location dimension.
 
+    ``history`` holds the complaints among which repeats are looked for, by default ``complaints`` themselves.
+
     The fact columns are followed by ``created_at`` and ``citizen_id``, which some reports
     use; select ``FACT_COLUMNS`` for the stored fact table.
     """
     located = complaints.join(dim_loc.select("location_id"), "location_id", "left_semi")
-    flags = repeat_flags(complaints)
+    flags = repeat_flags(complaints if history is None else history)
     facts = located.join(flags, "complaint_id", "left")
     return facts.select(
         "complaint_id",
@@ -109,11 +113,19 @@ def build_facts(complaints: DataFrame, dim_loc: DataFrame) -> DataFrame:
         "created_at", "citizen_id")
 
 
-def insert_new_facts(existing: DataFrame | None, candidates: DataFrame) -> DataFrame:
-    """Insert-only load: candidate facts whose complaint is not yet in the warehouse."""
-    if existing is None:
-        return candidates
-    return existing.unionByName(candidates.join(existing.select("complaint_id"), "complaint_id", "left_anti"))
+def new_facts(complaints: DataFrame, existing: DataFrame, dim_loc: DataFrame) -> DataFrame | None:
+    """Facts of the complaints that ``existing`` lacks, or None without any.
+
+    Repeats are judged against complaints from the repeat window before the oldest new one on, so a day's run reads a few weeks
+    of the table. Facts that are already there are never revised.
+    """
+    new = complaints.join(dim_loc.select("location_id"), "location_id", "left_semi").join(
+        existing.select("complaint_id"), "complaint_id", "left_anti")
+    oldest = new.agg(F.min("created_at").alias("t")).first()["t"]
+    if oldest is None:
+        return None
+    recent = complaints.where(F.col("created_at") >= F.lit(oldest - timedelta(days=REPEAT_WINDOW_DAYS)))
+    return build_facts(new, dim_loc, recent)
 
 
 def merge_predictions(facts: DataFrame, predictions: DataFrame | None,

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardwatch.session import prepare_session, scratch_path
 from wardwatch.sources.tables import Tables, table_path
+from wardwatch.streaming import dispatch as D
 from wardwatch.streaming import events as E
 
 
@@ -34,6 +35,13 @@ def stream_ward_severity_counts(spark: SparkSession, root: str) -> DataFrame:
     return E.latest_counts(spark, _deploy(spark, root, counts=True))
 
 
+def stream_dispatch(spark: SparkSession, root: str) -> DataFrame:
+    """The work list of all realtime complaints, each with its department and ward."""
+    t, folder = Tables(spark, root), _deploy(spark, root)
+    D.run_dispatch(spark, folder, t.categories, t.departments, t.wards)
+    return D.dispatched_complaints(spark, folder)
+
+
 def stream_publish(spark: SparkSession, root: str) -> DataFrame:
     """Write an event for every complaint to a new event folder, and read them back."""
     t, folder = Tables(spark, root), scratch_path(spark, "published-events")

@@ -62,7 +62,7 @@ def unmatched_staged_complaints(spark: SparkSession, root: str) -> DataFrame:
 
 def append_submissions(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return L.append_submissions(t.submissions, t.categories, t.locations, t.complaints)
+    return L.append_submissions(t.submissions, t.categories, t.locations)
 
 
 def rejected_submissions(spark: SparkSession, root: str) -> DataFrame:
@@ -95,5 +95,10 @@ def apply_status_changes(spark: SparkSession, root: str) -> DataFrame:
     return C.apply_status_changes(_classified_changes(spark, root))
 
 
+def reopened_complaints(spark: SparkSession, root: str) -> DataFrame:
+    """Every time that a resolved complaint was taken up again."""
+    return C.reopened_complaints(_classified_changes(spark, root))
+
+
 def rejected_status_changes(spark: SparkSession, root: str) -> DataFrame:
     return C.rejected_status_changes(_classified_changes(spark, root))

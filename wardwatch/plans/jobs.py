@@ -1,7 +1,7 @@
 """Batch jobs that write: intake, the light transform, and the daily refresh.
 
-The daily refresh keeps its tables in a ``SnapshotStore`` folder. Staging is
-append-only; the complaint load and the fact load append only rows that are
+The daily refresh keeps its tables in a ``SnapshotStore`` folder, the complaint table among them. All jobs
+read and write that one table. Staging is append-only; the complaint load and the fact load append only rows that are
 not there yet; dimensions and reports are replaced. Because nothing becomes
 visible before its commit, a run stopped at any point and started again, or
 a second full run, ends with the same facts.
@@ -26,10 +26,17 @@ class CurrentTables:
     """The operational tables as last published in a store, and those of the table folder where the store has none."""
 
     def __init__(self, store: SnapshotStore, given: Tables):
-        self._store, self._given, self._published = store, given, store.tables()
+        self._store, self._given = store, given
 
     def __getattr__(self, name: str) -> DataFrame:
-        return self._store.read(name) if name in self._published else getattr(self._given, name)
+        published = self._store.read(name)
+        return getattr(self._given, name) if published is None else published
+
+
+def adopt_complaints(store: SnapshotStore, t: CurrentTables) -> None:
+    """Give the store a complaint table of its own, so that jobs can add to it."""
+    if "complaints" not in store.tables():
+        store.publish("complaints", t.complaints)
 
 
 DAILY_STEPS = ["ingest", "load", "refresh", "checks"]
@@ -59,31 +66,28 @@ def ingest(store: SnapshotStore, feed: DataFrame) -> None:
         classified.unpersist()
 
 
-def operational_complaints(store: SnapshotStore, base: DataFrame) -> DataFrame:
-    loaded = store.read("loaded_complaints")
-    return base if loaded is None else base.unionByName(loaded.select(*base.columns))
-
-
 def load(store: SnapshotStore, t: CurrentTables) -> None:
     """Append staged complaints that are not yet operational; report those that cannot load."""
     staging = store.read("staging")
     if staging is None:
         return
-    complaints = operational_complaints(store, t.complaints)
-    resolved = L.resolve_staged(staging, complaints, t.categories, t.departments, t.wards, t.locations).persist()
+    adopt_complaints(store, t)
+    resolved = L.resolve_staged(staging, t.complaints, t.categories, t.departments, t.wards, t.locations).persist()
     try:
-        store.publish("unmatched_staging", L.unmatched_staged(resolved))
         new = L.load_staged_complaints(resolved).select(
             "complaint_id", F.lit(None).cast("long").alias("citizen_id"), "category_id", "department_id", "location_id", "description",
             "severity", "status", "is_synthetic", "created_at", "resolved_at")
-        store.append("loaded_complaints", new)
+        store.commit(snapshots={"unmatched_staging": L.unmatched_staged(resolved)}, appends={"complaints": new})
     finally:
         resolved.unpersist()
 
 
-def refresh(store: SnapshotStore, t: CurrentTables) -> None:
-    """Publish the dimensions together with facts for complaints not yet in the warehouse."""
-    complaints = operational_complaints(store, t.complaints)
+def refresh(store: SnapshotStore, t: CurrentTables, rebuild: bool = False) -> None:
+    """Publish the dimensions together with facts for complaints not yet in the warehouse, or with all facts anew.
+
+    New facts are derived from the new complaints and those of the time just before them, not from the whole table.
+    """
+    complaints, existing = t.complaints, None if rebuild else store.read("fact_complaints")
     dim_loc = W.dim_location(t.locations, t.wards)
     dimensions = {
         "dim_date": W.dim_date(complaints),
@@ -91,17 +95,16 @@ def refresh(store: SnapshotStore, t: CurrentTables) -> None:
         "dim_category": W.dim_category(t.categories, store.read("dim_category")),
         "dim_department": W.dim_department(t.departments, store.read("dim_department")),
     }
-    candidates = W.build_facts(complaints, dim_loc).select(*W.FACT_COLUMNS)
-    existing = store.read("fact_complaints")
-    new = candidates if existing is None else candidates.join(existing.select("complaint_id"), "complaint_id",
-                                                              "left_anti")
-    store.commit(snapshots=dimensions, appends={"fact_complaints": new})
+    if existing is None:
+        store.commit(snapshots=dimensions | {"fact_complaints": W.build_facts(complaints, dim_loc).select(*W.FACT_COLUMNS)})
+    else:
+        new = W.new_facts(complaints, existing, dim_loc)
+        store.commit(snapshots=dimensions, appends={} if new is None else {"fact_complaints": new.select(*W.FACT_COLUMNS)})
 
 
 def checks(store: SnapshotStore, t: CurrentTables) -> None:
-    complaints = operational_complaints(store, t.complaints)
     store.publish("post_load_checks",
-                  Rp.post_load_checks(complaints, t.locations, t.wards, t.categories, t.departments))
+                  Rp.post_load_checks(t.complaints, t.locations, t.wards, t.categories, t.departments))
 
 
 def run_daily(spark: SparkSession, root: str, store_folder: str, steps: list[str] | None = None,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wardwatch.operators import changes as C
 from wardwatch.operators import loads as L
+from wardwatch.plans.jobs import CurrentTables, adopt_complaints
 from wardwatch.session import prepare_session
 from wardwatch.sources.snapshots import SnapshotStore
 from wardwatch.sources.tables import Tables
@@ -51,14 +52,15 @@ def apply_reference_files(spark: SparkSession, root: str, store_folder: str) ->
 
 
 def apply_submissions(spark: SparkSession, root: str, store_folder: str) -> DataFrame:
-    """Append accepted submissions to the complaint table and publish the rejected ones."""
+    """Append accepted submissions to the store's complaint table and publish the rejected ones."""
     prepare_session(spark)
-    t, store = Tables(spark, root), SnapshotStore(spark, store_folder)
-    complaints = store.read("complaints") or t.complaints
+    store = SnapshotStore(spark, store_folder)
+    t = CurrentTables(store, Tables(spark, root))
+    adopt_complaints(store, t)
     submissions = _pending(store, t.submissions, "submission_id", "applied_submissions")
-    new = L.append_submissions(submissions, t.categories, t.locations, complaints)
-    store.commit(snapshots={"complaints": complaints.unionByName(new.select(*complaints.columns))},
-                 appends={"submission_rejects": L.rejected_submissions(submissions, t.categories, t.locations),
+    new = L.append_submissions(submissions, t.categories, t.locations)
+    store.commit(appends={"complaints": new.select(*L.COMPLAINT_COLUMNS),
+                          "submission_rejects": L.rejected_submissions(submissions, t.categories, t.locations),
                           "applied_submissions": submissions.select("submission_id")})
     return store.read("complaints")
 
@@ -66,8 +68,9 @@ def apply_submissions(spark: SparkSession, root: str, store_folder: str) -> Data
 def apply_change_requests(spark: SparkSession, root: str, store_folder: str) -> DataFrame:
     """Apply the change requests to the complaint table; publish it and the rejected changes."""
     prepare_session(spark)
-    t, store = Tables(spark, root), SnapshotStore(spark, store_folder)
-    complaints = store.read("complaints") or t.complaints
+    store = SnapshotStore(spark, store_folder)
+    t = CurrentTables(store, Tables(spark, root))
+    complaints = t.complaints
     changes = _pending(store, t.status_changes, "change_id", "applied_changes")
     classified = C.classify_changes(complaints, changes).persist()
     try:

@@ -8,14 +8,20 @@ DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardwatch.operators import alerts as Al
 from wardwatch.operators import metrics as M
 from wardwatch.operators import priority as P
 from wardwatch.operators import questions as Qu
+from wardwatch.operators import recurrence as Rc
 from wardwatch.operators import reports as Rp
 from wardwatch.operators import warehouse as W
+from wardwatch.plans.jobs import CurrentTables
+from wardwatch.session import scratch_path
+from wardwatch.sources.snapshots import SnapshotStore
 from wardwatch.sources.tables import Tables
 
 
@@ -45,6 +51,11 @@ def warehouse(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse(t, dim_loc, W.build_facts(t.complaints, dim_loc))
 
 
+def published_warehouse(store: SnapshotStore, tables: Tables) -> Warehouse:
+    """The facts and location dimension as last published, for reports that need not derive them again."""
+    return Warehouse(tables, store.read("dim_location"), store.read("fact_complaints"))
+
+
 def fact_table(spark: SparkSession, root: str) -> DataFrame:
     return warehouse(spark, root).facts.select(*W.FACT_COLUMNS)
 
@@ -74,8 +85,8 @@ def ward_monthly_ranking(spark: SparkSession, root: str, limit: int = 20) -> Dat
     return M.ward_monthly_ranking(monthly_ward_counts(spark, root), limit)
 
 
-def _ward_priority(spark: SparkSession, root: str, integer_division: bool, limit: int | None) -> DataFrame:
-    fw = warehouse(spark, root).fact_wards
+def rank_wards(fw: DataFrame, integer_division: bool = True, limit: int | None = 10) -> DataFrame:
+    """Wards by priority, from facts with their wards."""
     metrics = M.group_metrics(fw, ["ward_code", "ward_name", "population"])
     growth = M.latest_ward_growth(M.monthly_ward_counts(fw))
     return P.ward_priority(metrics, growth, integer_division, limit)
@@ -83,12 +94,12 @@ def _ward_priority(spark: SparkSession, root: str, integer_division: bool, limit
 
 def ward_priority(spark: SparkSession, root: str, limit: int | None = 10) -> DataFrame:
     """Top wards by priority; frequency and population use truncating min-max scaling."""
-    return _ward_priority(spark, root, True, limit)
+    return rank_wards(warehouse(spark, root).fact_wards, True, limit)
 
 
 def ward_priority_continuous(spark: SparkSession, root: str, limit: int | None = 10) -> DataFrame:
     """Top wards by priority with every factor scaled continuously."""
-    return _ward_priority(spark, root, False, limit)
+    return rank_wards(warehouse(spark, root).fact_wards, False, limit)
 
 
 def category_priority(spark: SparkSession, root: str) -> DataFrame:
@@ -197,4 +208,26 @@ def post_load_checks(spark: SparkSession, root: str) -> DataFrame:
 
 def complaint_profile(spark: SparkSession, root: str) -> DataFrame:
     wh = warehouse(spark, root)
-    return Rp.complaint_profile(wh.facts, wh.fact_ward_categories, wh.tables.complaints)
+    return Rp.complaint_profile(wh.facts, wh.dim_location, wh.tables.categories, wh.tables.complaints)
+
+
+def recurring_problems(spark: SparkSession, root: str) -> DataFrame:
+    """Complaints that keep coming back at one place, as one problem each."""
+    wh = warehouse(spark, root)
+    return Rc.recurring_problems(wh.tables.complaints, wh.dim_location, wh.tables.categories)
+
+
+def sla_breach_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The alerts that a first run publishes."""
+    return raise_alerts(spark, root, scratch_path(spark, "alerts"))
+
+
+def raise_alerts(spark: SparkSession, root: str, store_folder: str, target_days: float = Rp.DEFAULT_TARGET_DAYS,
+                 as_of: datetime | None = None) -> DataFrame:
+    """Append alerts for complaints that no earlier run alerted to the store's ``sla_alerts``; returns the new ones."""
+    store = SnapshotStore(spark, store_folder)
+    t = CurrentTables(store, Tables(spark, root))
+    alerts = Al.sla_breach_alerts(t.complaints, W.dim_location(t.locations, t.wards), t.categories, t.departments, target_days, as_of)
+    raised = store.read("sla_alerts")
+    store.append("sla_alerts", alerts if raised is None else alerts.join(raised.select("complaint_id"), "complaint_id", "left_anti"))
+    return store.read_latest_part("sla_alerts")
