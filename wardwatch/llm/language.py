@@ -20,6 +20,7 @@ from wardwatch.llm.text import map_texts
 #: Bytes of context in the deepest node; codes of context and next byte fill 32 bits.
 ORDER = 3
 UNKNOWN = "und"
+#: A letter, or a sign for a number such as "½", which is told apart afterwards.
 _LETTER = re.compile(r"[^\W\d_]")
 _LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 _GAP = b" " * ORDER
@@ -116,7 +117,7 @@ class LanguageModel:
 
     def identify(self, texts: Sequence[bytes | None]) -> tuple[list[str], np.ndarray]:
         """The likeliest language of each text and its share of the probability of all languages."""
-        lettered = np.array([t is not None and bool(_LETTER.search(t.decode("utf-8", "replace"))) for t in texts], bool)
+        lettered = np.array([t is not None and has_letter(t.decode("utf-8", "replace")) for t in texts], bool)
         if not self.languages:
             return [UNKNOWN] * len(texts), np.zeros(len(texts))
         bits = self.text_bits([prepare(t) for t in texts])
@@ -125,6 +126,10 @@ class LanguageModel:
         return ([self.languages[b] if ok else UNKNOWN for b, ok in zip(best, lettered)], np.where(lettered, share, 0.0))
 
 
+def has_letter(text: str) -> bool:
+    return any(m.group().isalpha() for m in _LETTER.finditer(text))
+
+
 def prepare(text: bytes | None) -> bytes:
     """Lower case, with everything in ASCII but letters turned into spaces."""
     return (text or b"").decode("utf-8", "replace").lower().encode().translate(_LETTERS_ONLY)

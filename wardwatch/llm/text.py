@@ -157,18 +157,6 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
             yield batch.slice(a, b - a)
 
 
-def rebatch(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
-    """Join short Arrow batches until they have at least ``rows`` rows."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(b.num_rows for b in held) >= rows:
-            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
-            held = []
-    if sum(b.num_rows for b in held):
-        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
-
-
 def expand_texts(docs: DataFrame, keep: list[str], fields: str,
                  function: Callable[[list[bytes | None]], tuple[np.ndarray | None, list]]) -> DataFrame:
     """Rows computed from ``text``, a block of texts at a time.

@@ -29,6 +29,10 @@ IDENTITY_TERMS = (
 )
 
 
+#: Log odds of every text where there are no labels to learn from.
+UNTAUGHT_BIAS = -3.0
+
+
 @dataclass
 class WordClassifier:
     words: np.ndarray    # sorted word hashes
@@ -88,6 +92,8 @@ def fit_presence(doc: np.ndarray, word: np.ndarray, labels: Sequence[int],
                     a.append(p), b.append(q), times.append(present[p])
     a, b, times = np.array(a, int), np.array(b, int), np.array(times, float)
 
+    if not len(y):  # nothing is known: no text is called toxic
+        return WordClassifier(words, np.zeros(len(words)), UNTAUGHT_BIAS)
     w, bias = np.zeros(len(words)), float(np.log(n1 / n0))
     m, v = np.zeros(len(words) + 1), np.zeros(len(words) + 1)
     for step in range(1, steps + 1):
