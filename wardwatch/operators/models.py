@@ -31,6 +31,9 @@ RESOLUTION_NUMERIC = ["repeat_count", "description_length", "hour_of_day", "day_
                       "ward_workload"]
 NULL_LEVEL = "__null__"
 SEED = 42
+# Workers remember each row's place in deep trees, so growing trees are not sent to them again for every level,
+# and more nodes are split in one pass over the rows.
+FOREST_MEMORY = {"cacheNodeIds": True, "maxMemoryInMB": 1024}
 # Trees of a forest, and rounds of boosting.
 TREES = 200
 # Alphabetical label order, as the label encoder assigns it.
@@ -72,7 +75,7 @@ def severity_pipeline(name: str, trees: int = TREES) -> Pipeline:
         stages.append(StandardScaler(inputCol="features", outputCol="scaled", withMean=False, withStd=True))
         est = LogisticRegression(featuresCol="scaled", family="multinomial", maxIter=2000, regParam=1e-4)
     elif name == "severity_forest":
-        est = RandomForestClassifier(numTrees=trees, maxDepth=30, seed=SEED)
+        est = RandomForestClassifier(numTrees=trees, maxDepth=30, seed=SEED, **FOREST_MEMORY)
     elif name == "severity_boosted":
         est = OneVsRest(classifier=GBTClassifier(maxIter=trees, maxDepth=5, stepSize=0.1, seed=SEED),
                         parallelism=4)
@@ -89,7 +92,7 @@ def resolution_pipeline(name: str, trees: int = TREES) -> Pipeline:
         est = LinearRegression(labelCol="resolution_time_days", regParam=0.0, fitIntercept=True)
     elif name == "resolution_forest":
         est = RandomForestRegressor(labelCol="resolution_time_days", numTrees=trees, maxDepth=30,
-                                    minInstancesPerNode=2, featureSubsetStrategy="all", seed=SEED)
+                                    minInstancesPerNode=2, featureSubsetStrategy="all", seed=SEED, **FOREST_MEMORY)
     elif name == "resolution_boosted":
         est = GBTRegressor(labelCol="resolution_time_days", maxIter=trees, stepSize=0.05, maxDepth=3,
                            lossType="squared", seed=SEED)
@@ -111,10 +114,6 @@ def resolution_rows(features: DataFrame, split: DataFrame) -> tuple[DataFrame, D
     return rows.where(~F.col("is_test")), rows.where(F.col("is_test"))
 
 
-def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
-    return pipeline.fit(train)
-
-
 def severity_predictions(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """``complaint_id, actual, predicted`` for labelled rows."""
     return model.transform(rows).select("complaint_id", F.col("severity").alias("actual"),

@@ -12,6 +12,7 @@ import hashlib
 import json
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,15 +62,25 @@ def fit_task(spark: SparkSession, root: str, task: str, trees: int = Ml.TREES) -
     train, test = train.persist(), test.persist()
     if task == "resolution" and train.count() + test.count() < Ml.MIN_RESOLUTION_ROWS:
         raise ValueError(f"need at least {Ml.MIN_RESOLUTION_ROWS} rows with resolution days")
-    models = {n: make(n, trees).fit(train) for n in names}
+    # Trees grow in many short jobs, which leave most of a cluster idle: the candidates are fitted side by side.
+    with ThreadPoolExecutor(len(names)) as pool:
+        models = dict(zip(names, pool.map(lambda n: make(n, trees).fit(train), names)))
     preds = {n: predict(models[n], test).persist() for n in names}
     scores = {n: score(preds[n]) for n in names}
     chosen = Ml.choose(scores, "weighted_f1" if task == "severity" else "mae", task == "severity")
     _FITTED[key] = {"models": models, "preds": preds, "scores": scores, "chosen": chosen,
-                    "test_rows": test.count(), "split": split}
+                    "test_rows": test.count(), "split": split, "cached": [train, test, *preds.values()]}
     return _FITTED[key]
 
 
+def forget_fits() -> None:
+    """Drop all fitted models of this process and the rows cached for them."""
+    for fit in _FITTED.values():
+        for rows in fit.get("cached", []):
+            rows.unpersist()
+    _FITTED.clear()
+
+
 def _model_predictions(name: str):
     task = "severity" if name.startswith("severity") else "resolution"
 
@@ -190,10 +201,12 @@ def nightly_model_refresh(spark: SparkSession, root: str, out: str | None = None
 
     # Every run writes into a folder of its own, so nothing earlier is replaced.
     out = os.path.join(out or os.path.join(checkpoint_root(spark), "nightly"), f"run-{uuid.uuid4().hex[:12]}")
-    _FITTED.clear()  # this job always builds its features and models anew
+    forget_fits()  # this job always builds its features and models anew
     feats = _prepared(spark, root)[0]
     feats.write.option("header", True).csv(os.path.join(out, "features"))
     Fe.geo_table(feats).write.option("header", True).csv(os.path.join(out, "geo"))
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(lambda task: fit_task(spark, root, task, trees), ("severity", "resolution")))
     train_severity(spark, root, trees)
     train_resolution(spark, root, trees)
     evaluate_models(spark, root, os.path.join(out, "metrics"), trees)
