@@ -3,84 +3,58 @@
 The filter holds every pair of successive tokens that training has seen. Counts
 are quantised on a logarithmic scale: a pair of level q is entered as (pair, 1) .. (pair, q), and a
 reader probes these in turn until one is missing. The filter grows with the corpus, so it is never
-in one place: it has segments, and each is probed in the task that builds it.
+in one place: it has segments of bounded size, whose number follows the input.
 
-Documents are dealt into blocks. Each block sends its distinct pairs to their segments and gets their levels
-back. Its distinct words are counted in the same way, but exactly.
+Every text is split once. Texts are gathered in blocks, which number their distinct words and keep each text as a list of
+these numbers. A block sends its distinct words and pairs to their segments, with how often training holds them, and gets counts and
+levels back. Single words are counted exactly, by 64 bits of hash; their counts give the plain score and temper the pairs.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from wardwatch.llm.text import TextBlock, blocks, mix
 from wardwatch.session import Materializer
 
-BLOCK_BYTES = 32 << 20
+#: Texts are gathered until a block has this many tokens.
+BLOCK_TOKENS = 1_000_000
+#: One segment for so many bytes of text. Few enough pairs then meet in a segment for 32 bits to tell them apart, far better than the filter does.
+SEGMENT_BYTES = 8 << 20
 #: Each level of a quantised count stands for counts half as large again as the one before.
 LEVEL_BASE = 1.5
-PROBES = 3
+PROBES, BITS_PER_ENTRY = 3, 12
 #: Weight of what followed the previous word in training, against the word's share of all tokens.
 CONTEXT_WEIGHT = 0.25
 
-# An n-gram is known by 52 bits of its hash: 12 name its segment of the filter, 40 travel as five bytes.
-SEGMENTS = 4096
 _END = np.uint64(0x5851F42D4C957F2D)
-_TOKENS_AT_ONCE = 4_000_000
-
-
-def tokens(text: bytes | None) -> list[bytes]:
-    """Words in lower case (A-Z only), then one end token, which is written as an empty word."""
-    return [*(text or b"").lower().split(), b""]
+_WORDS, _PAIRS = 1, 2
+_INDEX = "_block long, _tokens binary, _order int, _segment long, _grams binary, _counts binary"
+_ANSWERS = "_block long, _order int, _segment long, _grams binary, _told binary, _trained long, _kinds long"
 
 
 def pair_grams(sequence: np.ndarray) -> np.ndarray:
     """Each token hash with the one before it. Every text closes with the end token, which also opens the next."""
     before = np.concatenate([[_END], sequence[:-1]])
-    return mix(before * np.uint64(0x9E3779B97F4A7C15) + sequence) >> np.uint64(12)
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + sequence)
 
 
-def token_hashes(texts: list[bytes | None]) -> np.ndarray:
+def token_hashes(texts: Sequence[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in lower case (A-Z only), with an end token after each text, and the number of tokens of each."""
     block = TextBlock([(t or b"").lower() for t in texts])
     sequence = np.full(len(block.word_start) + block.n, _END)
     sequence[np.arange(len(block.word_start)) + block.word_doc] = block.words()
-    return sequence
-
-
-def _packed(order: int, grams: list[np.ndarray]) -> pa.RecordBatch:
-    """Counts of n-grams, one row for each segment: five bytes for an n-gram, and a count where it is above one."""
-    keys, count = np.unique(np.concatenate(grams), return_counts=True)
-    cuts = np.searchsorted(keys, np.arange(SEGMENTS + 1, dtype=np.uint64) << np.uint64(40))
-    short = keys.view(np.uint8).reshape(-1, 8)[:, :5]
-    rows = []
-    for s in np.flatnonzero(np.diff(cuts)):
-        part, n = short[cuts[s]:cuts[s + 1]], count[cuts[s]:cuts[s + 1]]
-        rows.append((order * SEGMENTS + s, part[n == 1].tobytes(), part[n > 1].tobytes(), n[n > 1].tobytes()))
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 3))],
-                                      names=["segment", "once", "more", "counts"])
-
-
-def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: list[np.ndarray] = []
-    for part in blocks(batches, "_text"):
-        held.append(token_hashes(part["_text"].to_pylist()))
-        if sum(map(len, held)) >= _TOKENS_AT_ONCE:
-            yield _packed(0, [h >> np.uint64(12) for h in held])
-            yield _packed(1, [pair_grams(h) for h in held])
-            held = []
-    if held:
-        yield _packed(0, [h >> np.uint64(12) for h in held])
-        yield _packed(1, [pair_grams(h) for h in held])
+    return sequence, block.n_words + 1
 
 
 def _places(grams: np.ndarray, level: int) -> Iterator[np.ndarray]:
@@ -90,7 +64,7 @@ def _places(grams: np.ndarray, level: int) -> Iterator[np.ndarray]:
         yield h + np.uint64(i) * step
 
 
-def filter_segment(grams: np.ndarray, count: np.ndarray, bits_per_entry: int = 12) -> bytes:
+def filter_segment(grams: np.ndarray, count: np.ndarray, bits_per_entry: int = BITS_PER_ENTRY) -> bytes:
     """The bits of one segment, a power of two in number, for n-grams and their counts."""
     level = 1 + np.floor(np.log(np.maximum(count, 1)) / math.log(LEVEL_BASE) + 1e-9).astype(np.int64)
     size = 2 ** max(3, math.ceil(math.log2(max(level.sum(), 1) * bits_per_entry)))
@@ -116,64 +90,93 @@ def probe_segment(bits: bytes, grams: np.ndarray) -> np.ndarray:
     return level
 
 
-def _unpacked(segment: int, short: bytes) -> np.ndarray:
-    grams = np.zeros((len(short) // 5, 8), np.uint8)
-    grams[:, :5] = np.frombuffer(short, np.uint8).reshape(-1, 5)
-    return grams.view(np.uint64).ravel() + (np.uint64(segment % SEGMENTS) << np.uint64(40))
+def _cut(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Successive runs of an array, each as one binary value."""
+    offsets = np.concatenate([[0], np.cumsum(lengths)]) * values.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
+
 
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
 
-def _merged(segment: int, packed: list) -> tuple[bytes, int, int]:
-    """One segment's filter bits from all its packed counts, with its numbers of n-grams and distinct n-grams."""
-    if not packed:
-        return b"\0", 0, 0
-    once, more, counts = (b"".join(column) for column in zip(*packed))
-    times = np.concatenate([np.ones(len(once) // 5, np.int64), np.frombuffer(counts, np.int64)])
-    grams, back = np.unique(_unpacked(segment, once + more), return_inverse=True)
-    count = np.bincount(back, times, len(grams)).astype(np.int64)
-    return filter_segment(grams, count) if segment >= SEGMENTS else b"", int(count.sum()), len(grams)
 
+def _batch(schema: T.StructType, rows: int, columns: dict[str, pa.Array | int]) -> pa.RecordBatch:
+    """Rows with the given columns or constants, and nulls in all others."""
+    kinds = {f.name: to_arrow_type(f.dataType) for f in schema}
+    arrays = [pa.repeat(pa.scalar(v, kinds[c]), rows) if isinstance(v, int) else pa.nulls(rows, kinds[c]) if v is None else v
+              for c, v in ((c, columns.get(c)) for c in kinds)]
+    return pa.RecordBatch.from_arrays(arrays, names=schema.names)
 
-def distinct_pairs(part: pa.Table) -> np.ndarray:
-    """All pairs of a block's texts, in ascending order."""
-    pieces = blocks(iter(part.select(["_text"]).to_batches()), "_text", 4 << 20)
-    return np.unique(np.concatenate([np.unique(pair_grams(token_hashes(p["_text"].to_pylist()))) for p in pieces]))
 
+def _send(schema: T.StructType, block: int, order: int, grams: np.ndarray, count: np.ndarray, segments: int) -> pa.RecordBatch:
+    """One row for each segment that some of the ascending ``grams`` belong to."""
+    segment = ((grams >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)).astype(np.int64)
+    first = np.flatnonzero(np.diff(segment, prepend=-1))
+    lengths = np.diff(first, append=len(grams))
+    return _batch(schema, len(first), {
+        "_block": block, "_order": order, "_segment": pa.array(segment[first]), "_counts": _cut(count.astype(np.int32), lengths),
+        "_grams": _cut(grams if order == _WORDS else grams.astype(np.uint32), lengths)})
 
-def look_up_pairs(docs: DataFrame, dealt: DataFrame) -> DataFrame:
-    """Count the n-grams of ``docs`` and look up the pairs of the blocks in ``dealt``.
 
-    Gives for each block and segment the ``levels`` of its distinct pairs in ascending order. Rows without a block have a segment's
-    numbers of ``tokens`` and (nearly exact) of distinct ones, ``kinds``.
+def index_texts(docs: DataFrame, keep: list[str], learn_from: Column, segments: int) -> DataFrame:
+    """Texts as lists of word numbers, and what their blocks ask the segments.
+
+    A row is either a text (``keep`` and ``_tokens``) or the part of a block's words or pairs that belongs to one segment.
+    """
+    schema = T.StructType([T.StructField(c, docs.schema[c].dataType) for c in keep] + list(T._parse_datatype_string(_INDEX)))
+
+    def index(block: int, held: list[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        sequence = np.concatenate([s for _, s, _ in held])
+        learned = np.concatenate([np.repeat(part["_learn"].to_numpy(zero_copy_only=False), n) for part, _, n in held])
+        words, at = np.unique(sequence, return_inverse=True)
+        yield _send(schema, block, _WORDS, words, np.bincount(at, learned, len(words)), segments)
+        done = 0
+        for part, _, n in held:
+            tokens = _cut(at[done:done + n.sum()].astype(np.uint32), n)
+            yield _batch(schema, part.num_rows, {**{c: part[c] for c in keep}, "_block": block, "_tokens": tokens})
+            done += n.sum()
+        pairs, at = np.unique(pair_grams(sequence), return_inverse=True)
+        yield _send(schema, block, _PAIRS, pairs, np.bincount(at, learned, len(pairs)), segments)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, held = TaskContext.get().partitionId() << 32, []
+        for part in blocks(batches, "_text"):
+            held.append((part.select([*keep, "_learn"]), *token_hashes(part["_text"].to_pylist())))
+            if sum(len(s) for _, s, _ in held) >= BLOCK_TOKENS:
+                yield from index(block, held)
+                block, held = block + 1, []
+        if held:
+            yield from index(block, held)
+
+    return docs.select(*keep, F.col("text").cast("binary").alias("_text"), F.coalesce(learn_from, F.lit(False)).alias("_learn")).mapInArrow(run, schema)
+
+
+def answer_blocks(index: DataFrame) -> DataFrame:
+    """Build every segment and give each block the counts of its words and the levels of its pairs, in the order asked.
+
+    Rows without a block describe the segments: the bits of the filter, or how many tokens and distinct words training has.
     """
-    def ask(part: pa.Table) -> pa.Table:
-        rows = pa.Table.from_batches([_packed(1, [distinct_pairs(part)])])
-        return rows.append_column("_block", pa.array([part["_block"][0].as_py()] * rows.num_rows, pa.int32()))
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, tuple[list, list]] = {}
-        for batch in batches:
-            for segment, once, more, counts, block in zip(*(c.to_pylist() for c in batch.columns)):
-                learned, asked = held.setdefault(segment, ([], []))
-                if block is None:
-                    learned.append((once, more, counts))
-                else:
-                    asked.append((block, once))
-        for segment in list(held):
-            learned, asked = held.pop(segment)
-            bits, tokens, kinds = _merged(segment, learned)
-            rows = [(segment, block, probe_segment(bits, _unpacked(segment, short)).tobytes(), 0, 0) for block, short in asked]
-            if segment < SEGMENTS:
-                rows.append((segment, None, None, tokens, kinds))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(
-                    zip(*rows), (pa.int32(), pa.int32(), pa.binary(), pa.int64(), pa.int64()))],
-                    names=["segment", "_block", "levels", "tokens", "kinds"])
-
-    packed = "segment int, once binary, more binary, counts binary"
-    learned = docs.select(F.col("text").cast("binary").alias("_text")).mapInArrow(count_grams, packed)
-    asked = dealt.select("_text", "_block").groupBy("_block").applyInArrow(ask, packed + ", _block int")
-    return (learned.withColumn("_block", F.lit(None).cast("int")).union(asked)
-            .repartition("segment").mapInArrow(answer, "segment int, _block int, levels binary, tokens long, kinds long"))
+    schema = T._parse_datatype_string(_ANSWERS)
+
+    def answer(part: pa.Table) -> pa.Table:
+        order, segment = part["_order"][0].as_py(), part["_segment"][0].as_py()
+        grams, at = np.unique(_joined(part["_grams"], np.uint64 if order == _WORDS else np.uint32), return_inverse=True)
+        count = np.bincount(at, _joined(part["_counts"], np.int32), len(grams)).astype(np.int64)
+        own = {"_order": order, "_segment": segment}
+        if order == _WORDS:
+            told, about = count, {"_trained": int(count.sum()), "_kinds": int(np.count_nonzero(count))}
+        else:
+            grams = grams.astype(np.uint64)
+            bits = filter_segment(grams[count > 0], count[count > 0])
+            told, about = probe_segment(bits, grams), {"_told": pa.array([bits], pa.binary())}
+        lengths = pc.binary_length(part["_counts"]).to_numpy() // 4
+        rows = own | {"_block": part["_block"].combine_chunks(), "_told": _cut(told[at], lengths)}
+        if order == _WORDS:
+            rows["_grams"] = part["_grams"].combine_chunks()
+        return pa.Table.from_batches([_batch(schema, part.num_rows, rows), _batch(schema, 1, own | about)])
+
+    return (index.where("_order is not null").select("_block", "_order", "_segment", "_grams", "_counts")
+            .groupBy("_order", "_segment").applyInArrow(answer, schema))
 
 
 def score_texts(docs: DataFrame, learn_from: Column, keep: list[str]) -> DataFrame:
@@ -184,59 +187,31 @@ def score_texts(docs: DataFrame, learn_from: Column, keep: list[str]) -> DataFra
     to each count) and ``score`` (log10 probability by the model, which mixes that share with what
     followed the previous word). In both, all words that training lacks are one event. Null texts are empty.
     """
-    spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(1, math.ceil(size / BLOCK_BYTES))
-    dealt = docs.select(*keep, F.col("text").cast("binary").alias("_text"), F.coalesce(learn_from, F.lit(False)).alias("_learn"),
-                        F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int").alias("_block"))
-    work = Materializer(spark, "language-model")
-    pairs = work.save(look_up_pairs(docs.where(learn_from), dealt), "pairs")
-    trained, about = (n or 0 for n in pairs.agg(F.sum("tokens"), F.sum("kinds")).first())
-
-    def count_words(part: pa.Table) -> pa.Table:
-        counts = Counter()
-        for text, learn in zip(part["_text"], part["_learn"].to_pylist()):
-            counts.update(tokens(text.as_py()) if learn else dict.fromkeys(tokens(text.as_py()), 0))
-        return pa.table({"word": pa.array(list(counts), pa.binary()), "n": pa.array(list(counts.values()), pa.int64()),
-                         "_block": pa.array([part["_block"][0].as_py()] * len(counts), pa.int32())})
+    work = Materializer(docs.sparkSession, "language-model")
+    index = work.save(index_texts(docs, keep, learn_from, math.ceil(size / SEGMENT_BYTES) or 1), "index")
+    answers = work.save(answer_blocks(index), "answers")
+    trained, kinds = (n or 0 for n in answers.where("_block is null").agg(F.sum("_trained"), F.sum("_kinds")).first())
+    events = trained + kinds + 1
 
     def score(part: pa.Table, told: pa.Table) -> pa.Table:
-        answers = told.filter(pc.is_valid(told["levels"])).sort_by("segment")
-        words = told.filter(pc.is_null(told["levels"]))
-        levels = np.frombuffer(b"".join(answers["levels"].to_pylist()), np.uint8).astype(np.int64)
-        seen, known = np.where(levels > 0, np.ceil(LEVEL_BASE ** (levels - 1.0)), 0), distinct_pairs(part)
-        spelled, n = words["word"].to_pylist(), words["n"].to_numpy()
-        place = {w: i for i, w in enumerate(spelled)}
-        block = TextBlock(spelled)
-        hashes = np.where(block.n_words > 0, block.hashes(block.start, block.end), _END)
-        base, end = np.log10(n + 1.0), place[b""]
-        sums = []
-        for rows in blocks(iter(part.select(["_text"]).to_batches()), "_text", 4 << 20):
-            split = [tokens(t) for t in rows["_text"].to_pylist()]
-            length = np.fromiter(map(len, split), np.int64, len(split))
-            at = np.fromiter(map(place.__getitem__, chain.from_iterable(split)), np.int64, length.sum())
-            before = np.concatenate([[end], at[:-1]])
-            grams, back = np.unique(pair_grams(hashes[at]), return_inverse=True)
-            followed = np.minimum(seen[np.searchsorted(known, grams)][back], n[before])
-            weight = np.where(n[before] > 0, CONTEXT_WEIGHT, 0)
-            mixed = (1 - weight) * (n[at] + 1) / (trained + about + 1) + weight * followed / np.maximum(n[before], 1)
-            first = np.cumsum(length) - length
-            sums.append([length, *(np.add.reduceat(x, first) for x in ((n[at] > 0).astype(float), base[at], np.log10(mixed)))])
-        sums = np.concatenate(sums, 1)
-        kinds = np.zeros(part.num_rows, np.int64)
-        kinds[0] = np.count_nonzero((words["_nth"].to_numpy() == 0) & (n > 0))
-        results = {"n_tokens": sums[0].astype(np.int64), "n_known": sums[1].astype(np.int64), "_base": sums[2],
-                   "score": sums[3], "_kinds": kinds}
+        told = told.sort_by("_segment")
+        words, pairs = (told.filter(pc.equal(told["_order"], order)) for order in (_WORDS, _PAIRS))
+        n, at = _joined(words["_told"], np.int64), _joined(part["_tokens"], np.uint32)
+        length = pc.binary_length(part["_tokens"]).to_numpy().astype(np.int64) // 4
+        # Texts may come in another order than they were indexed in; each still starts after an end token.
+        pair = np.unique(pair_grams(_joined(words["_grams"], np.uint64)[at]), return_inverse=True)[1]
+        level = _joined(pairs["_told"], np.uint8)[pair]
+        seen = np.concatenate([[0], np.ceil(LEVEL_BASE ** np.arange(255.0))])[level]
+        here, before = n[at], n[np.concatenate([at[-1:], at[:-1]])]
+        weight = np.where(before > 0, CONTEXT_WEIGHT, 0)
+        mixed = (1 - weight) * (here + 1) / events + weight * np.minimum(seen, before) / np.maximum(before, 1)
+        first = np.cumsum(length) - length
+        known, base, total = (np.add.reduceat(x, first) for x in ((here > 0).astype(np.int64), np.log10((here + 1) / events), np.log10(mixed)))
+        results = {"n_tokens": length, "n_known": known, "train_tokens": np.full(len(length), trained), "base_score": base, "score": total}
         return pa.table({**{c: part[c] for c in keep}, **{c: pa.array(v) for c, v in results.items()}})
 
-    words = (dealt.groupBy("_block").applyInArrow(count_words, "word binary, n long, _block int")
-             .groupBy("word").agg(F.sum("n").alias("n"), F.collect_list("_block").alias("_blocks"))
-             .select("word", "n", F.posexplode("_blocks").alias("_nth", "_block")))
-    told = words.unionByName(pairs.where("_block is not null").select("_block", "segment", "levels"), allowMissingColumns=True)
-    schema = T.StructType([dealt.schema[c] for c in keep] + list(T._parse_datatype_string(
-        "n_tokens long, n_known long, _base double, score double, _kinds long")))
-    scored = work.save(
-        dealt.groupBy("_block").cogroup(told.groupBy("_block")).applyInArrow(score, schema), "scored")
-    kinds = scored.agg(F.sum("_kinds")).first()[0] or 0
-    return scored.select(*keep, "n_tokens", "n_known", F.lit(trained).cast("long").alias("train_tokens"),
-                         (F.col("_base") - F.col("n_tokens") * math.log10(trained + kinds + 1)).alias("base_score"), "score")
+    schema = T.StructType([index.schema[c] for c in keep] + list(T._parse_datatype_string(
+        "n_tokens long, n_known long, train_tokens long, base_score double, score double")))
+    texts = index.where("_tokens is not null").select(*keep, "_block", "_tokens")
+    return texts.groupBy("_block").cogroup(answers.where("_block is not null").groupBy("_block")).applyInArrow(score, schema)
