@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from wardwatch.llm.text import TextBlock, blocks, mix
+from wardwatch.llm.text import TextBlock, blocks, mix, shuffles_dropped
 from wardwatch.session import Materializer
 
 #: Texts are gathered until a block has this many tokens.
-BLOCK_TOKENS = 1_000_000
+BLOCK_TOKENS = 2_000_000
 #: One segment for so many bytes of text. Few enough pairs then meet in a segment for 32 bits to tell them apart, far better than the filter does.
 SEGMENT_BYTES = 8 << 20
 #: Each level of a quantised count stands for counts half as large again as the one before.
@@ -38,9 +38,9 @@ PROBES, BITS_PER_ENTRY = 3, 12
 CONTEXT_WEIGHT = 0.25
 
 _END = np.uint64(0x5851F42D4C957F2D)
-_WORDS, _PAIRS = 1, 2
+_SPELLED, _WORDS, _PAIRS = 0, 1, 2
 _INDEX = "_block long, _tokens binary, _order int, _segment long, _grams binary, _counts binary"
-_ANSWERS = "_block long, _order int, _segment long, _grams binary, _told binary, _trained long, _kinds long"
+_ANSWERS = "_block long, _order int, _segment long, _told binary, _trained long, _kinds long"
 
 
 def pair_grams(sequence: np.ndarray) -> np.ndarray:
@@ -92,10 +92,15 @@ def probe_segment(bits: bytes, grams: np.ndarray) -> np.ndarray:
 
 def _cut(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Successive runs of an array, each as one binary value."""
-    offsets = np.concatenate([[0], np.cumsum(lengths)]) * values.itemsize
+    offsets = np.concatenate([[0], np.cumsum(lengths)]) * values.strides[0]
     return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
 
 
+def _number_bytes(words: int) -> int:
+    """How many bytes the word numbers of a block take."""
+    return max(1, (max(words - 1, 0).bit_length() + 7) // 8)
+
+
 def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
@@ -130,10 +135,9 @@ def index_texts(docs: DataFrame, keep: list[str], learn_from: Column, segments:
         learned = np.concatenate([np.repeat(part["_learn"].to_numpy(zero_copy_only=False), n) for part, _, n in held])
         words, at = np.unique(sequence, return_inverse=True)
         yield _send(schema, block, _WORDS, words, np.bincount(at, learned, len(words)), segments)
-        done = 0
+        numbers, done = np.ascontiguousarray(at.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_number_bytes(len(words))]), 0
         for part, _, n in held:
-            tokens = _cut(at[done:done + n.sum()].astype(np.uint32), n)
-            yield _batch(schema, part.num_rows, {**{c: part[c] for c in keep}, "_block": block, "_tokens": tokens})
+            yield _batch(schema, part.num_rows, {**{c: part[c] for c in keep}, "_block": block, "_tokens": _cut(numbers[done:done + n.sum()], n)})
             done += n.sum()
         pairs, at = np.unique(pair_grams(sequence), return_inverse=True)
         yield _send(schema, block, _PAIRS, pairs, np.bincount(at, learned, len(pairs)), segments)
@@ -171,8 +175,6 @@ def answer_blocks(index: DataFrame) -> DataFrame:
             told, about = probe_segment(bits, grams), {"_told": pa.array([bits], pa.binary())}
         lengths = pc.binary_length(part["_counts"]).to_numpy() // 4
         rows = own | {"_block": part["_block"].combine_chunks(), "_told": _cut(told[at], lengths)}
-        if order == _WORDS:
-            rows["_grams"] = part["_grams"].combine_chunks()
         return pa.Table.from_batches([_batch(schema, part.num_rows, rows), _batch(schema, 1, own | about)])
 
     return (index.where("_order is not null").select("_block", "_order", "_segment", "_grams", "_counts")
@@ -190,19 +192,23 @@ def score_texts(docs: DataFrame, learn_from: Column, keep: list[str]) -> DataFra
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     work = Materializer(docs.sparkSession, "language-model")
     index = work.save(index_texts(docs, keep, learn_from, math.ceil(size / SEGMENT_BYTES) or 1), "index")
-    answers = work.save(answer_blocks(index), "answers")
+    with shuffles_dropped(docs.sparkSession):
+        answers = work.save(answer_blocks(index), "answers")
     trained, kinds = (n or 0 for n in answers.where("_block is null").agg(F.sum("_trained"), F.sum("_kinds")).first())
     events = trained + kinds + 1
 
     def score(part: pa.Table, told: pa.Table) -> pa.Table:
         told = told.sort_by("_segment")
-        words, pairs = (told.filter(pc.equal(told["_order"], order)) for order in (_WORDS, _PAIRS))
-        n, at = _joined(words["_told"], np.int64), _joined(part["_tokens"], np.uint32)
-        length = pc.binary_length(part["_tokens"]).to_numpy().astype(np.int64) // 4
+        hashes, n, levels = (_joined(told.filter(pc.equal(told["_order"], order))["_told"], kind)
+                             for order, kind in ((_SPELLED, np.uint64), (_WORDS, np.int64), (_PAIRS, np.uint8)))
+        width = _number_bytes(len(n))
+        length = pc.binary_length(part["_tokens"]).to_numpy().astype(np.int64) // width
+        numbers = np.zeros((length.sum(), 8), np.uint8)
+        numbers[:, :width] = _joined(part["_tokens"], np.uint8).reshape(-1, width)
+        at = numbers.view("<u8").ravel()
         # Texts may come in another order than they were indexed in; each still starts after an end token.
-        pair = np.unique(pair_grams(_joined(words["_grams"], np.uint64)[at]), return_inverse=True)[1]
-        level = _joined(pairs["_told"], np.uint8)[pair]
-        seen = np.concatenate([[0], np.ceil(LEVEL_BASE ** np.arange(255.0))])[level]
+        pair = np.unique(pair_grams(hashes[at]), return_inverse=True)[1]
+        seen = np.concatenate([[0], np.ceil(LEVEL_BASE ** np.arange(255.0))])[levels[pair]]
         here, before = n[at], n[np.concatenate([at[-1:], at[:-1]])]
         weight = np.where(before > 0, CONTEXT_WEIGHT, 0)
         mixed = (1 - weight) * (here + 1) / events + weight * np.minimum(seen, before) / np.maximum(before, 1)
@@ -214,4 +220,6 @@ def score_texts(docs: DataFrame, learn_from: Column, keep: list[str]) -> DataFra
     schema = T.StructType([index.schema[c] for c in keep] + list(T._parse_datatype_string(
         "n_tokens long, n_known long, train_tokens long, base_score double, score double")))
     texts = index.where("_tokens is not null").select(*keep, "_block", "_tokens")
-    return texts.groupBy("_block").cogroup(answers.where("_block is not null").groupBy("_block")).applyInArrow(score, schema)
+    told = (answers.where("_block is not null").select("_block", "_order", "_segment", "_told")
+            .union(index.where(F.col("_order") == _WORDS).select("_block", F.lit(_SPELLED), "_segment", "_grams")))
+    return texts.groupBy("_block").cogroup(told.groupBy("_block")).applyInArrow(score, schema)

@@ -9,6 +9,7 @@ by the block or by the longest single text.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
@@ -44,6 +45,18 @@ def prepare(spark: SparkSession) -> None:
     spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(wardwatch.__file__).parents[1]))
 
 
+@contextmanager
+def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Within this block, Spark deletes the shuffle files of each written table as soon as the table is complete."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def read_documents(spark: SparkSession, root: str, name: str = "documents") -> DataFrame:
     """Read a table of texts."""
     prepare(spark)
