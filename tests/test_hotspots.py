@@ -6,8 +6,10 @@ import math
 import random
 from datetime import datetime, timedelta
 
+import pytest
+
+from wardwatch.operators import components
 from wardwatch.operators import hotspots as H
-from wardwatch.operators.components import connected_components
 
 
 def _haversine(a, b):
@@ -106,11 +108,13 @@ def test_hotspot_job_publishes_geo_table_and_report(spark, small):
     assert rows[0].noise_points == geo.where("cluster = -1").count()
 
 
-def test_components_of_a_long_chain_and_of_separate_graphs(spark):
+@pytest.mark.parametrize("last_edges", [0, 100, components.LAST_EDGES])
+def test_components_of_a_long_chain_and_of_separate_graphs(spark, monkeypatch, last_edges):
+    monkeypatch.setattr(components, "LAST_EDGES", last_edges)
     # Numbered so that the smallest label lies at the far end of the chain.
     links = [(0, i, i + 1) for i in range(400)] + [(1, 1, 2), (1, 5, 6)]
     edges = spark.createDataFrame(links + [(g, b, a) for g, a, b in links], "graph int, src long, dst long")
     nodes = spark.createDataFrame([(0, i, 1000 - i) for i in range(401)] + [(1, i, i) for i in range(1, 8)], "graph int, node long, label long")
-    got = {(r.graph, r.node): r.label for r in connected_components(nodes, edges, ["graph"]).collect()}
+    got = {(r.graph, r.node): r.label for r in components.connected_components(nodes, edges, ["graph"]).collect()}
     assert all(got[0, i] == 600 for i in range(401))
     assert [got[1, i] for i in range(1, 8)] == [1, 1, 3, 4, 5, 5, 7]
