@@ -7,14 +7,17 @@ import pytest
 from tests.conftest import duck_views
 from tests.helpers import rows_of, sql_rows
 from wardwatch.operators import alerts as Al
+from wardwatch.operators import backlog as B
 from wardwatch.operators import changes as C
 from wardwatch.operators import features as Fe
 from wardwatch.operators import hotspots as H
+from wardwatch.operators import kpis as K
 from wardwatch.operators import loads as L
 from wardwatch.operators import metrics as M
 from wardwatch.operators import priority as P
 from wardwatch.operators import questions as Qu
 from wardwatch.operators import recurrence as Rc
+from wardwatch.operators import reconciliation as Rn
 from wardwatch.operators import reports as Rp
 from wardwatch.operators import scoring as S
 from wardwatch.operators import validation as V
@@ -85,6 +88,9 @@ CASES = {
     "hotspot_geo_table": (Mo.hotspot_geo_table, H.hotspot_labels_sql(Fe.FEATURE_CONTEXT_SQL)),
     "emerging_hotspots": (Mo.emerging_hotspots, H.emerging_hotspots_sql(Fe.FEATURE_CONTEXT_SQL)),
     "daily_refresh_run": (J.daily_refresh_run, J.daily_refresh_sql()),
+    "backlog_history": (R.backlog_history, B.BACKLOG_HISTORY_SQL),
+    "reconcile_feed": (I.reconcile_feed, Rn.RECONCILE_FEED_SQL),
+    "refresh_kpi_tables": (J.refresh_kpi_tables, K.KPI_TABLE_SQL),
     "recurring_problems": (R.recurring_problems, Rc.RECURRING_PROBLEMS_SQL),
     "sla_breach_alerts": (R.sla_breach_alerts, Al.SLA_BREACH_ALERTS_SQL),
     "reopened_complaints": (I.reopened_complaints, C.REOPENED_COMPLAINTS_SQL),

@@ -66,19 +66,15 @@ def typed_feed_scan(feed: DataFrame) -> DataFrame:
         parse_iso_timestamp(F.col("resolved_at")).alias("resolved_at"), "is_synthetic")
 
 
-def classify_feed(feed: DataFrame) -> DataFrame:
-    """Feed rows with normalized and parsed fields, ``disposition`` and ``failed_rules``."""
-    t = read_null_tokens(feed)
+def _missing_field() -> Column:
     missing = F.lit(False)
     for c in REQUIRED_FIELDS:
         missing = missing | F.col(c).isNull()
-    t = t.withColumn("_missing", missing)
-    present = t.where(~F.col("_missing"))
-    first = present.groupBy("complaint_id").agg(F.min("ingest_seq").alias("_first_seq"))
-    # Missing rows (NULL ids among them) skip the join, so NULL keys never pile up in one task.
-    t = present.join(first, "complaint_id").unionByName(
-        t.where(F.col("_missing")).withColumn("_first_seq", F.lit(None).cast("long")))
+    return missing
+
 
+def _check_fields(t: DataFrame) -> DataFrame:
+    """Rows with normalized and parsed fields and ``_broken``, the rules that they break."""
     t = t.select(
         "*",
         normalize_category(F.col("category")).alias("_category"),
@@ -100,12 +96,30 @@ def classify_feed(feed: DataFrame) -> DataFrame:
             (F.col("_status").isin("RESOLVED", "CLOSED") & F.col("_resolved").isNull())
             | (F.col("_status").isin("OPEN", "IN_PROGRESS") & F.col("_resolved").isNotNull()), F.lit(False)),
     }
-    rules = F.array_compact(F.array(*[F.when(bad[r], F.lit(r)) for r in RULES]))
+    return t.withColumn("_broken", F.array_compact(F.array(*[F.when(bad[r], F.lit(r)) for r in RULES])))
+
+
+def sound_rows(feed: DataFrame) -> DataFrame:
+    """Complete feed rows that break no rule, read as for staging, repeated ids included."""
+    t = _check_fields(read_null_tokens(feed).where(~_missing_field()))
+    return _staged(t.where(F.size("_broken") == 0))
+
+
+def classify_feed(feed: DataFrame) -> DataFrame:
+    """Feed rows with normalized and parsed fields, ``disposition`` and ``failed_rules``."""
+    t = read_null_tokens(feed).withColumn("_missing", _missing_field())
+    present = t.where(~F.col("_missing"))
+    first = present.groupBy("complaint_id").agg(F.min("ingest_seq").alias("_first_seq"))
+    # Missing rows (NULL ids among them) skip the join, so NULL keys never pile up in one task.
+    t = present.join(first, "complaint_id").unionByName(
+        t.where(F.col("_missing")).withColumn("_first_seq", F.lit(None).cast("long")))
+
+    t = _check_fields(t)
     duplicate = F.col("ingest_seq") != F.col("_first_seq")
     disposition = (F.when(F.col("_missing"), "missing").when(duplicate, "duplicate")
-                   .when(F.size(rules) > 0, "invalid").otherwise("valid"))
+                   .when(F.size("_broken") > 0, "invalid").otherwise("valid"))
     t = t.withColumn("disposition", disposition)
-    return t.withColumn("failed_rules", F.when(F.col("disposition") == "invalid", rules)
+    return t.withColumn("failed_rules", F.when(F.col("disposition") == "invalid", F.col("_broken"))
                         .otherwise(F.array().cast("array<string>")))
 
 
@@ -124,7 +138,11 @@ def validation_report(classified: DataFrame) -> DataFrame:
 
 def staging_rows(classified: DataFrame) -> DataFrame:
     """Valid rows, typed and normalized, as they are appended to staging."""
-    return classified.where(F.col("disposition") == "valid").select(
+    return _staged(classified.where(F.col("disposition") == "valid"))
+
+
+def _staged(checked: DataFrame) -> DataFrame:
+    return checked.select(
         "ingest_seq", "complaint_id", F.col("_created").alias("created_at"),
         F.col("_category").alias("category"), F.col("_lat").alias("latitude"), F.col("_lon").alias("longitude"),
         "ward", "description", F.col("_severity").alias("severity"), F.col("_status").alias("status"),

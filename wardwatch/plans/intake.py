@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardwatch.operators import changes as C
 from wardwatch.operators import loads as L
+from wardwatch.operators import reconciliation as Rn
 from wardwatch.operators import validation as V
+from wardwatch.operators.warehouse import dim_location
 from wardwatch.sources.tables import Tables
 
 
@@ -60,6 +62,14 @@ def unmatched_staged_complaints(spark: SparkSession, root: str) -> DataFrame:
     return L.unmatched_staged(_resolved_staging(spark, root))
 
 
+def reconcile_feed(spark: SparkSession, root: str) -> DataFrame:
+    """What the feed last said about each complaint against the complaint table after the load."""
+    t = Tables(spark, root)
+    columns = ["complaint_id", "category_id", "department_id", "location_id", "severity", "status", "resolved_at"]
+    held = t.complaints.select(*columns).unionByName(load_staged_complaints(spark, root).select(*columns))
+    return Rn.reconcile_feed(t.complaint_feed, Rn.table_view(held, t.categories, t.departments, dim_location(t.locations, t.wards)))
+
+
 def append_submissions(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return L.append_submissions(t.submissions, t.categories, t.locations)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardwatch.operators import kpis as K
 from wardwatch.operators import loads as L
 from wardwatch.operators import reports as Rp
 from wardwatch.operators import validation as V
@@ -85,6 +86,7 @@ def load(store: SnapshotStore, t: CurrentTables) -> None:
 def refresh(store: SnapshotStore, t: CurrentTables, rebuild: bool = False) -> None:
     """Publish the dimensions together with facts for complaints not yet in the warehouse, or with all facts anew.
 
+    The KPI sums of the facts become visible in the same commit, so the two always agree.
     New facts are derived from the new complaints and those of the time just before them, not from the whole table.
     """
     complaints, existing = t.complaints, None if rebuild else store.read("fact_complaints")
@@ -96,10 +98,35 @@ def refresh(store: SnapshotStore, t: CurrentTables, rebuild: bool = False) -> No
         "dim_department": W.dim_department(t.departments, store.read("dim_department")),
     }
     if existing is None:
-        store.commit(snapshots=dimensions | {"fact_complaints": W.build_facts(complaints, dim_loc).select(*W.FACT_COLUMNS)})
-    else:
-        new = W.new_facts(complaints, existing, dim_loc)
-        store.commit(snapshots=dimensions, appends={} if new is None else {"fact_complaints": new.select(*W.FACT_COLUMNS)})
+        facts = W.build_facts(complaints, dim_loc).select(*W.FACT_COLUMNS).persist()
+        try:
+            store.commit(snapshots=dimensions | {"fact_complaints": facts, "kpi_parts": K.kpi_part(facts, dim_loc)})
+        finally:
+            facts.unpersist()
+        return
+    if "kpi_parts" not in store.tables():  # facts that were published before there were KPI sums
+        dimensions["kpi_parts"] = K.kpi_part(existing, dim_loc)
+    new = W.new_facts(complaints, existing, dim_loc)
+    if new is None:
+        store.commit(snapshots=dimensions)
+        return
+    new = new.select(*W.FACT_COLUMNS).persist()
+    try:
+        store.commit(snapshots=dimensions, appends={"fact_complaints": new, "kpi_parts": K.kpi_part(new, dim_loc)})
+    finally:
+        new.unpersist()
+
+
+def published_kpis(store: SnapshotStore, t: CurrentTables) -> DataFrame:
+    """The KPI table of the facts as last published."""
+    return K.kpi_table(store.read("kpi_parts"), t.categories, t.departments)
+
+
+def refresh_kpi_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Build the warehouse of a table folder in a fresh store; the KPI table published with it."""
+    store, t = SnapshotStore(spark, scratch_path(spark, "kpis")), Tables(spark, root)
+    refresh(store, CurrentTables(store, t))
+    return published_kpis(store, CurrentTables(store, t))
 
 
 def checks(store: SnapshotStore, t: CurrentTables) -> None:

@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wardwatch.operators import alerts as Al
+from wardwatch.operators import backlog as B
 from wardwatch.operators import metrics as M
 from wardwatch.operators import priority as P
 from wardwatch.operators import questions as Qu
@@ -211,6 +212,12 @@ def complaint_profile(spark: SparkSession, root: str) -> DataFrame:
     return Rp.complaint_profile(wh.facts, wh.dim_location, wh.tables.categories, wh.tables.complaints)
 
 
+def backlog_history(spark: SparkSession, root: str) -> DataFrame:
+    """Complaints opened, closed and still unresolved per department at the end of every day."""
+    wh = warehouse(spark, root)
+    return B.backlog_history(wh.tables.complaints, wh.dim_location, wh.tables.departments)
+
+
 def recurring_problems(spark: SparkSession, root: str) -> DataFrame:
     """Complaints that keep coming back at one place, as one problem each."""
     wh = warehouse(spark, root)
