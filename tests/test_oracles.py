@@ -10,6 +10,7 @@ from wardwatch.operators import alerts as Al
 from wardwatch.operators import backlog as B
 from wardwatch.operators import changes as C
 from wardwatch.operators import features as Fe
+from wardwatch.operators import hotspot_priority as Hp
 from wardwatch.operators import hotspots as H
 from wardwatch.operators import kpis as K
 from wardwatch.operators import loads as L
@@ -87,6 +88,7 @@ CASES = {
     "hotspot_report": (Mo.hotspot_report, H.hotspot_report_sql(H.hotspot_labels_sql(Fe.FEATURE_CONTEXT_SQL))),
     "hotspot_geo_table": (Mo.hotspot_geo_table, H.hotspot_labels_sql(Fe.FEATURE_CONTEXT_SQL)),
     "emerging_hotspots": (Mo.emerging_hotspots, H.emerging_hotspots_sql(Fe.FEATURE_CONTEXT_SQL)),
+    "hotspot_priority": (Mo.hotspot_priority, Hp.hotspot_priority_sql(H.hotspot_labels_sql(Fe.FEATURE_CONTEXT_SQL), W.facts_sql(located=False))),
     "daily_refresh_run": (J.daily_refresh_run, J.daily_refresh_sql()),
     "backlog_history": (R.backlog_history, B.BACKLOG_HISTORY_SQL),
     "reconcile_feed": (I.reconcile_feed, Rn.RECONCILE_FEED_SQL),

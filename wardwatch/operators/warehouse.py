@@ -157,7 +157,9 @@ def merge_predictions(facts: DataFrame, predictions: DataFrame | None,
 
 
 # Reference SQL (DuckDB) for the fact rows, written in the plain correlated form.
-def facts_sql(source: str = "complaints") -> str:
+def facts_sql(source: str = "complaints", located: bool = True) -> str:
+    """Facts of the complaints in ``source``; also of those without a known ward unless ``located``."""
+    known = "c.location_id IN (SELECT l.location_id FROM locations l JOIN wards w ON l.ward_id = w.ward_id)"
     return f"""
 SELECT c.complaint_id,
        CAST(strftime(make_timestamp(epoch_us(c.created_at)), '%Y%m%d') AS INTEGER) AS date_key,
@@ -177,7 +179,7 @@ SELECT c.complaint_id,
                  AND epoch_us(o.created_at) >= epoch_us(c.created_at) - 2592000000000
                  AND epoch_us(o.created_at) < epoch_us(c.created_at)) AS is_repeat_complaint
 FROM {source} c
-WHERE c.location_id IN (SELECT l.location_id FROM locations l JOIN wards w ON l.ward_id = w.ward_id)
+WHERE {known if located else "true"}
 """
 
 

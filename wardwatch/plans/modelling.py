@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardwatch.functions.time import elapsed_days
 from wardwatch.operators import features as Fe
+from wardwatch.operators import hotspot_priority as Hp
 from wardwatch.operators import hotspots as H
 from wardwatch.operators import scoring as S
 from wardwatch.operators import warehouse as W
@@ -69,6 +70,11 @@ def hotspot_report(spark: SparkSession, root: str, eps_km: float = H.DEFAULT_EPS
     return H.hotspot_report(labelled_points(spark, root, eps_km, min_samples), eps_km, min_samples)
 
 
+def hotspot_priority(spark: SparkSession, root: str) -> DataFrame:
+    """Hotspots by urgency, with the figures behind it."""
+    return Hp.hotspot_priority(labelled_points(spark, root), Tables(spark, root).complaints)
+
+
 def hotspot_job(spark: SparkSession, root: str, store_folder: str, eps_km: float = H.DEFAULT_EPS_KM,
                 min_samples: int = H.DEFAULT_MIN_SAMPLES) -> DataFrame:
     """Validate the parameters, cluster, and publish the labelled geo table and the report."""
