@@ -1,8 +1,8 @@
 """Model training, evaluation and scoring jobs over a table folder.
 
-Training for a task fits every candidate once per session and table folder;
-the queries for single models, the selection, the evaluation and the
-diagnostics all read that one fit. The chosen pipelines are saved to a model
+Every candidate is fitted once per session and table folder. The queries for
+single models fit only their own; the selection, the evaluation and the
+diagnostics share the fits of all candidates. The chosen pipelines are saved to a model
 folder under the checkpoint root and loaded back for batch scoring.
 """
 
@@ -14,6 +14,7 @@ import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,31 +46,48 @@ def _prepared(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return d["features"], d["split"]
 
 
+def _task_rows(spark: SparkSession, root: str, task: str) -> tuple[DataFrame, DataFrame]:
+    """Training and test rows of a task, cached."""
+    key = (spark.sparkContext.applicationId, root, table_version(spark, root, FEATURE_TABLES), task, "rows")
+    if key not in _FITTED:
+        train, test = (Ml.severity_rows if task == "severity" else Ml.resolution_rows)(*_prepared(spark, root))
+        train, test = train.persist(), test.persist()
+        if task == "resolution" and train.count() + test.count() < Ml.MIN_RESOLUTION_ROWS:
+            raise ValueError(f"need at least {Ml.MIN_RESOLUTION_ROWS} rows with resolution days")
+        _FITTED[key] = {"cached": [train, test]}
+    return tuple(_FITTED[key]["cached"])
+
+
+def fit_model(spark: SparkSession, root: str, name: str, trees: int = Ml.TREES) -> tuple[PipelineModel, DataFrame]:
+    """One candidate, fitted on the training rows, and its predictions for the test rows."""
+    task = "severity" if name.startswith("severity") else "resolution"
+    key = (spark.sparkContext.applicationId, root, table_version(spark, root, FEATURE_TABLES), name, trees)
+    if key not in _FITTED:
+        train, test = _task_rows(spark, root, task)
+        make, predict = ((Ml.severity_pipeline, Ml.severity_predictions) if task == "severity" else
+                         (Ml.resolution_pipeline, Ml.resolution_predictions))
+        model = make(name, trees).fit(train)
+        _FITTED[key] = {"model": model, "cached": [predict(model, test).persist()]}
+    return _FITTED[key]["model"], _FITTED[key]["cached"][0]
+
+
 def fit_task(spark: SparkSession, root: str, task: str, trees: int = Ml.TREES) -> dict:
     """Fit every candidate of ``task`` on the training rows and score it on the test rows."""
     key = (spark.sparkContext.applicationId, root, table_version(spark, root, FEATURE_TABLES), task, trees)
     if key in _FITTED:
         return _FITTED[key]
-    feats, split = _prepared(spark, root)
-    if task == "severity":
-        train, test = Ml.severity_rows(feats, split)
-        names, make, predict, score = (Ml.SEVERITY_MODELS, Ml.severity_pipeline, Ml.severity_predictions,
-                                       Ml.severity_scores)
-    else:
-        train, test = Ml.resolution_rows(feats, split)
-        names, make, predict, score = (Ml.RESOLUTION_MODELS, Ml.resolution_pipeline, Ml.resolution_predictions,
-                                       Ml.resolution_scores)
-    train, test = train.persist(), test.persist()
-    if task == "resolution" and train.count() + test.count() < Ml.MIN_RESOLUTION_ROWS:
-        raise ValueError(f"need at least {Ml.MIN_RESOLUTION_ROWS} rows with resolution days")
-    # Trees grow in many short jobs, which leave most of a cluster idle: the candidates are fitted side by side.
+    names, score = (Ml.SEVERITY_MODELS, Ml.severity_scores) if task == "severity" else (Ml.RESOLUTION_MODELS, Ml.resolution_scores)
+    _, test = _task_rows(spark, root, task)
+
+    def fit_and_score(name: str) -> tuple:
+        model, preds = fit_model(spark, root, name, trees)
+        return model, preds, score(preds)
+
+    # A candidate has steps that leave most of a cluster idle: they are fitted side by side.
     with ThreadPoolExecutor(len(names)) as pool:
-        models = dict(zip(names, pool.map(lambda n: make(n, trees).fit(train), names)))
-    preds = {n: predict(models[n], test).persist() for n in names}
-    scores = {n: score(preds[n]) for n in names}
+        models, preds, scores = (dict(zip(names, part)) for part in zip(*pool.map(fit_and_score, names)))
     chosen = Ml.choose(scores, "weighted_f1" if task == "severity" else "mae", task == "severity")
-    _FITTED[key] = {"models": models, "preds": preds, "scores": scores, "chosen": chosen,
-                    "test_rows": test.count(), "split": split, "cached": [train, test, *preds.values()]}
+    _FITTED[key] = {"models": models, "preds": preds, "scores": scores, "chosen": chosen, "test_rows": test.count()}
     return _FITTED[key]
 
 
@@ -82,10 +100,8 @@ def forget_fits() -> None:
 
 
 def _model_predictions(name: str):
-    task = "severity" if name.startswith("severity") else "resolution"
-
     def query(spark: SparkSession, root: str) -> DataFrame:
-        return fit_task(spark, root, task)["preds"][name]
+        return fit_model(spark, root, name)[1]
 
     query.__name__ = name
     query.__doc__ = f"Test-row predictions of the {name.replace('_', ' ')} model."
