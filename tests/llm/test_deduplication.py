@@ -150,3 +150,10 @@ def test_near_duplicates_equal_brute_force_when_the_original_is_missing(spark):
 
 def test_near_duplicates_of_an_empty_table(spark):
     assert group_near_duplicates(_frame(spark, [])).count() == 0
+
+
+def test_suffix_rank_is_the_number_of_smaller_suffixes():
+    data = b"abracadabra-abracadabra"
+    for width, rank in repeats.suffix_ranks(np.frombuffer(data, np.uint8), 10)[3:]:
+        heads = [data[i:i + width] for i in range(len(data))]
+        assert rank.tolist() == [sum(h < head for h in heads) for head in heads]

@@ -230,21 +230,39 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 # --- Bytes: longest previous factors -------------------------------------------------------------------
 
 
+def _rank_equal(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Order of the keys, for each in that order the place of the first equal one, and which have an equal one."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    new = np.append(np.diff(keys, prepend=keys[:1] - 1) != 0, True)
+    return order, np.maximum.accumulate(np.where(new[:-1], np.arange(len(keys)), 0)), ~(new[:-1] & new[1:])
+
+
 def suffix_ranks(data: np.ndarray, limit: int) -> list[tuple[int, np.ndarray]]:
-    """Ranks of all suffixes by their first 1, 2, 4, 7, 14, .. bytes, then by ``limit`` of them."""
+    """Ranks of all suffixes by their first 1, 2, 4, 7, 14, .. bytes, then by ``limit`` of them.
+
+    The rank of a suffix is the number of smaller ones. Once it has a rank of its own, it is not sorted again.
+    """
     n, width = len(data), min(7, limit)
     padded = np.append(data.astype(np.int64) + 1, np.zeros(7, np.int64))  # the end comes before any byte
     word = np.zeros(n, np.int64)
     for i in range(width):
         word |= padded[i:i + n] << 54 - 9 * i
     levels = [(w, word >> 63 - 9 * w) for w in (1, 2, 4) if w < width]
-    rank = np.unique(word, return_inverse=True)[1]
+    order, first, shared = _rank_equal(word)
+    rank = np.empty(n, np.int64)
+    rank[order] = first
     levels.append((width, rank))
+    tied = order[shared]
     while width < limit:
         step = min(width, limit - width)
-        following = np.zeros_like(rank)
-        following[: max(0, n - step)] = rank[step:] + 1
-        rank = np.unique(rank << 32 | following, return_inverse=True)[1]
+        following = np.where(tied + step < n, rank[np.minimum(tied + step, n - 1)] + 1, 0)
+        order, first, shared = _rank_equal(rank[tied] << 32 | following)
+        tied, old = tied[order], rank[tied[order]]
+        start = np.maximum.accumulate(np.where(np.diff(old, prepend=-1) != 0, np.arange(len(old)), 0))
+        rank = rank.copy()
+        rank[tied] = old + first - start
+        tied = tied[shared]
         width += step
         levels.append((width, rank))
     return levels
@@ -260,32 +278,38 @@ def longest_previous_factors(data: np.ndarray, place: np.ndarray, limit: int, le
     """
     n = len(data)
     levels = suffix_ranks(data, limit)
-    order = np.argsort(levels[-1][1] << 32 | place)
+    rank = levels[-1][1]
+    # If only whole matches count, suffixes that equal no other one have none.
+    some = np.flatnonzero(np.bincount(rank, minlength=n)[rank] > 1) if least >= limit else np.arange(n)
+    order = some[np.argsort(rank[some] << 32 | place[some])]
+    result = np.zeros(n, np.int64)
+    if not len(order):
+        return result
     a, b = order[:-1], order[1:]
     length = np.where((levels[-1][1][a] == levels[-1][1][b]) & (np.maximum(a, b) + limit <= n), limit, 0)
     for width, rank in reversed(levels[:-1] if least < limit else []):
         i, j = a + length, b + length
         fits = (length + width <= limit) & (np.maximum(i, j) + width <= n)
         length += np.where(fits & (rank[np.minimum(i, n - 1)] == rank[np.minimum(j, n - 1)]), width, 0)
-    common = np.zeros(n, np.int64)  # with the suffix before it in order
+    m = len(order)
+    common = np.zeros(m, np.int64)  # with the suffix before it in order
     common[1:] = np.where(length >= least, length, 0)
-    placed, best = place[order], np.zeros(n, np.int64)
+    placed, best = place[order], np.zeros(m, np.int64)
     for step in (-1, 1):
-        link = np.arange(n) + step
+        link = np.arange(m) + step
         shared = common.copy() if step < 0 else np.append(common[1:], 0)
-        active = np.arange(n)
+        active = np.arange(m)
         while True:
-            active = active[(link[active] >= 0) & (link[active] < n)]
+            active = active[(link[active] >= 0) & (link[active] < m)]
             active = active[(placed[link[active]] >= placed[active]) & (shared[active] > 0)]
             if not len(active):
                 break
             over = link[active]
             shared[active] = np.minimum(shared[active], shared[over])
             link[active] = link[over]
-        there = (link >= 0) & (link < n)
+        there = (link >= 0) & (link < m)
         there[there] = placed[link[there]] < placed[there]
         best = np.maximum(best, np.where(there, shared, 0))
-    result = np.empty(n, np.int64)
     result[order] = best
     return result
 
