@@ -129,7 +129,7 @@ def test_near_duplicates_are_grouped_and_others_left_alone(spark):
     assert sorted(r["doc_id"] for r in got if r["kept"]) == sorted(set(group.values()))
 
 
-def test_near_duplicates_equal_brute_force_when_the_original_is_missing(spark):
+def _edited_copies() -> list[tuple[int, str]]:
     rng = random.Random(4)
     original, rows = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(200)], []
     for n in range(150):
@@ -137,6 +137,11 @@ def test_near_duplicates_equal_brute_force_when_the_original_is_missing(spark):
         for k in rng.sample(range(200), 3):
             copy[k] = f"edit{n}x{k}"
         rows.append((n, " ".join(copy)))
+    return rows
+
+
+def test_near_duplicates_equal_brute_force_when_the_original_is_missing(spark):
+    rows = _edited_copies()
     docs, group = _frame(spark, rows), list(range(150))
     weights = near_duplicates.count_documents(docs)
     elements = near_duplicates.text_elements([text.encode() for _, text in rows])
@@ -148,6 +153,14 @@ def test_near_duplicates_equal_brute_force_when_the_original_is_missing(spark):
     assert {r["doc_id"]: r["group_id"] for r in group_near_duplicates(docs).collect()} == dict(enumerate(group))
 
 
+def test_texts_far_apart_in_every_order_are_still_linked_through_their_buckets(spark, monkeypatch):
+    docs = _frame(spark, _edited_copies())
+    usual = {r["doc_id"]: r["group_id"] for r in group_near_duplicates(docs).collect()}
+    monkeypatch.setattr(near_duplicates, "NEIGHBOURS", 0)
+    monkeypatch.setattr(near_duplicates, "PART_TEXTS", 20)
+    assert {r["doc_id"]: r["group_id"] for r in group_near_duplicates(docs).collect()} == usual
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert group_near_duplicates(_frame(spark, [])).count() == 0
 

@@ -10,9 +10,11 @@ three pairs a text. Candidates are compared exactly, and linked texts form group
 
 Most buckets then hold a single group. Texts in the others may still have a partner in another group. Fresh samples are drawn for them, and
 they are sorted by several orders of these samples: texts that share the longest run of first samples, and so are most alike, stand side by
-side. In every order each text is set against the next hundred. Families of up to that size are thus compared nearly in full, and the work
-for a text stays the same however large its family is. Short profiles of the texts rule out, without error, most pairs that are
-too different, and only the rest are compared exactly.
+side. In every order each text is set against the next hundred, which joins most groups that belong together. Short profiles of the texts rule
+out, without error, most pairs that are too different, and only the rest are compared exactly.
+
+What is left are buckets that still hold several groups. In these, every text is set against all texts of other groups, so no two texts
+that share a bucket stay apart unless they are too different. Large buckets are divided among tasks.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +43,8 @@ CLASSES = 1 << 18
 PROFILE = 256
 #: Texts in mixed buckets are sorted by ORDERS keys of ORDER_SAMPLES fresh samples, and each is set against the NEIGHBOURS next ones.
 ORDERS, ORDER_SAMPLES, NEIGHBOURS = 6, 8, 100
+#: A bucket with more texts, or with more shingles, is compared in parts of about this size.
+PART_TEXTS, PART_SHINGLES = 1000, 1_000_000
 #: Texts whose profiles differ by more than this share of their shingles are less similar than SIMILARITY, whatever the weights.
 _APART = RARE_WEIGHT * (1 - SIMILARITY) / SIMILARITY
 _APART = _APART / (2 + _APART) + 1e-9
@@ -224,11 +229,61 @@ def neighbour_pairs(sorted_texts: DataFrame) -> DataFrame:
     return sorted_texts.mapInArrow(run, "a string, b string")
 
 
-def _mixed_texts(member: DataFrame, groups: DataFrame) -> DataFrame:
-    """Texts that share a bucket with a text of another group."""
+def _mixed_buckets(member: DataFrame, groups: DataFrame) -> DataFrame:
+    """``text_md5, band, key, group`` of all buckets that hold texts of several groups."""
     grouped = member.select("text_md5", "band", "key").join(groups.select(F.col("node").alias("text_md5"), F.xxhash64("label.text_md5").alias("group")), "text_md5")
     mixed = grouped.groupBy("band", "key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
-    return grouped.join(mixed, ["band", "key"]).select("text_md5").distinct()
+    return grouped.join(mixed.select("band", "key"), ["band", "key"])
+
+
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of one ``cell`` after the other, from rows sorted by it."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        cell = batch["cell"].to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(cell)) + 1).tolist(), len(cell)] if len(cell) else []
+        for a, b in zip(cuts, cuts[1:]):
+            if held and held[0]["cell"][0].as_py() != cell[a]:
+                yield pa.Table.from_batches(held).combine_chunks()
+                held = []
+            held.append(batch.slice(a, b - a))
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
+def _links_in_cell(cell: pa.Table, weights: Weights) -> Iterator[tuple[int, int]]:
+    """Rows of similar texts that join two groups; groups that were joined already are not compared again."""
+    band, part, group, size = (cell[c].to_numpy() for c in ("band", "part", "group", "size"))
+    bands, profile = np.array(cell["bands"].to_pylist(), np.int64), _profiles(cell["profile"])
+    elements, group, across = cell["elements"], group.copy(), not cell["whole"][0].as_py()
+    for x in range(len(group) - 1):
+        y = x + 1 + np.flatnonzero((group[x + 1:] != group[x]) & ((part[x + 1:] != part[x]) | (not across)))
+        # Texts that share several buckets are compared in the first of them.
+        y = y[(bands[y] == bands[x]).argmax(1) == band[x]]
+        for other in y[_may_be_near(profile[y], profile[x], size[y], size[x])].tolist():
+            if group[other] != group[x] and similarity(elements[x].as_py(), elements[other].as_py(), weights) >= SIMILARITY:
+                group[group == group[other]] = group[x]
+                yield x, other
+
+
+def remaining_links(mixed: DataFrame, texts: DataFrame, weights: Broadcast[Weights]) -> DataFrame:
+    """Links ``src, dst`` between the groups of each bucket, from all pairs of texts that are not in one group.
+
+    ``mixed``: ``text_md5, band, key, group``. ``texts``: ``text_md5, bands, profile, size, elements``. Each task holds two parts of a bucket.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in _cells(batches):
+            found = np.array(list(_links_in_cell(cell, weights.value)), np.int64).reshape(-1, 2)
+            if len(found):
+                yield pa.RecordBatch.from_arrays([cell["text_md5"].take(pa.array(rows)).combine_chunks() for rows in found.T], names=["src", "dst"])
+
+    sized = mixed.join(texts.select("text_md5", "size"), "text_md5")
+    parts = sized.groupBy("band", "key").agg(F.ceil(F.greatest(F.count("*") / PART_TEXTS, F.sum("size") / PART_SHINGLES)).alias("parts"))
+    part, other = F.pmod(F.xxhash64("text_md5"), "parts"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    placed = mixed.join(parts, ["band", "key"]).withColumn("part", part).withColumn("_other", other)
+    placed = placed.select("text_md5", "band", "group", "part", (F.col("part") == F.col("_other")).alias("whole"),
+                           F.xxhash64("band", "key", F.least("part", "_other"), F.greatest("part", "_other")).alias("cell"))
+    return placed.join(texts, "text_md5").repartition("cell").sortWithinPartitions("cell", "text_md5").mapInArrow(run, "src string, dst string")
 
 
 def _join_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -288,7 +343,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     links = link(compared, whole, "links")
     groups = work.save(connected_components(nodes, links.union(links.select("dst", "src")), []), "groups")
 
-    mixed = work.save(read_elements(_mixed_texts(member, groups)), "mixed-texts")
+    mixed = work.save(read_elements(_mixed_buckets(member, groups).select("text_md5").distinct()), "mixed-texts")
     keys = work.save(map_texts(mixed.withColumnRenamed("elements", "text"), ["text_md5"], "orders array<binary>",
                                lambda elements: [sort_keys(elements, weights.value)]), "orders")
     label = groups.select(F.col("node").alias("text_md5"), F.xxhash64("label.text_md5").alias("group"))
@@ -299,6 +354,11 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     more = link(work.save(near.join(compared, ["a", "b"], "left_anti"), "near"), mixed, "more-links")
     if not more.isEmpty():
         groups = work.save(_join_groups(groups, more), "joined-groups")
+    rest = remaining_links(work.save(_mixed_buckets(member, groups), "mixed-buckets"),
+                           texts.select("text_md5", "bands", "profile", "size").join(mixed, "text_md5"), weights)
+    rest = work.save(rest, "remaining-links")
+    if not rest.isEmpty():
+        groups = work.save(_join_groups(groups, rest), "all-groups")
     return signed.join(groups.withColumnRenamed("node", "text_md5"), "text_md5").select(
         "doc_id", "text_md5", F.col("label.doc_id").alias("group_id"),
         (F.col("doc_id").eqNullSafe(F.col("label.doc_id")) & (F.col("text_md5") == F.col("label.text_md5"))).alias("kept"))
